@@ -19,7 +19,7 @@ def with_casts(df: DataFrame, value_col: str = "value") -> DataFrame:
     return df.withColumns({f"as_{t}": lenient_cast(value, t) for t in TARGETS})
 
 
-def _loss_aggregates(value: Column) -> list[Column]:
+def loss_aggregates(value: Column) -> list[Column]:
     cols = [F.count(F.lit(1)).alias("total_rows"), F.count_if(value.isNull()).alias("null_inputs")]
     for t in TARGETS:
         cast = lenient_cast(value, t)
@@ -28,7 +28,7 @@ def _loss_aggregates(value: Column) -> list[Column]:
     return cols
 
 
-def _unpivot_targets(agg: DataFrame, keys: tuple[str, ...], with_kept: bool) -> DataFrame:
+def unpivot_targets(agg: DataFrame, keys: tuple[str, ...], with_kept: bool) -> DataFrame:
     rows = F.explode(
         F.array(
             *[
@@ -50,14 +50,14 @@ def _unpivot_targets(agg: DataFrame, keys: tuple[str, ...], with_kept: bool) ->
 
 def cast_loss_counts(df: DataFrame, value_col: str = "value") -> DataFrame:
     """One row per target: total_rows, null_inputs, lost, kept."""
-    agg = df.agg(*_loss_aggregates(F.col(value_col)))
-    return _unpivot_targets(agg, (), with_kept=True)
+    agg = df.agg(*loss_aggregates(F.col(value_col)))
+    return unpivot_targets(agg, (), with_kept=True)
 
 
 def cast_loss_counts_by(df: DataFrame, keys: tuple[str, ...], value_col: str = "value") -> DataFrame:
     """Per key and target: total_rows, null_inputs, lost."""
-    agg = df.groupBy(*keys).agg(*_loss_aggregates(F.col(value_col)))
-    return _unpivot_targets(agg, keys, with_kept=False)
+    agg = df.groupBy(*keys).agg(*loss_aggregates(F.col(value_col)))
+    return unpivot_targets(agg, keys, with_kept=False)
 
 
 def lost_values(df: DataFrame, targets: tuple[str, ...] = ("int", "long"), value_col: str = "value") -> DataFrame:
