@@ -253,3 +253,42 @@ def test_late_rows_are_strictly_late(spark, sf001):
     assert all(r.arrived_at > r.requested_at and r.late_seconds >= 0 for r in rows)
     con = duck(sf001)
     assert con.execute("SELECT count(*) FROM merge_rows").fetchall()[0][0] > len(rows)
+
+
+def test_streaming_loader_matches_batch_job_for_whole_commands(spark, tmp_path):
+    from tessera.streaming.changes import run_change_stream
+
+    commands = [c for c in DEMO_COMMANDS if c["kind"] in ("merge", "overwrite")]
+    data = tmp_path / "data"
+    data.mkdir()
+    write_tables(data, [1, 2, 3, 4, 5], commands, DEMO_SOURCES + [(3, 6, 60, 3)])
+    root = str(tmp_path / "stream")
+    run_change_stream(spark, str(data), str(data), root).awaitTermination()
+    table = VersionedTable(spark, root)
+    versions, history, skipped = model_change_job(
+        [1, 2, 3, 4, 5], table_rows(str(data), "change_requests"), table_rows(str(data), "merge_rows"))
+    assert Counter(r.id for r in table.read().collect()) == Counter(versions[-1])
+    ops = [r.operation for r in table.history().orderBy("version").collect()]
+    assert ops == [h[2] for h in history]
+
+
+def test_streaming_loader_applies_late_rows_and_ignores_replays(spark, tmp_path):
+    from tessera.streaming.changes import apply_arrivals
+
+    data = tmp_path / "data"
+    data.mkdir()
+    write_tables(data, [1, 2, 3], [{"request_id": 7, "kind": "merge", "day": 1}], [])
+    commands = spark.read.parquet(f"{data}/change_requests.parquet")
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.create(spark.read.parquet(f"{data}/base_ids.parquet"))
+    t = datetime(2026, 1, 2, tzinfo=timezone.utc)
+    first = spark.createDataFrame([(7, 2, 20, t), (7, 9, None, t)], "request_id long, id long, number long, "
+                                                                    "arrived_at timestamp")
+    late = spark.createDataFrame([(7, 3, 30, t + timedelta(days=3)), (7, 2, 20, t)],
+                                 "request_id long, id long, number long, arrived_at timestamp")
+    apply_arrivals(spark, table, commands, first, 0)
+    apply_arrivals(spark, table, commands, first, 0)
+    apply_arrivals(spark, table, commands, late, 1)
+    history = [(r.version, r.rows_updated, r.rows_inserted) for r in table.history().orderBy("version").collect()]
+    assert history == [(0, 0, 3), (1, 1, 1), (2, 1, 0)]
+    assert sorted(r.id for r in table.read().collect()) == [1, 9, 20, 30]
