@@ -91,7 +91,7 @@ def update_where(spark: SparkSession, data_dir: str, k: int | None = None, amoun
         k = base.agg(F.min("id")).collect()[0][0]
     table = VersionedTable(spark, root or fresh_path(spark, "update-where"))
     table.create(base, check_exists=root is not None)
-    current = table.read()
+    current = table.read(0, verify=False)
     condition = F.col("id") == F.lit(k).cast("long")
     matched = current.where(CH.is_true(condition)).count()
     if matched:
@@ -109,7 +109,7 @@ def delete_where(spark: SparkSession, data_dir: str, m: int = 9, root: str | Non
     """Remove rows whose id is a multiple of ``m``; version it only if a row was removed."""
     table = VersionedTable(spark, root or fresh_path(spark, "delete-where"))
     table.create(_base(spark, data_dir), check_exists=root is not None)
-    current = table.read()
+    current = table.read(0, verify=False)
     condition = CH.id_remainder_is_zero(F.col("id"), F.lit(m).cast("long"))
     removed = current.where(CH.is_true(condition)).count()
     if removed:
@@ -146,7 +146,7 @@ def merge_one_request(spark: SparkSession, data_dir: str, r: int | None = None,
     check_unambiguous(base, source)
     table = VersionedTable(spark, root or fresh_path(spark, "merge-one"))
     table.create(base, check_exists=root is not None)
-    merged = CH.merge_flagged(table.read(), source, "id", "number")
+    merged = CH.merge_flagged(table.read(0, verify=False), source, "id", "number")
     obs = Observation("merge")
     rows = merged.observe(
         obs, F.count_if(CH.UPDATED).alias("updated"), F.count_if(CH.INSERTED).alias("inserted"),
@@ -300,54 +300,157 @@ def _resume_position(table: VersionedTable) -> tuple | None:
     return None if last is None else (last["at"], last["request_id"])
 
 
-def apply_command(table: VersionedTable, state: dict, command, sources: DataFrame) -> dict:
-    """Apply one command to the latest version; return the new latest history row (or ``state`` if skipped)."""
+LOOKAHEAD = 256
+
+
+def evaluate_window(current: DataFrame, window: list, sources: DataFrame) -> dict:
+    """Decide, against one version, what each command of ``window`` would do.
+
+    Returns request_id -> (verdict, count): 'apply' with the rows an update or
+    delete touches, or 'no_change' / 'ambiguous_match' / 'unknown_kind'.
+    One job answers for the whole window: updates are counted with one ``isin``
+    filter that reaches the Parquet scan, deletes with one ``count_if`` per
+    distinct modulus, and merges are checked for source rows and for a row
+    that two different source rows would match (reading only those commands'
+    staged source folders). Merges and overwrites report a count of -1.
+    """
+    verdicts: dict = {}
+    match_ids, moduli = set(), set()
+    for c in window:
+        kind = c["kind"]
+        if kind not in KINDS:
+            verdicts[c["request_id"]] = ("unknown_kind", 0)
+        elif kind == "update" and c["match_id"] is not None:
+            match_ids.add(c["match_id"])
+        elif kind == "delete" and c["modulus"] not in (None, 0):
+            moduli.add(c["modulus"])
+    parts = []
+    if match_ids:
+        parts.append(current.where(F.col("id").isin(sorted(match_ids))).groupBy("id")
+                     .agg(F.count(F.lit(1)).alias("n")).select(F.lit("u").alias("tag"), F.col("id").alias("key"), "n"))
+    if moduli:
+        ordered = sorted(moduli)
+        totals = current.agg(*[
+            F.count_if(CH.is_true(CH.id_remainder_is_zero(F.col("id"), F.lit(m).cast("long")))).alias(f"m{i}")
+            for i, m in enumerate(ordered)
+        ])
+        parts.append(totals.select(F.explode(F.array(*[
+            F.struct(F.lit("d").alias("tag"), F.lit(m).cast("long").alias("key"), F.col(f"m{i}").alias("n"))
+            for i, m in enumerate(ordered)
+        ])).alias("t")).select("t.*"))
+    merges = [c["request_id"] for c in window if c["kind"] == "merge"]
+    if merges:
+        src = sources.where(F.col("request_id").isin(merges))
+        multi = src.where(F.col("id").isNotNull()).groupBy("request_id", "id").agg(F.count(F.lit(1)).alias("n")) \
+            .where(F.col("n") > 1).join(current.where(F.col("id").isNotNull()).select("id"), "id", "left_semi")
+        parts.append(src.select(F.lit("present").alias("tag"), F.col("request_id").alias("key"), F.lit(1).cast("long")
+                                .alias("n")).distinct())
+        parts.append(multi.select(F.lit("ambiguous").alias("tag"), F.col("request_id").alias("key"),
+                                  F.lit(1).cast("long").alias("n")).distinct())
+    counts = {}
+    if parts:
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        counts = {(r.tag, r.key): r.n for r in union.collect()}
+    present = {key for tag, key in counts if tag == "present"}
+    ambiguous = {key for tag, key in counts if tag == "ambiguous"}
+    for c in window:
+        r, kind = c["request_id"], c["kind"]
+        if r in verdicts:
+            continue
+        if kind == "update" or kind == "delete":
+            key = ("u", c["match_id"]) if kind == "update" else ("d", c["modulus"])
+            n = counts.get(key, 0)
+            verdicts[r] = ("apply", n) if n else ("no_change", 0)
+        elif kind == "merge":
+            if r not in present:
+                verdicts[r] = ("no_change", 0)
+            elif r in ambiguous:
+                verdicts[r] = ("ambiguous_match", 0)
+            else:
+                verdicts[r] = ("apply", -1)
+        else:
+            verdicts[r] = ("apply", -1)
+    return verdicts
+
+
+def apply_change(table: VersionedTable, state: dict, command, touched: int, sources: DataFrame,
+                 skipped_before: list | None = None) -> dict:
+    """Write the version made by one command already known to change the table; return its history row.
+
+    ``skipped_before`` are commands skipped since the last version; they are
+    logged in the same write as the new version.
+    """
     r, kind, at = command["request_id"], command["kind"], command["requested_at"]
-    if kind not in KINDS:
-        table.record_skip(r, kind, at, "unknown_kind")
-        return state
+    skips = {"skipped_before": skipped_before or []}
     current = table.read(state["version"], verify=False)
     if kind == "update":
         condition = F.col("id") == F.lit(command["match_id"]).cast("long")
-        matched = current.where(CH.is_true(condition)).count()
-        if not matched:
-            table.record_skip(r, kind, at, "no_change")
-            return state
         changed = CH.update_where(current, condition, {"id": F.col("id") + F.lit(command["addend"]).cast("long")})
         return table.commit(changed, "UPDATE", at, request_id=r, base=state,
-                            metrics={"updated": matched, "live": state["live_rows"]})
-    elif kind == "delete":
+                            metrics={"updated": touched, "live": state["live_rows"]}, **skips)
+    if kind == "delete":
         condition = CH.id_remainder_is_zero(F.col("id"), F.lit(command["modulus"]).cast("long"))
-        removed = current.where(CH.is_true(condition)).count()
-        if not removed:
-            table.record_skip(r, kind, at, "no_change")
-            return state
         return table.commit(CH.delete_where(current, condition), "DELETE", at, request_id=r, base=state,
-                            metrics={"deleted": removed, "live": state["live_rows"] - removed})
-    elif kind == "merge":
+                            metrics={"deleted": touched, "live": state["live_rows"] - touched}, **skips)
+    if kind == "merge":
         source = sources.where(F.col("request_id") == F.lit(r)).select("id", "number", "arrived_at")
-        if source.isEmpty():
-            table.record_skip(r, kind, at, "no_change")
-            return state
-        by_key = CH.source_by_key(source, "id", "number")
-        if not CH.ambiguous_matches(current, by_key, "id").isEmpty():
-            table.record_skip(r, kind, at, "ambiguous_match")
-            return state
         obs = Observation(f"merge-{r}")
         rows = CH.merge_flagged(current, source, "id", "number").observe(
             obs, F.count_if(CH.UPDATED).alias("updated"), F.count_if(CH.INSERTED).alias("inserted"),
             F.count(F.lit(1)).alias("live"),
         ).select("id")
-        return table.commit(rows, "MERGE", at, request_id=r, observation=obs, base=state)
+        return table.commit(rows, "MERGE", at, request_id=r, observation=obs, base=state, **skips)
     source = sources.where(F.col("request_id") == F.lit(r)).select("id")
     obs = Observation(f"overwrite-{r}")
     rows = source.observe(obs, F.count(F.lit(1)).alias("inserted"))
     return table.commit(rows, "WRITE", at, request_id=r, observation=obs, base=state,
-                        metrics={"deleted": state["live_rows"], "updated": 0})
+                        metrics={"deleted": state["live_rows"], "updated": 0}, **skips)
+
+
+def apply_commands(table: VersionedTable, state: dict, commands, sources: DataFrame,
+                   lookahead: int = LOOKAHEAD) -> dict:
+    """Apply ``commands`` (an iterator in application order) one version at a time.
+
+    A window of upcoming commands is evaluated against the latest version in
+    one pass; leading commands that would not change it are recorded as
+    skipped without further work, the first that does is applied, and the rest
+    of the window is evaluated again against the new version. Skip records are
+    logged together with the next version's row (and at the end), so a resumed
+    run never loses one: a skipped command re-evaluated after a stop is skipped
+    again.
+    """
+    window: list = []
+    skips: list = []
+    exhausted = False
+    while True:
+        while not exhausted and len(window) < lookahead:
+            nxt = next(commands, None)
+            if nxt is None:
+                exhausted = True
+            else:
+                window.append(nxt)
+        if not window:
+            break
+        verdicts = evaluate_window(table.read(state["version"], verify=False), window, sources)
+        applied_at = None
+        for i, command in enumerate(window):
+            verdict, touched = verdicts[command["request_id"]]
+            if verdict != "apply":
+                skips.append((command["request_id"], command["kind"], command["requested_at"], verdict))
+                continue
+            state = apply_change(table, state, command, touched, sources, skips)
+            skips = []
+            applied_at = i
+            break
+        window = [] if applied_at is None else window[applied_at + 1:]
+    table.record_skips(skips)
+    return state
 
 
 def run_change_job(spark: SparkSession, data_dir: str, root: str | None = None, resume: bool = False,
-                   created_at: datetime = DEFAULT_CREATED_AT) -> VersionedTable:
+                   created_at: datetime = DEFAULT_CREATED_AT, lookahead: int = LOOKAHEAD) -> VersionedTable:
     """Create the table from the base rows and apply every change command in order.
 
     With ``resume``, an existing table at ``root`` continues after the last
@@ -371,8 +474,8 @@ def run_change_job(spark: SparkSession, data_dir: str, root: str | None = None,
     else:
         state = table.create(_base(spark, data_dir), created_at, check_exists=root is not None)
     sources = stage_sources(spark, _merge_rows(spark, data_dir), pending, f"{table.root}/sources/{uuid.uuid4().hex}")
-    for command in pending.orderBy("requested_at", "request_id").toLocalIterator():
-        state = apply_command(table, state, command, sources)
+    ordered = pending.orderBy("requested_at", "request_id").toLocalIterator()
+    apply_commands(table, state, ordered, sources, lookahead)
     return table
 
 

@@ -70,13 +70,13 @@ def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def check_against_model(spark, data_dir):
+def check_against_model(spark, data_dir, lookahead=V.LOOKAHEAD):
     versions, history, skipped = model_change_job(
         [r["id"] for r in table_rows(data_dir, "base_ids")],
         table_rows(data_dir, "change_requests"),
         table_rows(data_dir, "merge_rows"),
     )
-    table = V.run_change_job(spark, data_dir)
+    table = V.run_change_job(spark, data_dir, lookahead=lookahead)
     got_history = [
         (r.version, r.request_id, r.operation, r.rows_updated, r.rows_deleted, r.rows_inserted, r.live_rows)
         for r in table.history().orderBy("version").collect()
@@ -172,6 +172,12 @@ def test_matches_model_on_tables(spark, data_root, folder):
     check_against_model(spark, f"{data_root}/{folder}")
 
 
+@pytest.mark.parametrize("lookahead", [1, 2, 3])
+def test_small_lookahead_windows(spark, tmp_path, lookahead):
+    write_tables(tmp_path, [1, 1, 2, 3, None, -4, 3], ODD_COMMANDS, ODD_SOURCES)
+    check_against_model(spark, str(tmp_path), lookahead)
+
+
 def test_resume_applies_nothing_twice(spark, tmp_path):
     full = tmp_path / "full"
     part = tmp_path / "part"
