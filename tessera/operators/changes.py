@@ -27,34 +27,42 @@ class AmbiguousMergeError(ValueError):
     """Raised when one target row matches two or more different source rows."""
 
 
-def is_true(condition: Column) -> Column:
+def as_column(expr: Column | str) -> Column:
+    """A Column as is, or SQL expression text such as ``"id = 5"`` or ``"id + 100"`` parsed by Spark."""
+    return F.expr(expr) if isinstance(expr, str) else expr
+
+
+def is_true(condition: Column | str) -> Column:
     """TRUE only where ``condition`` is TRUE; NULL counts as FALSE."""
-    return F.coalesce(condition, F.lit(False))
+    return F.coalesce(as_column(condition), F.lit(False))
+
 
+def update_flagged(df: DataFrame, condition: Column | str, assignments: dict[str, Column | str]) -> DataFrame:
+    """Apply ``assignments`` where ``condition`` holds; adds a boolean UPDATED column.
 
-def update_flagged(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
-    """Apply ``assignments`` where ``condition`` holds; adds a boolean UPDATED column."""
+    Conditions and assigned values may be Columns or SQL expression text.
+    """
     hit = is_true(condition)
     cols = []
     for field in df.schema.fields:
         if field.name in assignments:
-            new = assignments[field.name].cast(field.dataType)
+            new = as_column(assignments[field.name]).cast(field.dataType)
             cols.append(F.when(hit, new).otherwise(F.col(field.name)).alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols, hit.alias(UPDATED))
 
 
-def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
+def update_where(df: DataFrame, condition: Column | str, assignments: dict[str, Column | str]) -> DataFrame:
     return update_flagged(df, condition, assignments).drop(UPDATED)
 
 
-def delete_flagged(df: DataFrame, condition: Column) -> DataFrame:
+def delete_flagged(df: DataFrame, condition: Column | str) -> DataFrame:
     """Mark rows where ``condition`` is TRUE in a boolean DELETED column (rows are not yet removed)."""
     return df.withColumn(DELETED, is_true(condition))
 
 
-def delete_where(df: DataFrame, condition: Column) -> DataFrame:
+def delete_where(df: DataFrame, condition: Column | str) -> DataFrame:
     return df.where(~is_true(condition))
 
 
@@ -87,23 +95,21 @@ def merge_flagged(target: DataFrame, source: DataFrame, key: str, value: str, *,
     has the target's key column plus UPDATED and INSERTED flags; matched rows
     whose key is ambiguous carry ``_source_rows`` > 1 so callers can reject them.
     """
-    by_key = source_by_key(source, key, value)
-    parts = []
+    unchanged = [F.lit(False).alias(UPDATED), F.lit(False).alias(INSERTED), F.lit(None).cast("long").alias("_source_rows")]
     keyed = target.where(F.col(key).isNotNull())
-    nulls = target.where(F.col(key).isNull()).select(
-        key, F.lit(False).alias(UPDATED), F.lit(False).alias(INSERTED), F.lit(None).cast("long").alias("_source_rows")
-    )
     if update:
-        joined = keyed.join(by_key, key, "left")
+        joined = keyed.join(source_by_key(source, key, value), key, "left")
         matched = F.col("_source_rows").isNotNull()
-        parts.append(joined.select(
-            F.when(matched, F.col("_new_value").cast(target.schema[key].dataType)).otherwise(F.col(key)).alias(key),
-            matched.alias(UPDATED), F.lit(False).alias(INSERTED), "_source_rows",
-        ))
+        parts = [
+            joined.select(
+                F.when(matched, F.col("_new_value").cast(target.schema[key].dataType)).otherwise(F.col(key))
+                .alias(key),
+                matched.alias(UPDATED), F.lit(False).alias(INSERTED), "_source_rows",
+            ),
+            target.where(F.col(key).isNull()).select(key, *unchanged),
+        ]
     else:
-        parts.append(keyed.select(key, F.lit(False).alias(UPDATED), F.lit(False).alias(INSERTED),
-                                  F.lit(None).cast("long").alias("_source_rows")))
-    parts.append(nulls)
+        parts = [target.select(key, *unchanged)]
     if insert:
         inserted = source.join(keyed.select(key), key, "left_anti")
         parts.append(inserted.select(

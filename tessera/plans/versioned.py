@@ -497,6 +497,24 @@ def skipped_change_requests(spark: SparkSession, data_dir: str, root: str | None
     return run_change_job(spark, data_dir, root).skipped().select("request_id", "kind", "requested_at", "reason")
 
 
+def change_request_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per command kind and outcome, how many commands there were and how many rows they changed.
+
+    The outcome is 'version' for a command that made a version, else its skip
+    reason; rows_changed sums rows updated, deleted and inserted by versions.
+    """
+    table = run_change_job(spark, data_dir, root)
+    kinds = _commands(spark, data_dir).select("request_id", "kind")
+    versions = table.history().where(F.col("request_id").isNotNull()).join(kinds, "request_id", "left").select(
+        "kind", F.lit("version").alias("outcome"),
+        (F.col("rows_updated") + F.col("rows_deleted") + F.col("rows_inserted")).alias("changed"),
+    )
+    skips = table.skipped().select("kind", F.col("reason").alias("outcome"), F.lit(0).cast("long").alias("changed"))
+    return versions.unionByName(skips).groupBy("kind", "outcome").agg(
+        F.count(F.lit(1)).alias("commands"), F.sum("changed").cast("long").alias("rows_changed")
+    )
+
+
 def read_version_as_of(spark: SparkSession, data_dir: str, v: int = 0, root: str | None = None) -> DataFrame:
     """Rows of version ``v`` after the change job; a version not in the history is an error."""
     return run_change_job(spark, data_dir, root).read(v)

@@ -240,6 +240,9 @@ def test_update_semantics(spark):
     assert [tuple(r) for r in out] == [(2, 1), (2, 1), (None, 5)]
     kept = CH.delete_where(df, F.col("a") % 2 == 0).collect()
     assert [tuple(r) for r in kept] == [(1, 2), (None, 5)]
+    as_text = CH.update_where(df, "a = 2", {"a": "a + 100"}).collect()
+    assert [tuple(r) for r in as_text] == [(1, 2), (102, 1), (None, 5)]
+    assert [tuple(r) for r in CH.delete_where(df, "a % 9 = 0").collect()] == [(1, 2), (2, 1), (None, 5)]
 
 
 def test_versioned_table_rules(spark, tmp_path):
@@ -298,3 +301,11 @@ def test_streaming_loader_applies_late_rows_and_ignores_replays(spark, tmp_path)
     history = [(r.version, r.rows_updated, r.rows_inserted) for r in table.history().orderBy("version").collect()]
     assert history == [(0, 0, 3), (1, 1, 1), (2, 1, 0)]
     assert sorted(r.id for r in table.read().collect()) == [1, 9, 20, 30]
+
+
+def test_change_request_outcomes_account_for_every_command(spark, tmp_path):
+    write_tables(tmp_path, [1, 1, 2, 3, None, -4, 3], ODD_COMMANDS, ODD_SOURCES)
+    rows = V.change_request_outcomes(spark, str(tmp_path)).collect()
+    assert sum(r.commands for r in rows) == len(ODD_COMMANDS)
+    got = {(r.kind, r.outcome): r.commands for r in rows}
+    assert got[("merge", "ambiguous_match")] == 1 and got[(None, "unknown_kind")] == 1
