@@ -21,7 +21,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
@@ -303,7 +303,28 @@ def _resume_position(table: VersionedTable) -> tuple | None:
 LOOKAHEAD = 256
 
 
-def evaluate_window(current: DataFrame, window: list, sources: DataFrame) -> dict:
+def probe_keys(window: list) -> list[tuple]:
+    """The (kind, value) checks a window needs: ('u', match_id) per update, ('d', modulus) per delete."""
+    keys: dict = {}
+    for c in window:
+        if c["kind"] == "update" and c["match_id"] is not None:
+            keys[("u", c["match_id"])] = None
+        elif c["kind"] == "delete" and c["modulus"] not in (None, 0):
+            keys[("d", c["modulus"])] = None
+    return list(keys)
+
+
+def probe_counts(keys: list[tuple]) -> list[Column]:
+    """One ``count_if`` per probe key: rows an update would match or a delete would remove."""
+    exprs = []
+    for i, (tag, value) in enumerate(keys):
+        condition = (F.col("id") == F.lit(value).cast("long")) if tag == "u" else \
+            CH.id_remainder_is_zero(F.col("id"), F.lit(value).cast("long"))
+        exprs.append(F.count_if(CH.is_true(condition)).alias(f"p{i}"))
+    return exprs
+
+
+def evaluate_window(current: DataFrame, window: list, sources: DataFrame, known: dict | None = None) -> dict:
     """Decide, against one version, what each command of ``window`` would do.
 
     Returns request_id -> (verdict, count): 'apply' with the rows an update or
@@ -313,16 +334,19 @@ def evaluate_window(current: DataFrame, window: list, sources: DataFrame) -> dic
     distinct modulus, and merges are checked for source rows and for a row
     that two different source rows would match (reading only those commands'
     staged source folders). Merges and overwrites report a count of -1.
+    ``known`` holds probe counts already gathered for this version (while it
+    was written); only the missing ones are computed.
     """
+    known = known or {}
     verdicts: dict = {}
     match_ids, moduli = set(), set()
     for c in window:
         kind = c["kind"]
         if kind not in KINDS:
             verdicts[c["request_id"]] = ("unknown_kind", 0)
-        elif kind == "update" and c["match_id"] is not None:
+        elif kind == "update" and c["match_id"] is not None and ("u", c["match_id"]) not in known:
             match_ids.add(c["match_id"])
-        elif kind == "delete" and c["modulus"] not in (None, 0):
+        elif kind == "delete" and c["modulus"] not in (None, 0) and ("d", c["modulus"]) not in known:
             moduli.add(c["modulus"])
     parts = []
     if match_ids:
@@ -347,12 +371,12 @@ def evaluate_window(current: DataFrame, window: list, sources: DataFrame) -> dic
                                 .alias("n")).distinct())
         parts.append(multi.select(F.lit("ambiguous").alias("tag"), F.col("request_id").alias("key"),
                                   F.lit(1).cast("long").alias("n")).distinct())
-    counts = {}
+    counts = dict(known)
     if parts:
         union = parts[0]
         for part in parts[1:]:
             union = union.unionByName(part)
-        counts = {(r.tag, r.key): r.n for r in union.collect()}
+        counts.update({(r.tag, r.key): r.n for r in union.collect()})
     present = {key for tag, key in counts if tag == "present"}
     ambiguous = {key for tag, key in counts if tag == "ambiguous"}
     for c in window:
@@ -376,24 +400,40 @@ def evaluate_window(current: DataFrame, window: list, sources: DataFrame) -> dic
 
 
 def apply_change(table: VersionedTable, state: dict, command, touched: int, sources: DataFrame,
-                 skipped_before: list | None = None) -> dict:
-    """Write the version made by one command already known to change the table; return its history row.
+                 skipped_before: list | None = None, probes: list[tuple] | None = None) -> tuple[dict, dict]:
+    """Write the version made by one command already known to change the table.
 
     ``skipped_before`` are commands skipped since the last version; they are
-    logged in the same write as the new version.
+    logged in the same write as the new version. ``probes`` are checks of the
+    commands still pending, counted on the new version's rows while they are
+    written. Returns the new history row and the probe counts.
     """
     r, kind, at = command["request_id"], command["kind"], command["requested_at"]
     skips = {"skipped_before": skipped_before or []}
+    probes = probes or []
+    probe_obs = Observation(f"probes-{r}-{state['version']}") if probes else None
+
+    def probed(rows: DataFrame) -> DataFrame:
+        return rows.observe(probe_obs, *probe_counts(probes)) if probe_obs is not None else rows
+
+    def found() -> dict:
+        if probe_obs is None:
+            return {}
+        values = probe_obs.get
+        return {key: values[f"p{i}"] for i, key in enumerate(probes)}
+
     current = table.read(state["version"], verify=False)
     if kind == "update":
         condition = F.col("id") == F.lit(command["match_id"]).cast("long")
         changed = CH.update_where(current, condition, {"id": F.col("id") + F.lit(command["addend"]).cast("long")})
-        return table.commit(changed, "UPDATE", at, request_id=r, base=state,
-                            metrics={"updated": touched, "live": state["live_rows"]}, **skips)
+        row = table.commit(probed(changed), "UPDATE", at, request_id=r, base=state,
+                           metrics={"updated": touched, "live": state["live_rows"]}, **skips)
+        return row, found()
     if kind == "delete":
         condition = CH.id_remainder_is_zero(F.col("id"), F.lit(command["modulus"]).cast("long"))
-        return table.commit(CH.delete_where(current, condition), "DELETE", at, request_id=r, base=state,
-                            metrics={"deleted": touched, "live": state["live_rows"] - touched}, **skips)
+        row = table.commit(probed(CH.delete_where(current, condition)), "DELETE", at, request_id=r, base=state,
+                           metrics={"deleted": touched, "live": state["live_rows"] - touched}, **skips)
+        return row, found()
     if kind == "merge":
         source = sources.where(F.col("request_id") == F.lit(r)).select("id", "number", "arrived_at")
         obs = Observation(f"merge-{r}")
@@ -401,12 +441,14 @@ def apply_change(table: VersionedTable, state: dict, command, touched: int, sour
             obs, F.count_if(CH.UPDATED).alias("updated"), F.count_if(CH.INSERTED).alias("inserted"),
             F.count(F.lit(1)).alias("live"),
         ).select("id")
-        return table.commit(rows, "MERGE", at, request_id=r, observation=obs, base=state, **skips)
+        row = table.commit(probed(rows), "MERGE", at, request_id=r, observation=obs, base=state, **skips)
+        return row, found()
     source = sources.where(F.col("request_id") == F.lit(r)).select("id")
     obs = Observation(f"overwrite-{r}")
     rows = source.observe(obs, F.count(F.lit(1)).alias("inserted"))
-    return table.commit(rows, "WRITE", at, request_id=r, observation=obs, base=state,
-                        metrics={"deleted": state["live_rows"], "updated": 0}, **skips)
+    row = table.commit(probed(rows), "WRITE", at, request_id=r, observation=obs, base=state,
+                       metrics={"deleted": state["live_rows"], "updated": 0}, **skips)
+    return row, found()
 
 
 def apply_commands(table: VersionedTable, state: dict, commands, sources: DataFrame,
@@ -416,13 +458,16 @@ def apply_commands(table: VersionedTable, state: dict, commands, sources: DataFr
     A window of upcoming commands is evaluated against the latest version in
     one pass; leading commands that would not change it are recorded as
     skipped without further work, the first that does is applied, and the rest
-    of the window is evaluated again against the new version. Skip records are
-    logged together with the next version's row (and at the end), so a resumed
-    run never loses one: a skipped command re-evaluated after a stop is skipped
-    again.
+    of the window is evaluated again against the new version. The update and
+    delete checks of that rest are counted while the new version is written,
+    so only merges (and commands newly read into the window) need another
+    pass. Skip records are logged together with the next version's row (and
+    at the end), so a resumed run never loses one: a skipped command
+    re-evaluated after a stop is skipped again.
     """
     window: list = []
     skips: list = []
+    known: dict = {}
     exhausted = False
     while True:
         while not exhausted and len(window) < lookahead:
@@ -433,14 +478,16 @@ def apply_commands(table: VersionedTable, state: dict, commands, sources: DataFr
                 window.append(nxt)
         if not window:
             break
-        verdicts = evaluate_window(table.read(state["version"], verify=False), window, sources)
+        verdicts = evaluate_window(table.read(state["version"], verify=False), window, sources, known)
+        known = {}
         applied_at = None
         for i, command in enumerate(window):
             verdict, touched = verdicts[command["request_id"]]
             if verdict != "apply":
                 skips.append((command["request_id"], command["kind"], command["requested_at"], verdict))
                 continue
-            state = apply_change(table, state, command, touched, sources, skips)
+            state, known = apply_change(table, state, command, touched, sources, skips,
+                                        probe_keys(window[i + 1:]))
             skips = []
             applied_at = i
             break
