@@ -14,7 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def strip_one_cr(value: Column) -> Column:
@@ -44,17 +44,19 @@ def _upper_first(text: str | None) -> str | None:
     return text[0].upper()
 
 
-@F.pandas_udf(StringType())
-def clean_name(values: pd.Series) -> pd.Series:
-    """Trim Unicode white space at both ends, NFC-normalize, then lower-case with full Unicode rules.
+CLEANED = StructType([StructField("name", StringType()), StructField("letter", StringType())])
+
+
+@F.pandas_udf(CLEANED)
+def clean_name(values: pd.Series) -> pd.DataFrame:
+    """Clean a raw name and give its initial: (name, letter).
+
+    name: white space trimmed at both ends, NFC-normalized, lower-cased with
+    full Unicode rules. letter: the upper-case form of name's first code point
+    (full rules, so it may be longer than one code point).
 
     Spark has no built-in Unicode normalization, so this runs as an Arrow-batched
     Pandas UDF. Callers apply it to distinct raw values, not to every line.
     """
-    return values.map(_clean)
-
-
-@F.pandas_udf(StringType())
-def upper_initial(names: pd.Series) -> pd.Series:
-    """Upper-case form of the first code point (full rules, so it may be longer than one code point)."""
-    return names.map(_upper_first)
+    names = values.map(_clean)
+    return pd.DataFrame({"name": names, "letter": names.map(_upper_first)})

@@ -10,11 +10,12 @@ tables registered as views; tests compare the job with it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tessera.functions.names import clean_name, upper_initial
+from tessera.functions.names import clean_name
 from tessera.operators import keyed as K
 from tessera.operators import partitions as P
 from tessera.operators.sketches import approx_distinct, frequent_items
@@ -74,14 +75,11 @@ def distinct_names_per_initial_normalized(spark: SparkSession, data_dir: str) ->
     values (counted map-side first) rather than on every line.
     """
     raw = _lines(spark, data_dir, ["value"]).groupBy("value").agg(F.count(F.lit(1)).alias("lines"))
-    cleaned = raw.select(clean_name(F.col("value")).alias("name"), "lines").where(
-        F.col("name").isNotNull() & (F.length("name") > 0)
-    )
-    per_name = cleaned.groupBy("name").agg(F.sum("lines").alias("lines"))
-    return (
-        per_name.select(upper_initial(F.col("name")).alias("letter"), "lines")
-        .groupBy("letter")
-        .agg(F.count(F.lit(1)).alias("distinct_names"), F.sum("lines").alias("line_count"))
+    cleaned = raw.select(clean_name(F.col("value")).alias("c"), "lines").select("c.name", "c.letter", "lines") \
+        .where(F.col("name").isNotNull() & (F.length("name") > 0))
+    per_name = cleaned.groupBy("letter", "name").agg(F.sum("lines").alias("lines"))
+    return per_name.groupBy("letter").agg(
+        F.count(F.lit(1)).alias("distinct_names"), F.sum("lines").alias("line_count")
     )
 
 
@@ -143,11 +141,12 @@ FROM kept GROUP BY letter
 def partition_row_dump(spark: SparkSession, data_dir: str, uri: str | None = None) -> DataFrame:
     """Dump keyed rows as JSON text, one file per partition with a header line, and read them back.
 
-    The keyed rows are persisted while they are dumped, as later steps of the
-    job reuse them.
+    The keyed rows are persisted (memory, spilling to disk) while the dump is
+    written, the way a longer job keeps them for its grouping step; this
+    function releases the cache once the dump is on storage.
     """
     target = uri or fresh_path(spark, "partition-row-dump")
-    keyed = _keyed(spark, data_dir).persist()
+    keyed = _keyed(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         P.write_partition_dump(keyed.select(F.to_json(F.struct("letter", "name")).alias("row_json")), "row_json",
                                target)

@@ -41,7 +41,10 @@ def commit(ts, op, read_version=None, metrics=None):
 
 
 def small_log(spark):
-    """A three-commit log: create five one-row files, rewrite one, then add two files with four rows."""
+    """A three-commit log: create five one-row files, rewrite one, then add two files with four rows.
+
+    The log, its paths and its times are made up for the test.
+    """
     log = "file:/made/up/log"
     commits = [
         [commit(1745664533665, "WRITE"), {"metaData": {"id": "x"}}, {"protocol": {"minReaderVersion": 1}}]
@@ -58,6 +61,7 @@ def small_log(spark):
         for n, line in enumerate(lines, start=1):
             rows.append((log, f"{version:020d}.json", n, json.dumps(line), received))
     rows.append(rows[0])
+    # A line cut short on purpose, made up for the test.
     rows.append((log, f"{2:020d}.json", 9, '{"add": {"path": "cut', received))
     return spark.createDataFrame(rows, "log_path string, file_name string, line_no int, line string, "
                                        "received_at timestamp")
