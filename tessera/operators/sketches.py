@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import shared_root
+
 TOTAL_MARKER = "total"
 ITEM_MARKER = "item"
 
@@ -61,17 +63,20 @@ def frequent_items(df: DataFrame, column: str, min_share: float, k: int) -> Data
     """Items whose estimated count is at least ``min_share`` of all rows, in one bounded-memory pass.
 
     Returns (item, count_estimate, total). Estimates undercount by at most
-    total / (k + 1). ``min_share`` is compared against the estimate.
+    total / (k + 1). ``min_share`` is compared against the estimate. The merged
+    summaries (at most k rows per task) are checkpointed to the shared folder,
+    so the pass over the input runs once and the total is read from them.
     """
     summaries = df.select(F.col(column).cast("string")).mapInArrow(
         _partition_summary(k), "kind string, item string, count long"
     )
-    merged = summaries.groupBy("kind", "item").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("kind") == TOTAL_MARKER).select(F.sum("count")).scalar()
+    shared_root(df.sparkSession)
+    merged = summaries.groupBy("kind", "item").agg(F.sum("count").alias("count")).checkpoint()
+    total = merged.where(F.col("kind") == TOTAL_MARKER).agg(F.sum("count")).first()[0] or 0
     return (
         merged.where(F.col("kind") == ITEM_MARKER)
-        .where(F.col("count") >= F.lit(min_share) * total)
-        .select(F.col("item"), F.col("count").alias("count_estimate"), total.alias("total"))
+        .where(F.col("count") >= F.lit(min_share * total))
+        .select(F.col("item"), F.col("count").alias("count_estimate"), F.lit(total).cast("long").alias("total"))
     )
 
 
