@@ -9,6 +9,7 @@ functions run a stream until it has caught up and return that result.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,8 +41,9 @@ COMMIT_LINES = StructType([
     StructField("line", StringType()), StructField("received_at", TimestampType()),
 ])
 
-NAME_COUNTS = StructType([StructField("letter", StringType()), StructField("name", StringType()),
-                          StructField("lines", LongType())])
+INITIAL_COUNTS = StructType([StructField("letter", StringType()), StructField("distinct_names", LongType()),
+                             StructField("line_count", LongType())])
+INITIAL_COUNTS_WITH_BATCH = StructType([*INITIAL_COUNTS.fields, StructField("batch_id", LongType())])
 LOSS_TOTALS = StructType(
     [StructField("total_rows", LongType()), StructField("null_inputs", LongType())]
     + [StructField(f"{kind}_{t}", LongType()) for t in ("string", "int", "long") for kind in ("lost", "kept")]
@@ -61,25 +63,65 @@ VERSION_STATE = StructType([
 
 def run_distinct_names(spark: SparkSession, source: str, root: str, pattern: str | None = "name_lines.parquet",
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep lines per (initial, name) in state; after each batch, also write the updated initials' counts."""
+    """Keep distinct names and lines per initial current; write the full per-initial table after each batch.
+
+    Every kept line counts once under its (initial, name) pair and once under
+    its initial alone (a NULL name). Spark's state store keeps, per key, the
+    line count and the times of the first and last micro-batch that touched it.
+    In a batch's output, a pair whose first and last times are equal is new, so
+    each batch adds its new pairs to the initial's distinct count and takes the
+    initial's line count from its own key. The per-initial table of the previous
+    batch is small (one row per initial), so a batch costs its own input plus
+    that table, however long the stream has run.
+    """
     lines = file_stream(spark, source, NAME_LINES, pattern, max_files_per_trigger)
-    counts = K.name_counts(K.keyed_names(lines)).select("letter", "name", F.col("lines").cast("long"))
+    keyed = K.keyed_names(lines)
+    both = keyed.select(
+        "letter", F.explode(F.array(F.col("name"), F.lit(None).cast("string"))).alias("name"),
+        F.current_timestamp().alias("seen"),
+    )
+    state = both.groupBy("letter", "name").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
+    )
+    initials = f"{root}/initials"
+
+    def update_initials(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.groupBy("letter").agg(
+            F.max(F.when(F.col("name").isNull(), F.col("lines"))).alias("lines_now"),
+            F.count_if(F.col("name").isNotNull() & (F.col("first_seen") == F.col("last_seen"))).alias("new_names"),
+        )
+        before = _initials_before(spark, initials, batch_id)
+        merged = before.join(changes, "letter", "full").select(
+            "letter",
+            (F.coalesce("distinct_names", F.lit(0)) + F.coalesce("new_names", F.lit(0))).cast("long")
+            .alias("distinct_names"),
+            F.coalesce("lines_now", "line_count").cast("long").alias("line_count"),
+        )
+        merged.write.mode("overwrite").parquet(f"{initials}/batch_id={batch_id}")
+
+    writer = (
+        state.writeStream.outputMode("update").foreachBatch(update_initials)
+        .option("checkpointLocation", f"{root}/checkpoint")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
-    def emit_initials(batch: DataFrame, batch_id: int) -> None:
-        written = spark.read.parquet(f"{root}/name_counts/batch_id={batch_id}")
-        touched = written.select("letter").distinct()
-        current = current_distinct_names(spark, root).join(touched, "letter", "left_semi")
-        current.write.mode("overwrite").parquet(f"{root}/initials/batch_id={batch_id}")
 
-    return run_update_stream(counts, f"{root}/name_counts", f"{root}/checkpoint", available_now, emit_initials)
+def _initials_before(spark: SparkSession, initials: str, batch_id: int) -> DataFrame:
+    """The per-initial table written by the newest batch before ``batch_id`` (empty before the first)."""
+    try:
+        written = spark.read.schema(INITIAL_COUNTS_WITH_BATCH).parquet(initials)
+    except AnalysisException:
+        return spark.createDataFrame([], INITIAL_COUNTS)
+    last = written.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], INITIAL_COUNTS)
+    return written.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def current_distinct_names(spark: SparkSession, root: str) -> DataFrame:
     """Distinct names and lines per initial over everything the stream has consumed so far."""
-    pairs = latest_rows(spark, f"{root}/name_counts", NAME_COUNTS, ["letter", "name"])
-    return pairs.groupBy("letter").agg(
-        F.count(F.lit(1)).alias("distinct_names"), F.sum("lines").alias("line_count")
-    )
+    return _initials_before(spark, f"{root}/initials", 1 << 62)
 
 
 def streaming_distinct_names_per_initial(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -62,8 +62,13 @@ def test_history_stream_counts_redelivered_lines_once(spark, sf001, tmp_path):
     assert rows(J.current_table_history(spark, root)) == rows(commit_log.table_history(spark, sf001))
 
 
-def test_initials_are_emitted_per_batch(spark, sf0001, tmp_path):
+def test_initials_are_emitted_per_batch(spark, sf001, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    split_table(f"{sf001}/name_lines.parquet", source, 3)
     root = str(tmp_path / "state")
-    J.run_distinct_names(spark, sf0001, root).awaitTermination()
+    J.run_distinct_names(spark, str(source), root, pattern=None, max_files_per_trigger=1).awaitTermination()
     emitted = spark.read.parquet(f"{root}/initials")
-    assert emitted.count() == names.distinct_names_per_initial(spark, sf0001).count()
+    assert sorted(r.batch_id for r in emitted.select("batch_id").distinct().collect()) == [0, 1, 2]
+    last = emitted.where("batch_id = 2").drop("batch_id")
+    assert rows(last) == rows(names.distinct_names_per_initial(spark, sf001))
