@@ -324,6 +324,17 @@ def probe_counts(keys: list[tuple]) -> list[Column]:
     return exprs
 
 
+def _first_known_change(window: list, known: dict) -> int:
+    """Index of the first command known to change the table without a check (else the window's length)."""
+    for i, c in enumerate(window):
+        if c["kind"] == "overwrite":
+            return i
+        key = ("u", c["match_id"]) if c["kind"] == "update" else ("d", c["modulus"]) if c["kind"] == "delete" else None
+        if key is not None and known.get(key, 0) > 0:
+            return i
+    return len(window)
+
+
 def evaluate_window(current: DataFrame, window: list, sources: DataFrame, known: dict | None = None) -> dict:
     """Decide, against one version, what each command of ``window`` would do.
 
@@ -335,7 +346,9 @@ def evaluate_window(current: DataFrame, window: list, sources: DataFrame, known:
     that two different source rows would match (reading only those commands'
     staged source folders). Merges and overwrites report a count of -1.
     ``known`` holds probe counts already gathered for this version (while it
-    was written); only the missing ones are computed.
+    was written); only the missing ones are computed, and merges after the
+    first command known to change the table are left 'unchecked' (they are
+    evaluated again against the version that command makes).
     """
     known = known or {}
     verdicts: dict = {}
@@ -362,7 +375,7 @@ def evaluate_window(current: DataFrame, window: list, sources: DataFrame, known:
             F.struct(F.lit("d").alias("tag"), F.lit(m).cast("long").alias("key"), F.col(f"m{i}").alias("n"))
             for i, m in enumerate(ordered)
         ])).alias("t")).select("t.*"))
-    merges = [c["request_id"] for c in window if c["kind"] == "merge"]
+    merges = [c["request_id"] for c in window[:_first_known_change(window, known)] if c["kind"] == "merge"]
     if merges:
         src = sources.where(F.col("request_id").isin(merges))
         multi = src.where(F.col("id").isNotNull()).groupBy("request_id", "id").agg(F.count(F.lit(1)).alias("n")) \
@@ -388,7 +401,9 @@ def evaluate_window(current: DataFrame, window: list, sources: DataFrame, known:
             n = counts.get(key, 0)
             verdicts[r] = ("apply", n) if n else ("no_change", 0)
         elif kind == "merge":
-            if r not in present:
+            if r not in merges:
+                verdicts[r] = ("unchecked", 0)
+            elif r not in present:
                 verdicts[r] = ("no_change", 0)
             elif r in ambiguous:
                 verdicts[r] = ("ambiguous_match", 0)
