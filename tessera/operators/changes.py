@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPDATED = "_updated"
-DELETED = "_deleted"
 INSERTED = "_inserted"
 
 
@@ -57,11 +56,6 @@ def update_where(df: DataFrame, condition: Column | str, assignments: dict[str,
     return update_flagged(df, condition, assignments).drop(UPDATED)
 
 
-def delete_flagged(df: DataFrame, condition: Column | str) -> DataFrame:
-    """Mark rows where ``condition`` is TRUE in a boolean DELETED column (rows are not yet removed)."""
-    return df.withColumn(DELETED, is_true(condition))
-
-
 def delete_where(df: DataFrame, condition: Column | str) -> DataFrame:
     return df.where(~is_true(condition))
 

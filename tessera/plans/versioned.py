@@ -577,6 +577,11 @@ def change_request_outcomes(spark: SparkSession, data_dir: str, root: str | None
     )
 
 
+def version_storage_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per version after the change job: data files, bytes and rows of its snapshot, to size snapshot costs."""
+    return run_change_job(spark, data_dir, root).storage()
+
+
 def read_version_as_of(spark: SparkSession, data_dir: str, v: int = 0, root: str | None = None) -> DataFrame:
     """Rows of version ``v`` after the change job; a version not in the history is an error."""
     return run_change_job(spark, data_dir, root).read(v)

@@ -309,3 +309,14 @@ def test_change_request_outcomes_account_for_every_command(spark, tmp_path):
     assert sum(r.commands for r in rows) == len(ODD_COMMANDS)
     got = {(r.kind, r.outcome): r.commands for r in rows}
     assert got[("merge", "ambiguous_match")] == 1 and got[(None, "unknown_kind")] == 1
+
+
+def test_version_storage_report_matches_history(spark, tmp_path):
+    write_tables(tmp_path, [1, 2, 3, 4, 5], DEMO_COMMANDS, DEMO_SOURCES)
+    root = str(tmp_path / "table")
+    table = V.run_change_job(spark, str(tmp_path), root)
+    report = {r.version: (r.rows, r.bytes, r.data_files) for r in table.storage().collect()}
+    live = {r.version: r.live_rows for r in table.history().collect()}
+    assert set(report) == set(live)
+    assert all(report[v][0] == live[v] for v in live)
+    assert all(report[v][1] > 0 and report[v][2] >= 1 for v in live if live[v] > 0)
