@@ -91,12 +91,8 @@ def update_where(spark: SparkSession, data_dir: str, k: int | None = None, amoun
         k = base.agg(F.min("id")).collect()[0][0]
     table = VersionedTable(spark, root or fresh_path(spark, "update-where"))
     table.create(base, check_exists=root is not None)
-    current = table.read(0, verify=False)
-    condition = F.col("id") == F.lit(k).cast("long")
-    matched = current.where(CH.is_true(condition)).count()
-    if matched:
-        changed = CH.update_where(current, condition, {"id": F.col("id") + F.lit(amount).cast("long")})
-        table.commit(changed, "UPDATE", DEFAULT_CREATED_AT, metrics={"updated": matched})
+    table.update(F.col("id") == F.lit(k).cast("long"), {"id": F.col("id") + F.lit(amount).cast("long")},
+                 DEFAULT_CREATED_AT)
     return table.read()
 
 
@@ -109,12 +105,7 @@ def delete_where(spark: SparkSession, data_dir: str, m: int = 9, root: str | Non
     """Remove rows whose id is a multiple of ``m``; version it only if a row was removed."""
     table = VersionedTable(spark, root or fresh_path(spark, "delete-where"))
     table.create(_base(spark, data_dir), check_exists=root is not None)
-    current = table.read(0, verify=False)
-    condition = CH.id_remainder_is_zero(F.col("id"), F.lit(m).cast("long"))
-    removed = current.where(CH.is_true(condition)).count()
-    if removed:
-        table.commit(CH.delete_where(current, condition), "DELETE", DEFAULT_CREATED_AT,
-                     metrics={"deleted": removed})
+    table.delete(CH.id_remainder_is_zero(F.col("id"), F.lit(m).cast("long")), DEFAULT_CREATED_AT)
     return table.read()
 
 

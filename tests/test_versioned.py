@@ -320,3 +320,25 @@ def test_version_storage_report_matches_history(spark, tmp_path):
     assert set(report) == set(live)
     assert all(report[v][0] == live[v] for v in live)
     assert all(report[v][1] > 0 and report[v][2] >= 1 for v in live if live[v] > 0)
+
+
+def test_table_methods_follow_the_demo_sequence(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    t0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    table.create(spark.range(1, 6, 1, 5).select("id"), t0)
+    assert table.update("id = 5", {"id": "id + 100"}, t0 + timedelta(days=1))["rows_updated"] == 1
+    assert table.delete("id % 9 = 0", t0 + timedelta(days=2)) is None
+    source = spark.createDataFrame([(6, 60), (7, 70), (8, 80), (9, 90)], "id long, number long").repartition(2)
+    row = table.merge(source, "id", "number", t0 + timedelta(days=3))
+    assert (row["version"], row["rows_updated"], row["rows_inserted"]) == (2, 0, 4)
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4, 6, 7, 8, 9, 105]
+    row = table.merge(source, "id", "number", t0 + timedelta(days=4))
+    assert (row["rows_updated"], row["rows_inserted"]) == (4, 0)
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4, 60, 70, 80, 90, 105]
+    assert sorted(r.id for r in table.read(0).collect()) == [1, 2, 3, 4, 5]
+    with pytest.raises(CH.AmbiguousMergeError):
+        table.merge(spark.createDataFrame([(1, 10), (1, 11)], "id long, number long"), "id", "number")
+    table.overwrite(spark.range(5, 10).select("id"), t0 + timedelta(days=5))
+    assert sorted(r.id for r in table.read().collect()) == [5, 6, 7, 8, 9]
+    assert [r.operation for r in table.history().orderBy("version").collect()] == [
+        "WRITE", "UPDATE", "MERGE", "MERGE", "WRITE"]
