@@ -21,14 +21,14 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from tessera.operators import changes as CH
 from tessera.session import fresh_path
 from tessera.sources.tables import read_table
-from tessera.sources.versioned import DEFAULT_CREATED_AT, TableExistsError, VersionedTable
+from tessera.sources.versioned import DEFAULT_CREATED_AT, TableExistsError, VersionedTable, observation
 
 KINDS = ("update", "delete", "merge", "overwrite")
 SOURCE_KINDS = ("merge", "overwrite")
@@ -138,7 +138,7 @@ def merge_one_request(spark: SparkSession, data_dir: str, r: int | None = None,
     table = VersionedTable(spark, root or fresh_path(spark, "merge-one"))
     table.create(base, check_exists=root is not None)
     merged = CH.merge_flagged(table.read(0, verify=False), source, "id", "number")
-    obs = Observation("merge")
+    obs = observation("merge")
     rows = merged.observe(
         obs, F.count_if(CH.UPDATED).alias("updated"), F.count_if(CH.INSERTED).alias("inserted"),
         F.count(F.lit(1)).alias("live"),
@@ -417,7 +417,7 @@ def apply_change(table: VersionedTable, state: dict, command, touched: int, sour
     r, kind, at = command["request_id"], command["kind"], command["requested_at"]
     skips = {"skipped_before": skipped_before or []}
     probes = probes or []
-    probe_obs = Observation(f"probes-{r}-{state['version']}") if probes else None
+    probe_obs = observation("probes") if probes else None
 
     def probed(rows: DataFrame) -> DataFrame:
         return rows.observe(probe_obs, *probe_counts(probes)) if probe_obs is not None else rows
@@ -442,7 +442,7 @@ def apply_change(table: VersionedTable, state: dict, command, touched: int, sour
         return row, found()
     if kind == "merge":
         source = sources.where(F.col("request_id") == F.lit(r)).select("id", "number", "arrived_at")
-        obs = Observation(f"merge-{r}")
+        obs = observation("merge")
         rows = CH.merge_flagged(current, source, "id", "number").observe(
             obs, F.count_if(CH.UPDATED).alias("updated"), F.count_if(CH.INSERTED).alias("inserted"),
             F.count(F.lit(1)).alias("live"),
@@ -450,7 +450,7 @@ def apply_change(table: VersionedTable, state: dict, command, touched: int, sour
         row = table.commit(probed(rows), "MERGE", at, request_id=r, observation=obs, base=state, **skips)
         return row, found()
     source = sources.where(F.col("request_id") == F.lit(r)).select("id")
-    obs = Observation(f"overwrite-{r}")
+    obs = observation("overwrite")
     rows = source.observe(obs, F.count(F.lit(1)).alias("inserted"))
     row = table.commit(probed(rows), "WRITE", at, request_id=r, observation=obs, base=state,
                        metrics={"deleted": state["live_rows"], "updated": 0}, **skips)
