@@ -78,6 +78,18 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.parse_records(L.classify_lines(_lines(spark, data_dir)))
 
 
+def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct line, classified and parsed once, written to the shared folder and read back.
+
+    Reports that look at the lines several ways (versions, records, live files)
+    read this table instead of de-duplicating and parsing the JSON again in
+    every branch of their plan. Invalid lines keep a NULL record_type.
+    """
+    target = fresh_path(spark, "commit-lines-parsed")
+    L.parse_records(L.classify_lines(_lines(spark, data_dir)), keep_invalid=True).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def parse_commit_log(spark: SparkSession, data_dir: str, target_uri: str | None = None) -> DataFrame:
     """Parse raw lines with a fixed schema into typed records, quarantining invalid lines.
 
@@ -107,7 +119,7 @@ FROM records
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logged table and version: commit time, operation, read version, files added and removed."""
-    return L.history(_records(spark, data_dir))
+    return L.history(parsed_lines(spark, data_dir).where(F.col("record_type").isNotNull()))
 
 
 TABLE_HISTORY_SQL = f"""
@@ -162,9 +174,9 @@ FROM newest WHERE e.is_add
 
 def live_totals_per_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and version 0..newest: files added and removed, and live files, rows and bytes after it."""
-    classified = L.classify_lines(_lines(spark, data_dir))
-    records = L.parse_records(classified)
-    return L.live_totals(records, L.versions_per_table(classified.where(F.col("record_type").isNotNull())))
+    lines = parsed_lines(spark, data_dir)
+    records = lines.where(F.col("record_type").isNotNull())
+    return L.live_totals(records, L.versions_per_table(records))
 
 
 # Brute force: for every version, the newest event of each path at or before it.
@@ -204,10 +216,8 @@ LEFT JOIN totals t ON t.log_path = v.log_path AND t.version = v.version
 
 def table_catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per logged table: newest version, commits, commit span and current size."""
-    classified = L.classify_lines(_lines(spark, data_dir))
-    records = L.parse_records(classified)
-    valid = classified.where(F.col("record_type").isNotNull())
-    latest = valid.groupBy("log_path").agg(F.max("version").alias("latest_version"))
+    records = parsed_lines(spark, data_dir).where(F.col("record_type").isNotNull())
+    latest = records.groupBy("log_path").agg(F.max("version").alias("latest_version"))
     spans = L.commits(records).groupBy("log_path").agg(
         F.count(F.lit(1)).alias("commits"), F.min("committed_at").alias("first_commit_at"),
         F.max("committed_at").alias("last_commit_at"),
@@ -255,8 +265,8 @@ def commit_log_consistency_check(spark: SparkSession, data_dir: str) -> DataFram
     Issues: malformed_line, missing_commit_info, read_version_mismatch,
     missing_stats, unknown_remove and version_gap.
     """
-    classified = L.classify_lines(_lines(spark, data_dir))
-    records = L.parse_records(classified)
+    classified = parsed_lines(spark, data_dir)
+    records = classified.where(F.col("record_type").isNotNull())
 
     def finding(df: DataFrame, issue: str, line_no=None) -> DataFrame:
         line = F.col("line_no") if line_no is None else F.lit(line_no)
