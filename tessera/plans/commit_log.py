@@ -81,9 +81,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct line, classified and parsed once, written to the shared folder and read back.
 
-    Reports that look at the lines several ways (versions, records, live files)
-    read this table instead of de-duplicating and parsing the JSON again in
-    every branch of their plan. Invalid lines keep a NULL record_type.
+    Reports that look at the lines three or more ways (versions, records, live
+    files) read this table instead of de-duplicating and parsing the JSON again
+    in every branch of their plan; the one extra write is cheaper than repeated
+    parsing once logs are large. Invalid lines keep a NULL record_type.
     """
     target = fresh_path(spark, "commit-lines-parsed")
     L.parse_records(L.classify_lines(_lines(spark, data_dir)), keep_invalid=True).write.parquet(target)
@@ -119,7 +120,7 @@ FROM records
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logged table and version: commit time, operation, read version, files added and removed."""
-    return L.history(parsed_lines(spark, data_dir).where(F.col("record_type").isNotNull()))
+    return L.history(_records(spark, data_dir))
 
 
 TABLE_HISTORY_SQL = f"""
