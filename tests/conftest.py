@@ -8,7 +8,8 @@ from tessera.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[*]", shuffle_partitions=8)
+    session = build_session(master="local[*]", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tessera-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-"))
