@@ -24,7 +24,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_units(requests: DataFrame) -> DataFrame:
-    """One row per (request, partition index) that generates rows, with R and the request's total n = p * R."""
+    """One row per (request, partition index) that generates rows, with R (``rows_each``) and the request's fields."""
     active = requests.where((F.col("partitions") >= 1) & F.col("row_limit").isNotNull())
     return active.select(
         "request_id", "partitions", "fill", "payload_chars",
