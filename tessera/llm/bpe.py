@@ -36,6 +36,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self._pieces = _Pieces(self)
+        self._apart: dict[tuple[int, int], bool] = {}
         self._endings = ahocorasick.Automaton()
         self._halves: dict[int, tuple[int, int]] = {}
         for token, rank in self.ranks.items():
@@ -129,7 +130,11 @@ class PrefixEncoding:
         old, shift = self.last, len(data) - (end - start)
         self.data = self.data[:start] + data + self.data[end:]
         self.last = old[:start]
-        same, done = 0, start
+        if end == len(old):
+            for _, token in self._last_tokens(start):
+                self.last.append(token)
+            return
+        same = 0
         for done, token in self._last_tokens(start):
             self.last.append(token)
             before = done - 1 - shift
@@ -140,16 +145,23 @@ class PrefixEncoding:
 
     def _last_tokens(self, start: int) -> Iterator[tuple[int, int]]:
         """The end and the last token of each prefix longer than ``start``, in order."""
-        apart = self.vocabulary.stay_apart
+        last, known = self.last, self.vocabulary._apart
+        if len(known) > 4 * REMEMBERED:
+            known.clear()
         context = max(0, start - self.vocabulary.longest)
         reached = start
         for at, (token, size) in self.vocabulary._endings.iter(self.data[context:].decode("latin-1")):
             end = context + at + 1
             if end <= reached:
                 continue
-            if size == end or apart(self.last[end - size - 1], token):
-                reached = end
-                yield end, token
+            if size < end:
+                seam = (last[end - size - 1], token)
+                if seam not in known:
+                    known[seam] = self.vocabulary.stay_apart(*seam)
+                if not known[seam]:
+                    continue
+            reached = end
+            yield end, token
 
     def ids(self, end: int | None = None) -> list[int]:
         """Tokens of the first ``end`` bytes (default: all)."""
