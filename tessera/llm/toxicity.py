@@ -199,15 +199,31 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     on in one place. Returns ``id_column``, ``score`` and ``predicted`` (1 from ``THRESHOLD`` on) for every
     row of ``docs``, repeated rows and null ids included. A null text counts as empty.
     """
-    examples = labels.where("toxic IN (0, 1)").select(F.col("toxic").cast("int"), "text").mapInArrow(
-        _examples, "toxic int, features binary, swapped binary").toArrow()
-    table, bias = fit_weights(examples["toxic"].to_numpy(), examples["features"].to_pylist(), examples["swapped"].to_pylist())
+    table, bias = _fit(labels)
     kind = docs.schema[id_column].dataType.simpleString()
     return (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
             .mapInArrow(_score(table, bias), f"id {kind}, score double")
             .select(F.col("id").alias(id_column), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``THRESHOLD``; see ``score_toxicity``."""
+    score = _score(*_fit(labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([batch.column(text_column)], ["text"])
+            for scored in score(iter([texts])):
+                yield batch.filter(pa.array(scored.column("score").to_numpy() < THRESHOLD))
+    return docs.mapInArrow(run, docs.schema)
+
+
+def _fit(labels: DataFrame) -> tuple[np.ndarray, float]:
+    examples = labels.where("toxic IN (0, 1)").select(F.col("toxic").cast("int"), "text").mapInArrow(
+        _examples, "toxic int, features binary, swapped binary").toArrow()
+    return fit_weights(examples["toxic"].to_numpy(), examples["features"].to_pylist(), examples["swapped"].to_pylist())
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> DataFrame:
     """Texts and labels to learn from: up to ``per_label`` documents of each label, picked by a hash of their id.
 
