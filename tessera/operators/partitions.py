@@ -37,7 +37,10 @@ def _slot_keys(spark: SparkSession, n: int, key: str) -> DataFrame:
     probe = spark.range(0, max(64, 64 * n)).select(
         F.col("id").alias(key), F.pmod(F.hash(F.col("id")), F.lit(n)).alias("slot")
     )
-    return probe.groupBy("slot").agg(F.min(key).alias(key))
+    keys = probe.groupBy("slot").agg(F.min(key).alias(key))
+    if keys.count() != n:
+        raise RuntimeError(f"no key found for some of {n} partitions")
+    return keys
 
 
 def spread_evenly(df: DataFrame, n: int) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ def _commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "change_requests")
 
 
-def _merge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "merge_rows", ["request_id", "id", "number", "arrived_at"])
+def _merge_rows(spark: SparkSession, data_dir: str, source_table: str = "merge_rows") -> DataFrame:
+    return read_table(spark, data_dir, source_table)
 
 
 def command_source(merge_rows: DataFrame, request_id: int) -> DataFrame:
@@ -61,10 +62,10 @@ def command_source(merge_rows: DataFrame, request_id: int) -> DataFrame:
     return merge_rows.where(F.col("request_id") == F.lit(request_id)).dropDuplicates()
 
 
-def default_merge_request(spark: SparkSession, data_dir: str) -> int:
+def default_merge_request(spark: SparkSession, data_dir: str, source_table: str = "upsert_rows") -> int:
     """The merge command with the most source rows, ties by the smallest request_id."""
     merges = _commands(spark, data_dir).where(F.col("kind") == "merge").select("request_id")
-    counts = _merge_rows(spark, data_dir).groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = _merge_rows(spark, data_dir, source_table).groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
     best = merges.join(counts, "request_id", "left").select(
         "request_id", F.coalesce("n", F.lit(0)).alias("n")
     ).orderBy(F.col("n").desc(), F.col("request_id").asc()).limit(1).collect()
@@ -115,25 +116,27 @@ DELETE_WHERE_SQL = "SELECT id FROM base_ids WHERE (id % 9 = 0) IS NOT TRUE"
 MERGE_SOURCE_CTE = """
 merge_counts AS (
   SELECT c.request_id, count(m.request_id) AS n
-  FROM change_requests c LEFT JOIN merge_rows m ON m.request_id = c.request_id
+  FROM change_requests c LEFT JOIN upsert_rows m ON m.request_id = c.request_id
   WHERE c.kind = 'merge' GROUP BY c.request_id
 ),
 chosen AS (SELECT request_id FROM merge_counts ORDER BY n DESC, request_id LIMIT 1),
-src AS (SELECT DISTINCT request_id, id, number, arrived_at FROM merge_rows WHERE request_id = (SELECT request_id FROM chosen)),
+src AS (SELECT DISTINCT * FROM upsert_rows WHERE request_id = (SELECT request_id FROM chosen)),
 by_key AS (SELECT id, count(*) AS n, any_value(number) AS number FROM src WHERE id IS NOT NULL GROUP BY id)"""
+INSERT_SOURCE_CTE = MERGE_SOURCE_CTE.replace("upsert_rows", "merge_rows")
 
 
-def _merge_inputs(spark: SparkSession, data_dir: str, r: int | None) -> tuple[int, DataFrame, DataFrame]:
-    r = default_merge_request(spark, data_dir) if r is None else r
-    return r, _base(spark, data_dir), command_source(_merge_rows(spark, data_dir), r)
+def _merge_inputs(spark: SparkSession, data_dir: str, r: int | None, source_table: str) -> tuple[int, DataFrame, DataFrame]:
+    r = default_merge_request(spark, data_dir, source_table) if r is None else r
+    return r, _base(spark, data_dir), command_source(_merge_rows(spark, data_dir, source_table), r)
 
 
-def merge_one_request(spark: SparkSession, data_dir: str, r: int | None = None, root: str | None = None) -> DataFrame:
+def merge_one_request(spark: SparkSession, data_dir: str, r: int | None = None, root: str | None = None,
+                      source_table: str = "upsert_rows") -> DataFrame:
     """Upsert one command's source rows into version 0 and write the result as version 1.
 
     The source is checked for ambiguous matches before anything is written.
     """
-    r, base, source = _merge_inputs(spark, data_dir, r)
+    r, base, source = _merge_inputs(spark, data_dir, r, source_table)
     check_unambiguous(base, source)
     table = VersionedTable(spark, root or fresh_path(spark, "merge-one"))
     table.create(base, check_exists=root is not None)
@@ -156,9 +159,9 @@ SELECT s.id FROM src s WHERE NOT EXISTS (SELECT 1 FROM base_ids t WHERE t.id = s
 """
 
 
-def merge_update_only(spark: SparkSession, data_dir: str, r: int | None = None) -> DataFrame:
+def merge_update_only(spark: SparkSession, data_dir: str, r: int | None = None, source_table: str = "upsert_rows") -> DataFrame:
     """Matched target ids become the source number; nothing is inserted. Ambiguous matches fail."""
-    _, base, source = _merge_inputs(spark, data_dir, r)
+    _, base, source = _merge_inputs(spark, data_dir, r, source_table)
     check_unambiguous(base, source)
     return CH.merge_flagged(base, source, "id", "number", insert=False).select("id")
 
@@ -170,23 +173,23 @@ FROM base_ids t LEFT JOIN by_key b ON t.id = b.id
 """
 
 
-def merge_insert_only(spark: SparkSession, data_dir: str, r: int | None = None) -> DataFrame:
+def merge_insert_only(spark: SparkSession, data_dir: str, r: int | None = None, source_table: str = "merge_rows") -> DataFrame:
     """Every target row unchanged, plus each source row whose id matches no target id."""
-    _, base, source = _merge_inputs(spark, data_dir, r)
+    _, base, source = _merge_inputs(spark, data_dir, r, source_table)
     return CH.merge_flagged(base, source, "id", "number", update=False).select("id")
 
 
 MERGE_INSERT_ONLY_SQL = f"""
-WITH {MERGE_SOURCE_CTE}
+WITH {INSERT_SOURCE_CTE}
 SELECT id FROM base_ids
 UNION ALL
 SELECT s.id FROM src s WHERE NOT EXISTS (SELECT 1 FROM base_ids t WHERE t.id = s.id)
 """
 
 
-def merge_change_metrics(spark: SparkSession, data_dir: str, r: int | None = None) -> DataFrame:
+def merge_change_metrics(spark: SparkSession, data_dir: str, r: int | None = None, source_table: str = "upsert_rows") -> DataFrame:
     """Source rows, rows updated, inserted and copied unchanged by one merge, without writing it."""
-    r, base, source = _merge_inputs(spark, data_dir, r)
+    r, base, source = _merge_inputs(spark, data_dir, r, source_table)
     check_unambiguous(base, source)
     merged = CH.merge_flagged(base, source, "id", "number")
     flags = merged.agg(
@@ -292,6 +295,7 @@ def _resume_position(table: VersionedTable) -> tuple | None:
 
 
 LOOKAHEAD = 256
+LATE = "late"
 
 
 def probe_keys(window: list) -> list[tuple]:
@@ -467,8 +471,8 @@ def apply_commands(table: VersionedTable, state: dict, commands, sources: DataFr
     of the window is evaluated again against the new version. The update and
     delete checks of that rest are counted while the new version is written,
     so only merges (and commands newly read into the window) need another
-    pass. Skip records are logged together with the next version's row (and
-    at the end), so a resumed run never loses one: a skipped command
+    pass. Skip records are logged together with the next version's row (or
+    at the end of a window without one), so a resumed run never loses one: a skipped command
     re-evaluated after a stop is skipped again.
     """
     window: list = []
@@ -497,8 +501,10 @@ def apply_commands(table: VersionedTable, state: dict, commands, sources: DataFr
             skips = []
             applied_at = i
             break
+        if applied_at is None:
+            table.record_skips(skips)
+            skips = []
         window = [] if applied_at is None else window[applied_at + 1:]
-    table.record_skips(skips)
     return state
 
 
@@ -508,6 +514,8 @@ def run_change_job(spark: SparkSession, data_dir: str, root: str | None = None,
 
     With ``resume``, an existing table at ``root`` continues after the last
     command recorded in its history or skip list; nothing is applied twice.
+    Commands that were added since but belong before that one cannot change past
+    versions; they are recorded as skipped with the reason ``late``.
     Without it, an existing table is an error.
     """
     table = VersionedTable(spark, root or fresh_path(spark, "versioned-table"))
@@ -519,10 +527,13 @@ def run_change_job(spark: SparkSession, data_dir: str, root: str | None = None,
         position = _resume_position(table)
         if position is not None:
             at, rid = position
-            pending = pending.where(
-                (F.col("requested_at") > F.lit(at))
-                | ((F.col("requested_at") == F.lit(at)) & (F.col("request_id") > F.lit(rid)))
-            )
+            done = table.log().where(F.col("request_id").isNotNull()).select("request_id")
+            pending = pending.join(done, "request_id", "left_anti")
+            next_up = (F.col("requested_at") > F.lit(at)) | ((F.col("requested_at") == F.lit(at)) & (F.col("request_id") > F.lit(rid)))
+            late = pending.where(~next_up).select("request_id", "kind", "requested_at").toLocalIterator()
+            while some := list(islice(late, lookahead)):
+                table.record_skips([(*row, LATE) for row in some])
+            pending = pending.where(next_up)
         state = table.latest()
     else:
         state = table.create(_base(spark, data_dir), created_at, check_exists=root is not None)

@@ -162,23 +162,14 @@ def streaming_cast_loss_audit(spark: SparkSession, data_dir: str, root: str | No
 
 
 def run_table_history(spark: SparkSession, source: str, root: str, pattern: str | None = "commit_lines.parquet",
-                      max_files_per_trigger: int | None = None, available_now: bool = True,
-                      repeat_window: str | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep per-version history rows current; late lines update their version's row, repeats count once.
 
-    By default repeated deliveries are dropped by a de-duplication keyed on the
-    line identity with no watermark, so a repeat is recognised however late it
-    comes; that state grows with the number of distinct lines. Given a
-    ``repeat_window`` (e.g. "2 days"), repeats are only looked for within that
-    span of arrival time, and the state is evicted behind a watermark; lines
-    arriving more than that span behind the newest arrival are then dropped.
+    Repeated deliveries are dropped by a de-duplication keyed on the line identity with no watermark, so a repeat
+    is recognised, and a late line counted, however late it comes; that state grows with the number of distinct lines.
     """
     lines = file_stream(spark, source, COMMIT_LINES, pattern, max_files_per_trigger)
-    if repeat_window:
-        unique = lines.withWatermark("received_at", repeat_window).dropDuplicatesWithinWatermark(list(L.LINE_KEY))
-        records = L.parse_records(L.classify_lines(unique, deduplicate=False))
-    else:
-        records = L.parse_records(L.classify_lines(lines))
+    records = L.parse_records(L.classify_lines(lines))
     is_info = F.col("record_type") == "commitInfo"
     info = F.when(is_info, F.struct(
         F.col("commit_ts").alias("committed_at"), "operation", "read_version", F.lit(True).alias("has_info")

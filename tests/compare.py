@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "name_lines", "number_lines", "base_ids", "change_requests", "merge_rows", "commit_lines",
+    "name_lines", "number_lines", "base_ids", "change_requests", "merge_rows", "upsert_rows", "commit_lines",
     "generate_requests", "part", "orders",
 )
 

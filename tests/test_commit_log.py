@@ -47,16 +47,16 @@ def small_log(spark):
     """
     log = "file:/made/up/log"
     commits = [
-        [commit(1745664533665, "WRITE"), {"metaData": {"id": "x"}}, {"protocol": {"minReaderVersion": 1}}]
+        [commit(1767312000000, "WRITE"), {"metaData": {"id": "x"}}, {"protocol": {"minReaderVersion": 1}}]
         + [add(f"f{i}", 478, 1, i, i) for i in range(1, 6)],
-        [commit(1745664546104, "UPDATE", 0, {"numUpdatedRows": "1", "bad": "1.5"}),
+        [commit(1767315600250, "UPDATE", 0, {"numUpdatedRows": "1", "bad": "1.5"}),
          {"remove": {"path": "f5", "size": 478, "deletionTimestamp": 2, "dataChange": True}},
          add("f5b", 478, 1, 105, 105)],
-        [commit(1745664556118, "MERGE", 1, {"numTargetRowsInserted": "4"}),
+        [commit(1767319200500, "MERGE", 1, {"numTargetRowsInserted": "4"}),
          add("g1", 485, 2, 6, 7), add("g2", 484, 2, 8, 9)],
     ]
     rows = []
-    received = datetime(2025, 4, 26, 12, tzinfo=timezone.utc)
+    received = datetime(2026, 1, 3, 12, tzinfo=timezone.utc)
     for version, lines in enumerate(commits):
         for n, line in enumerate(lines, start=1):
             rows.append((log, f"{version:020d}.json", n, json.dumps(line), received))
@@ -84,3 +84,12 @@ def test_live_files_as_of_older_version(spark):
     records = L.parse_records(L.classify_lines(small_log(spark)))
     assert sorted(r.file_path for r in L.live_files(records, 0).collect()) == ["f1", "f2", "f3", "f4", "f5"]
     assert sorted(r.file_path for r in L.live_files(records, 1).collect()) == ["f1", "f2", "f3", "f4", "f5b"]
+
+
+def test_text_after_the_object_is_invalid(spark):
+    """The malformed lines are made up for the test."""
+    from tessera.functions.commit_log import record_type
+    lines = ['{"add":{"path":"a"}}', ' {"add":{}} ', '{"add":{}} junk', '{"add":{}}{"remove":{}}', '{"add":{}},"x":{}', "", None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = {r.i: r.t for r in df.select("i", record_type(df.line).alias("t")).collect()}
+    assert [got[i] for i in range(len(lines))] == ["add", "add"] + [None] * 5

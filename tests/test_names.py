@@ -39,14 +39,13 @@ def names_frame(spark, values):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_id long, value string")
 
 
-DEMO_NAMES = ["Alice", "Bob", "Claire", "Clark", "Cole", "Cox", "Caitlyn", "Daisy", "David", "Elizabeth", "Emily",
-              "Alex"]
+DEMO_NAMES = ["Orin", "Oda", "Orin", "Pell", "Tavi", "Tamsin", "Tavi", "Tavi", "Runa"]
 
 
 def test_demo_names_distinct_counts(spark):
     keyed = K.keyed_names(names_frame(spark, DEMO_NAMES))
     got = {r.letter: (r.distinct_names, r.line_count) for r in K.distinct_per_key(keyed).collect()}
-    assert got == {"A": (2, 2), "B": (1, 1), "C": (5, 5), "D": (2, 2), "E": (2, 2)}
+    assert got == {"O": (2, 3), "P": (1, 1), "T": (2, 4), "R": (1, 1)}
 
 
 def test_odd_names_keep_case_space_and_whole_code_points(spark):

@@ -72,13 +72,3 @@ def test_initials_are_emitted_per_batch(spark, sf001, tmp_path):
     assert sorted(r.batch_id for r in emitted.select("batch_id").distinct().collect()) == [0, 1, 2]
     last = emitted.where("batch_id = 2").drop("batch_id")
     assert rows(last) == rows(names.distinct_names_per_initial(spark, sf001))
-
-
-def test_history_stream_with_bounded_repeat_window(spark, sf001, tmp_path):
-    source = tmp_path / "source"
-    source.mkdir()
-    split_table(f"{sf001}/commit_lines.parquet", source, 2, repeat_first_into_last=True)
-    root = str(tmp_path / "state")
-    J.run_table_history(spark, str(source), root, pattern=None, max_files_per_trigger=1,
-                        repeat_window="3650 days").awaitTermination()
-    assert rows(J.current_table_history(spark, root)) == rows(commit_log.table_history(spark, sf001))

@@ -101,12 +101,14 @@ def write_tables(folder, base, commands, merge_rows):
         "modulus": pa.array(cmd_cols["modulus"], pa.int64()),
         "requested_at": pa.array(cmd_cols["requested_at"], pa.timestamp("us", tz="UTC")),
     }), f"{folder}/change_requests.parquet")
-    pq.write_table(pa.table({
+    sources = pa.table({
         "request_id": pa.array([m[0] for m in merge_rows], pa.int64()),
         "id": pa.array([m[1] for m in merge_rows], pa.int64()),
         "number": pa.array([m[2] for m in merge_rows], pa.int64()),
         "arrived_at": pa.array([t0 + timedelta(days=m[3]) for m in merge_rows], pa.timestamp("us", tz="UTC")),
-    }), f"{folder}/merge_rows.parquet")
+    })
+    pq.write_table(sources, f"{folder}/merge_rows.parquet")
+    pq.write_table(sources.append_column("row_id", pa.array(range(len(sources)), pa.int64())), f"{folder}/upsert_rows.parquet")
 
 
 DEMO_COMMANDS = [
@@ -193,6 +195,13 @@ def test_resume_applies_nothing_twice(spark, tmp_path):
     ops = [r.operation for r in table.history().orderBy("version").collect()]
     assert ops == ["WRITE", "UPDATE", "MERGE", "MERGE", "DELETE", "WRITE"]
     assert sorted(r.id for r in table.read().collect()) == [5, 6, 7, 8, 9]
+    late = tmp_path / "late"
+    late.mkdir()
+    write_tables(late, [1, 2, 3, 4, 5], [*DEMO_COMMANDS, {"request_id": 9, "kind": "update", "match_id": 1, "addend": 5, "day": 2}], DEMO_SOURCES)
+    for _ in range(2):
+        table = V.run_change_job(spark, str(late), root, resume=True)
+        assert [r.request_id for r in table.skipped().where("reason = 'late'").collect()] == [9]
+        assert table.history().count() == len(ops)
 
 
 def test_time_travel(spark, tmp_path):
@@ -328,13 +337,13 @@ def test_table_methods_follow_the_demo_sequence(spark, tmp_path):
     table.create(spark.range(1, 6, 1, 5).select("id"), t0)
     assert table.update("id = 5", {"id": "id + 100"}, t0 + timedelta(days=1))["rows_updated"] == 1
     assert table.delete("id % 9 = 0", t0 + timedelta(days=2)) is None
-    source = spark.createDataFrame([(6, 60), (7, 70), (8, 80), (9, 90)], "id long, number long").repartition(2)
+    source = spark.createDataFrame([(16, 61), (17, 71), (18, 81), (19, 91)], "id long, number long").repartition(2)
     row = table.merge(source, "id", "number", t0 + timedelta(days=3))
     assert (row["version"], row["rows_updated"], row["rows_inserted"]) == (2, 0, 4)
-    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4, 6, 7, 8, 9, 105]
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4, 16, 17, 18, 19, 105]
     row = table.merge(source, "id", "number", t0 + timedelta(days=4))
     assert (row["rows_updated"], row["rows_inserted"]) == (4, 0)
-    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4, 60, 70, 80, 90, 105]
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4, 61, 71, 81, 91, 105]
     assert sorted(r.id for r in table.read(0).collect()) == [1, 2, 3, 4, 5]
     with pytest.raises(CH.AmbiguousMergeError):
         table.merge(spark.createDataFrame([(1, 10), (1, 11)], "id long, number long"), "id", "number")
