@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -24,7 +27,7 @@ from tessera.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 20
 
 
 class Vocabulary:
@@ -35,8 +38,9 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
-        self._pieces = _Pieces(self)
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._pieces = _Remembered(self.encode_piece)
+        self._stretches = _Remembered(lambda text: self._matches(" " + text))
+        self._apart = _Seams(self)
         self._endings = ahocorasick.Automaton()
         self._halves: dict[int, tuple[int, int]] = {}
         for token, rank in self.ranks.items():
@@ -81,33 +85,84 @@ class Vocabulary:
         """Tokens of one match of the split pattern, packed. A piece that is itself a token stays whole."""
         data = piece.encode()
         whole = self.ranks.get(data)
-        return np.array(PrefixEncoding(self, data).ids() if whole is None else [whole], "<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids) if (ids := self._new_ids(data) if whole is None else [whole]) else b""
+
+    def _new_ids(self, data: bytes) -> list[int]:
+        """Tokens of bytes that are met for the first time: their last tokens from front to back, then the way back."""
+        last: list[int] = []
+        sizes: list[int] = []
+        apart, reached = self._apart, 0
+        for at, (token, size) in self._endings.iter(data.decode("latin-1")):
+            if at == reached and (size > at or apart[last[at - size], token]):
+                last.append(token)
+                sizes.append(size)
+                reached += 1
+        found, at = [], len(last) - 1
+        while at >= 0:
+            found.append(last[at])
+            at -= sizes[at]
+        found.reverse()
+        return found
 
     def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text, each match of the split pattern encoded by itself."""
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, _SPLIT.findall(text))), "<u4")
+        """Token ids of a text, each match of the split pattern encoded by itself.
+
+        A single space between two visible characters always begins a match, and no match reaches across it,
+        so the text is first cut there and each stretch is split by the pattern only once.
+        """
+        first, *others = _SINGLE_SPACE.split(text)
+        return np.frombuffer(self._matches(first) + b"".join(map(self._stretches.__getitem__, others)), "<u4")
+
+    def _matches(self, text: str) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, _SPLIT.findall(text)))
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-class _Pieces(dict):
-    """Packed tokens of the pieces met so far; starts again when it holds ``REMEMBERED`` of them."""
+class _Remembered(dict):
+    """Packed tokens of the short texts met so far; starts again when it holds ``REMEMBERED`` of them."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.vocabulary = vocabulary
+        self.encode = encode
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.vocabulary.encode_piece(piece)
-        if len(piece) <= 64:
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encode(text)
+        if len(text) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[piece] = ids
+            self[text] = ids
         return ids
 
 
+class _Seams(dict):
+    """Which neighbouring tokens stay apart, for the pairs met so far; starts again when it holds too many."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, seam: tuple[int, int]) -> bool:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[seam] = apart = self.vocabulary.stay_apart(*seam)
+        return apart
+
+
 _SPLIT = regex.compile(SPLIT_PATTERN)
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(rank_lines: bytes) -> Vocabulary:
+    """The vocabulary of a rank file, kept with its known pieces for the later tasks of a Python worker."""
+    return Vocabulary(rank_lines)
+
+
+@lru_cache(maxsize=1)
+def _tokens(rank_lines: bytes) -> dict[int, bytes]:
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_lines.splitlines())}
 
 
 class PrefixEncoding:
@@ -145,21 +200,15 @@ class PrefixEncoding:
 
     def _last_tokens(self, start: int) -> Iterator[tuple[int, int]]:
         """The end and the last token of each prefix longer than ``start``, in order."""
-        last, known = self.last, self.vocabulary._apart
-        if len(known) > 4 * REMEMBERED:
-            known.clear()
+        last, apart = self.last, self.vocabulary._apart
         context = max(0, start - self.vocabulary.longest)
         reached = start
         for at, (token, size) in self.vocabulary._endings.iter(self.data[context:].decode("latin-1")):
             end = context + at + 1
             if end <= reached:
                 continue
-            if size < end:
-                seam = (last[end - size - 1], token)
-                if seam not in known:
-                    known[seam] = self.vocabulary.stay_apart(*seam)
-                if not known[seam]:
-                    continue
+            if size < end and not apart[last[end - size - 1], token]:
+                continue
             reached = end
             yield end, token
 
@@ -187,7 +236,7 @@ def encode_texts(docs: DataFrame, rank_lines: bytes, text_column: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(rank_lines)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
+        vocabulary = _vocabulary(shared.value)
         for batch in batches:
             ids = [vocabulary.encode(text or "").tobytes() for text in batch.column(text_column).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, ids_column])
@@ -201,7 +250,7 @@ def decode_texts(encoded: DataFrame, rank_lines: bytes, ids_column: str = "token
     shared = encoded.sparkSession.sparkContext.broadcast(rank_lines)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, shared.value.splitlines())}
+        tokens = _tokens(shared.value)
         for batch in batches:
             data = [b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
                     for ids in batch.column(ids_column).to_pylist()]
