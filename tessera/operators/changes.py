@@ -80,6 +80,35 @@ def ambiguous_matches(target: DataFrame, by_key: DataFrame, key: str) -> DataFra
     return target.where(F.col(key).isNotNull()).join(multi, key, "left_semi")
 
 
+def repeated_matches(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Target rows whose key is carried by two or more rows of a de-duplicated source of any columns."""
+    repeated = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return target.join(repeated, key, "left_semi")
+
+
+def upsert_flagged(target: DataFrame, source: DataFrame, key: str, set_columns: dict[str, Column | str],
+                   fill_columns: dict[str, Column | str]) -> DataFrame:
+    """Merge a de-duplicated source into a target of any columns, on equal non-NULL ``key``.
+
+    Matched target rows take ``set_columns``; source rows that match nothing are inserted with ``fill_columns``, and
+    NULL in every column that it leaves out. Expressions name columns as ``source.x`` and, in
+    ``set_columns``, ``target.x``. Adds UPDATED and INSERTED flags. Only the keys that the source carries are
+    shuffled to find out which source rows are new, so a small source leaves a large target in place.
+    """
+    types = {f.name: f.dataType for f in target.schema.fields}
+    flags = lambda updated, inserted: [updated.alias(UPDATED), F.lit(inserted).alias(INSERTED)]
+    keyed, rows = target.where(F.col(key).isNotNull()).alias("target"), source.alias("source")
+    same_key = F.col(f"target.{key}") == F.col(f"source.{key}")
+    hit = F.col(f"source.{key}").isNotNull()
+    kept = keyed.join(rows, same_key, "left").select(*[
+        F.when(hit, as_column(set_columns[c]).cast(t)).otherwise(F.col(f"target.{c}")).alias(c) if c in set_columns
+        else F.col(f"target.{c}").alias(c) for c, t in types.items()], *flags(hit, False))
+    known = keyed.join(rows, same_key, "left_semi").select(F.col(f"target.{key}").alias("known_key")).distinct()
+    new = rows.join(known, F.col(f"source.{key}") == F.col("known_key"), "left_anti").select(
+        *[as_column(fill_columns.get(c, F.lit(None))).cast(t).alias(c) for c, t in types.items()], *flags(F.lit(False), True))
+    return kept.union(target.where(F.col(key).isNull()).select("*", *flags(F.lit(False), False))).union(new)
+
+
 def merge_flagged(target: DataFrame, source: DataFrame, key: str, value: str, *, update: bool = True,
                   insert: bool = True) -> DataFrame:
     """Merge ``source`` (key, value) into ``target`` (key): matched keys take the value; others are inserted.
@@ -105,7 +134,8 @@ def merge_flagged(target: DataFrame, source: DataFrame, key: str, value: str, *,
     else:
         parts = [target.select(key, *unchanged)]
     if insert:
-        inserted = source.join(keyed.select(key), key, "left_anti")
+        known = keyed.select(key).join(source.select(key), key, "left_semi").distinct()
+        inserted = source.join(known, key, "left_anti")
         parts.append(inserted.select(
             F.col(key).cast(target.schema[key].dataType).alias(key), F.lit(False).alias(UPDATED),
             F.lit(True).alias(INSERTED), F.lit(None).cast("long").alias("_source_rows"),

@@ -1,85 +1,25 @@
-"""Bounded-memory sketches: approximate distinct counts and frequent items.
-
-Frequent items use Misra-Gries summaries. Each task keeps at most ``k``
-counters while it streams its rows, so task memory is bounded whatever the
-skew. A summary undercounts an item by at most (rows seen) / (k + 1); summing
-per-task summaries keeps that bound over all rows (N / (k + 1) in total), so
-the merged estimates are a single distributed pass: per-task summaries,
-then a sum per item across a shuffle of at most k rows per task.
-"""
+"""Bounded-memory sketches: approximate distinct counts and frequent items, both Spark's own aggregates."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import shared_root
-
-TOTAL_MARKER = "total"
-ITEM_MARKER = "item"
-
-
-def misra_gries_update(counters: dict[str, int], items: list[str], counts: list[int], k: int) -> None:
-    """Weighted Misra-Gries: add ``counts`` for ``items``, then shrink back to at most k counters."""
-    for item, count in zip(items, counts):
-        counters[item] = counters.get(item, 0) + count
-    if len(counters) > k:
-        cut = sorted(counters.values(), reverse=True)[k]
-        for item in [i for i, c in counters.items() if c <= cut]:
-            del counters[item]
-        for item in counters:
-            counters[item] -= cut
-
-
-def _partition_summary(k: int):
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            column = batch.column(0)
-            total += len(column)
-            if len(column) == 0:
-                continue
-            freq = pc.value_counts(column)
-            misra_gries_update(counters, freq.field("values").to_pylist(), freq.field("counts").to_pylist(), k)
-        items = list(counters)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "kind": [TOTAL_MARKER] + [ITEM_MARKER] * len(items),
-                "item": [None] + items,
-                "count": [total] + [counters[i] for i in items],
-            },
-            schema=pa.schema([("kind", pa.string()), ("item", pa.string()), ("count", pa.int64())]),
-        )
-
-    return summarize
-
 
-def frequent_items(df: DataFrame, column: str, min_share: float, k: int) -> DataFrame:
-    """Items whose estimated count is at least ``min_share`` of all rows, in one bounded-memory pass.
+def frequent_items(df: DataFrame, column: str, min_share: float, tracked: int = 10_000) -> DataFrame:
+    """Items that make up at least ``min_share`` of all rows, as (item, count_estimate), in one pass.
 
-    Returns (item, count_estimate, total). Estimates undercount by at most
-    total / (k + 1). ``min_share`` is compared against the estimate. The merged
-    summaries (at most k rows per task) are checkpointed to the shared folder,
-    so the pass over the input runs once and the total is read from them.
+    The sketch follows at most ``tracked`` items. Its estimates are never below the true count, so every item at
+    the threshold is returned; they exceed it by about 3.5 / ``tracked`` of all rows at most.
     """
-    summaries = df.select(F.col(column).cast("string")).mapInArrow(
-        _partition_summary(k), "kind string, item string, count long"
-    )
-    shared_root(df.sparkSession)
-    merged = summaries.groupBy("kind", "item").agg(F.sum("count").alias("count")).checkpoint()
-    total = merged.where(F.col("kind") == TOTAL_MARKER).agg(F.sum("count")).first()[0] or 0
-    return (
-        merged.where(F.col("kind") == ITEM_MARKER)
-        .where(F.col("count") >= F.lit(min_share * total))
-        .select(F.col("item"), F.col("count").alias("count_estimate"), F.lit(total).cast("long").alias("total"))
-    )
+    most = min(tracked, 2 * math.ceil(1 / min_share))
+    sketch = df.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"))
+    return sketch.select("total", F.inline("top").alias("item", "count_estimate")).where(
+        F.col("count_estimate") >= min_share * F.col("total")).select("item", "count_estimate")
 
 
-def approx_distinct(col: str, rsd: float = 0.01):
+def approx_distinct(col: str, rsd: float = 0.01) -> Column:
     """HyperLogLog++ distinct-count estimate with relative standard deviation ``rsd``."""
     return F.approx_count_distinct(col, rsd)

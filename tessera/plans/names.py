@@ -256,14 +256,10 @@ def approx_distinct_names_per_initial(spark: SparkSession, data_dir: str, rsd: f
     )
 
 
-def approx_frequent_names(spark: SparkSession, data_dir: str, min_share: float = 0.01,
-                          counters: int = 2000) -> DataFrame:
-    """Names covering at least ``min_share`` of kept lines, from per-task Misra-Gries summaries.
+def approx_frequent_names(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Names covering at least ``min_share`` of kept lines, from one bounded-memory sketch.
 
-    With ``counters`` = k the estimates undercount by at most N / (k + 1), so
-    the report threshold is lowered by that much: every name at ``min_share``
-    is reported, and none below ``min_share - 1 / (k + 1)``.
+    Every such name is reported. Estimates are at most 0.001 of all kept lines too high.
     """
-    slack = 1.0 / (counters + 1)
-    found = frequent_items(_keyed(spark, data_dir).select("name"), "name", min_share - slack, counters)
+    found = frequent_items(_keyed(spark, data_dir).select("name"), "name", min_share)
     return found.select(F.col("item").alias("name"), F.col("count_estimate").alias("line_count_estimate"))

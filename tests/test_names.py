@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import keyed as K
 from tessera.operators import partitions as P
-from tessera.operators.sketches import misra_gries_update
+from tessera.operators.sketches import frequent_items
 from tessera.plans import names as N
 from tests.compare import assert_same_bag, duck
 
@@ -120,15 +120,10 @@ def test_approx_distinct_within_bounds(spark, sf001):
         assert abs(r.distinct_names_estimate - e.distinct_names) <= allowed
 
 
-def test_misra_gries_matches_bound():
-    counters = {}
-    items = ["a"] * 50 + ["b"] * 30 + [str(i) for i in range(100)]
-    for i in range(0, len(items), 7):
-        freq = Counter(items[i:i + 7])
-        misra_gries_update(counters, list(freq), list(freq.values()), 9)
-    assert len(counters) <= 9
-    assert 50 - len(items) / 10 <= counters.get("a", 0) <= 50
-    assert 30 - len(items) / 10 <= counters.get("b", 0) <= 30
+def test_frequent_items_of_no_rows_and_of_one_hot_item(spark):
+    rows = spark.createDataFrame([("a",)] * 50 + [(str(i),) for i in range(50)], "item string")
+    assert [tuple(r) for r in frequent_items(rows, "item", 0.1).collect()] == [("a", 50)]
+    assert frequent_items(rows.limit(0), "item", 0.1).count() == 0
 
 
 def test_frequent_names_against_exact_counts(spark, sf001):
