@@ -40,7 +40,7 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_merge_has_no_cartesian_product(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        _, base, source = V._merge_inputs(spark, sf0001, None)
+        _, base, source = V._merge_inputs(spark, sf0001, None, "upsert_rows")
         text = plan_text(CH.merge_flagged(base, source, "id", "number"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
