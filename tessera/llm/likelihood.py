@@ -1,10 +1,13 @@
 """Likelihood of texts under a log-bilinear language model.
 
-The most frequent words are the model's own outcomes; all others share one, and are told apart within it by their
-smoothed frequency. The score of a word after another is the product of two learned vectors plus a bias.
-The vectors are trained by noise-contrastive estimation against unigram noise. How often each outcome follows each other one
-is counted over the whole training corpus; as outcomes are few, so are these counts, and every training step
-covers all of them by matrix products. One more product gives the normalised log-probabilities that texts are scored with.
+A word is predicted from the one before it in two steps, each a product of two learned vectors plus a bias, and each
+normalised. The first chooses among the most frequent words, the end, and "any other word"; the second chooses
+among all other words of the training texts, each with a vector of its own.
+
+The first step is trained by noise-contrastive estimation against unigram noise, on counts of how often each of its
+outcomes follows each other one. Every other word then takes the context vector that best explains what follows it, and
+gets its own vector by maximum likelihood from the contexts that it follows. Both are learned from pair counts over all words, which
+stay distributed tables, as do the words' vectors.
 """
 
 from __future__ import annotations
@@ -19,18 +22,20 @@ from pyspark.sql import functions as F
 
 from tessera.llm.storage import materialize
 from tessera.llm.toxicity import in_fold
-from tessera.llm.words import Words, split_words
+from tessera.llm.words import Words, mix, split_words
 from tessera.sources.tables import read_table
 
 OUTCOMES, DIMENSIONS, NOISE, STEPS = 1024, 32, 8, 250
-# Words whose counts every task holds; rarer ones are looked up by a join.
-HELD_WORDS = 1 << 16
+# Occurrences that the assumption of no influence from context weighs against a word's own.
+PRIOR, WORD_STEPS = 30.0, 4
+# Words whose vectors every task holds; rarer ones are looked up by a join.
+HELD_WORDS = 1 << 19
 END_WORD = 0
 RARE, END = 0, 1
 
 
-def train_vectors(follows: np.ndarray) -> np.ndarray:
-    """Normalised natural log-probabilities of every outcome after every other, from counts ``[before, after]``.
+def _fit(follows: np.ndarray) -> list[np.ndarray]:
+    """Vectors of every outcome as the word before and as the word after, and biases, from counts ``[before, after]``.
 
     The noise-contrastive gradient takes the expectation over noise samples instead of drawing them.
     """
@@ -51,34 +56,42 @@ def train_vectors(follows: np.ndarray) -> np.ndarray:
             mean += 0.1 * (slope - mean)
             spread += 0.01 * (slope ** 2 - spread)
             p -= 0.05 * (1 - step / (STEPS + 1)) * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-7)
+    return parameters
+
+
+def _normalised(parameters: list[np.ndarray]) -> np.ndarray:
     scores = parameters[0] @ parameters[1].T + parameters[2]
     top = scores.max(axis=1, keepdims=True)
     return scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
 
 
+def train_vectors(follows: np.ndarray) -> np.ndarray:
+    """Normalised natural log-probabilities of every outcome after every other, from counts ``[before, after]``."""
+    return _normalised(_fit(follows))
+
+
 @dataclass
 class Held:
-    """Frequent words by ascending hash, with their counts and outcomes."""
+    """Frequent words by ascending hash. The other arrays have one more entry, for all words not held."""
 
     words: np.ndarray
     counts: np.ndarray
     outcomes: np.ndarray
+    contexts: np.ndarray
+    vectors: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word."""
+        at = np.searchsorted(self.words, hashes)
+        return np.where(np.append(self.words, 0)[at] == hashes, at, len(self.words))
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word: whether it is held, its count and its outcome."""
-        if not len(self.words):
-            return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64), np.full(len(hashes), RARE)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        held = self.words[at] == hashes
-        return held, np.where(held, self.counts[at], 0), np.where(held, self.outcomes[at], RARE)
-
-
-def _steps(words: Words, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The outcome before each word, and the one before each text's end. A text begins as if after an end."""
-    before = np.concatenate([[END], outcomes[:-1]])[:len(outcomes)]
-    before[words.bounds[:-1][words.counts > 0]] = END
-    last = np.full(words.n_texts, END)
-    last[words.counts > 0] = outcomes[words.bounds[1:][words.counts > 0] - 1]
+
+def _steps(words: Words, values: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The value before each word, and the one before each text's end. A text begins as if after an end."""
+    before = np.concatenate([[end], values[:-1]])[:len(values)]
+    before[words.bounds[:-1][words.counts > 0]] = end
+    last = np.full(words.n_texts, end)
+    last[words.counts > 0] = values[words.bounds[1:][words.counts > 0] - 1]
     return before, last
 
 
@@ -90,37 +103,202 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_steps(held: Held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often each outcome follows each other one, and after these counts, how often words of each hash group that are no outcome do."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(OUTCOMES * OUTCOMES, np.int64)
+        total = np.zeros(2 * OUTCOMES * OUTCOMES, np.int64)
         for batch in batches:
             for words in split_words(batch.column("text")):
-                outcomes = held.find(words.hashes().view(np.int64))[2]
-                before, last = _steps(words, outcomes)
-                total += np.bincount(np.append(before * OUTCOMES + outcomes, last * OUTCOMES + END), minlength=len(total))
+                hashes = words.hashes()
+                outcomes = held.outcomes[held.find(hashes.view(np.int64))]
+                before, last = _steps(words, outcomes, END)
+                rare = outcomes == RARE
+                groups = (OUTCOMES + before[rare]) * OUTCOMES + (hashes[rare] % np.uint64(OUTCOMES)).astype(np.int64)
+                total += np.bincount(np.concatenate([before * OUTCOMES + outcomes, last * OUTCOMES + END, groups]), minlength=len(total))
         step = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(step), pa.array(total[step])], ["step", "n"])
     return run
 
 
-def _score(held: Held, table: np.ndarray, end_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pairs(word: np.ndarray, other: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
+    """Each distinct pair once, with what else belongs to it and its count."""
+    _, first, n = np.unique(mix(word.view(np.uint64)) + other.astype(np.uint64), return_index=True, return_counts=True)
+    return [word[first], other[first], *(m[first] for m in more), n]
+
+
+def _count_next(held: Held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often each outcome follows each word that is no outcome of its own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in split_words(batch.column("text")):
+                hashes = words.hashes().view(np.int64)
+                outcomes = held.outcomes[held.find(hashes)]
+                before = np.concatenate(_steps(words, np.where(outcomes == RARE, hashes, END_WORD), END_WORD))
+                after = np.append(outcomes, np.full(words.n_texts, END))
+                some = before != END_WORD
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in _pairs(before[some], after[some])], ["word", "other", "n"])
+    return run
+
+
+def _count_contexts(held: Held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often each word that is no outcome of its own follows each context; after a word not held, ``other`` is -1 and ``key`` that word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in split_words(batch.column("text")):
+                hashes = words.hashes().view(np.int64)
+                at = held.find(hashes)
+                context = _steps(words, np.where(at < len(held.words), held.contexts[at], -1), END)[0]
+                key = np.where(context < 0, _steps(words, hashes, END_WORD)[0], hashes)
+                some = held.outcomes[at] == RARE
+                pair = np.where(context < 0, key, context)[some]
+                word, _, other, key, n = _pairs(hashes[some], pair, context[some], key[some])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (word, other, key, n)], ["word", "other", "key", "n"])
+    return run
+
+
+def _sums(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each word the sum of ``n`` times the table's row ``other``. The input is sorted by word."""
+    last, rest = np.zeros(0, np.int64), np.zeros((0, table.shape[1]))
+    for batch in batches:
+        if batch.num_rows:
+            words = np.append(last, batch.column("word").to_numpy())
+            rows = np.concatenate([rest, table[batch.column("other").to_numpy()] * batch.column("n").to_numpy()[:, None]])
+            starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            sums = np.add.reduceat(rows, starts)
+            last, rest = words[starts[-1:]], sums[-1:]
+            yield words[starts[:-1]], sums[:-1]
+    yield last, rest
+
+
+def _choose_contexts(parameters: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The context that best explains what follows each word, where it is surely better than that of other words at large."""
+    before, after, bias = parameters
+    scale = (before @ after[RARE] + bias[RARE]) - _normalised(parameters)[:, RARE]
+    table = np.column_stack([after, np.ones(len(after)), np.arange(len(after)) == RARE])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, sums in _sums(batches, table):
+            fit = sums[:, :DIMENSIONS] @ before.T - sums[:, DIMENSIONS:DIMENSIONS + 1] * scale
+            best = fit.argmax(axis=1) if len(fit) else np.zeros(0, np.int64)
+            sure = fit[np.arange(len(fit)), best] - fit[:, RARE] > np.log(len(before))
+            yield pa.RecordBatch.from_arrays([pa.array(words[sure]), pa.array(best[sure]), pa.array(sums[sure, -1].astype(np.int64))],
+                                             ["key", "context", "n"])
+    return run
+
+
+def _tell_apart(groups: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Context vectors by what follows: the main directions in which counts ``[context, outcome or group of words]`` differ from chance.
+
+    The vectors have mean zero and nearly unit variance in the wide directions, for contexts that occur by ``share``.
+    """
+    n = groups.sum(axis=1, keepdims=True)
+    chance = n * (groups.sum(axis=0) + 1 / groups.shape[1]) / (n.sum() + 1)
+    left, size, _ = np.linalg.svd((groups - chance) / np.sqrt(chance + 1), full_matrices=False)
+    vectors = left[:, :DIMENSIONS] * size[:DIMENSIONS] * np.sqrt(n) / (n + PRIOR)
+    centred = vectors - share @ vectors
+    spread, axes = np.linalg.eigh((centred * share[:, None]).T @ centred)
+    even = centred @ axes / np.sqrt(spread + 0.1 * spread.max() + 1e-9)
+    # No context may lie so far out that weights overflow.
+    return (even / np.maximum(1, np.linalg.norm(even, axis=1, keepdims=True) / (2 * DIMENSIONS ** 0.5))).astype(np.float32)
+
+
+def _fit_words(contexts: np.ndarray, share: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The vector and bias of each word by maximum likelihood, from the contexts that it follows."""
+    table, share = np.column_stack([contexts, np.ones(len(contexts))]), share.astype(np.float32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, sums in _sums(batches, table):
+            n, seen = sums[:, -1:].astype(np.float32), sums[:, :-1].astype(np.float32)
+            vectors = np.zeros_like(seen)
+            for _ in range(WORD_STEPS):
+                odds = np.exp(np.minimum(vectors @ contexts.T, 30)) * share
+                vectors += (seen - n * (odds @ contexts) / odds.sum(axis=1, keepdims=True) - PRIOR * vectors) / (n + PRIOR)
+            bias = -np.log((np.exp(np.minimum(vectors @ contexts.T, 30)) * share).sum(axis=1))
+            packed = np.column_stack([vectors, bias]).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n[:, 0].astype(np.int64) if len(n) else np.zeros(0, np.int64)),
+                                              pa.array([row.tobytes() for row in packed], pa.binary())], ["word", "n", "vector"])
+    return run
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors and biases, one row each; zeros for nulls."""
+    rows = np.zeros((len(column), DIMENSIONS + 1), np.float32)
+    rows[column.is_valid().to_numpy(zero_copy_only=False)] = np.frombuffer(
+        b"".join(column.drop_null().to_pylist()), np.float16).reshape(-1, DIMENSIONS + 1)
+    return rows
+
+
+def _weigh(contexts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The summed weight of all words in each context."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(contexts))
+        for batch in batches:
+            vectors = _unpacked(batch.column("vector"))
+            total += (batch.column("n").to_numpy() + 1.0) @ np.exp(vectors[:, :-1] @ contexts.T + vectors[:, -1:])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["context", "weight"])
+    return run
+
+
+@dataclass
+class Model:
+    """Log10 probabilities of the first step, and the contexts and log10 weights of the second."""
+
+    table: np.ndarray
+    contexts: np.ndarray
+    weights: np.ndarray
+
+    def score(self, context: np.ndarray, outcome: np.ndarray, n: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word after its context."""
+        scores = self.table[context, outcome].astype(float)
+        rare = np.flatnonzero(outcome == RARE)
+        context, vectors = context[rare], vectors[rare]
+        product = np.einsum("ij,ij->i", self.contexts[context], vectors[:, :-1]) + vectors[:, -1]
+        scores[rare] += np.log10(n[rare] + 1.0) + product / np.log(10) - self.weights[context]
+        return scores
+
+
+def _score(held: Held, model: Model, end_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores of all steps between held words; the others are listed as ``links``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng()
         for batch in batches:
             for words in split_words(batch.column("text")):
                 hashes = words.hashes().view(np.int64)
-                known, counts, outcomes = held.find(hashes)
-                before, last = _steps(words, outcomes)
+                at = held.find(hashes)
+                known = at < len(held.words)
                 total = lambda values: np.bincount(words.owner, values, words.n_texts).astype(float)
-                logs, rare = np.log10(counts + 1.0), outcomes == RARE
-                away = np.flatnonzero(~known)
-                bounds = np.searchsorted(words.owner[away], np.arange(words.n_texts + 1)).astype(np.int32)
+                # Every text's end follows its words.
+                order = np.argsort(np.append(words.owner, np.arange(words.n_texts)), kind="stable")
+                owner = np.append(words.owner, np.arange(words.n_texts))[order]
+                with_end = lambda values, end: np.append(values, np.full(words.n_texts, end))[order]
+                context = np.concatenate(_steps(words, np.where(known, held.contexts[at], -1), END))[order]
+                before = np.concatenate(_steps(words, hashes, END_WORD))[order]
+                word, place, away = with_end(hashes, END_WORD), with_end(at, len(held.words)), with_end(~known, False)
+                outcome = with_end(held.outcomes[at], END)
+                link = away | (context < 0)
+                here, there = np.flatnonzero(~link), np.flatnonzero(link)
+                steps = np.bincount(owner[here], model.score(context[here], outcome[here], held.counts[place[here]], held.vectors[place[here]]),
+                                    words.n_texts).astype(float)
+                # A key that no look-up needs takes the other word's value, so that frequent words do not gather in one task.
+                links = pa.StructArray.from_arrays([
+                    pa.array(np.where(outcome == RARE, word, before)[there]), pa.array(np.where(context < 0, before, word)[there]),
+                    pa.array(outcome[there].astype(np.int16)), pa.array(context[there].astype(np.int16)), pa.array(away[there])],
+                    ["word", "key", "outcome", "context", "away"])
+                bounds = np.searchsorted(owner[there], np.arange(words.n_texts + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id").slice(words.first, words.n_texts), pa.array(rng.integers(0, 1 << 62, words.n_texts)),
                     pa.array(words.counts + 1), pa.array(total(known).astype(np.int64) + (end_count > 0)),
-                    pa.array(total(rare).astype(np.int64)), pa.array(total(logs) + np.log10(end_count + 1.0)), pa.array(total(logs * rare)),
-                    pa.array(total(table[before, outcomes]) + table[last, END]),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes[away]))],
-                    ["id", "row", "n_tokens", "n_known", "n_rare", "logs", "rare_logs", "steps", "away"])
+                    pa.array(total(np.log10(held.counts[at] + 1.0)) + np.log10(end_count + 1.0)), pa.array(steps),
+                    pa.ListArray.from_arrays(pa.array(bounds), links)],
+                    ["id", "row", "n_tokens", "n_known", "logs", "steps", "links"])
+    return run
+
+
+def _score_links(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, outcome, n = (batch.column(c).to_numpy() for c in ("context", "outcome", "n"))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.score(context, outcome, n, _unpacked(batch.column("vector"))))],
+                                             ["row", "step"]).append_column("n", pa.array(np.where(batch.column("away").to_numpy(zero_copy_only=False), n, 0)))
     return run
 
 
@@ -137,30 +315,60 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     counts = materialize(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, kinds, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
                                      F.coalesce(F.sum(F.when(F.col("word") == END_WORD, F.col("n"))), F.lit(0))).first()
-    top = counts.where(F.col("word") != END_WORD).orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    kinds_by_count = counts.where(F.col("word") != END_WORD).groupBy("n").agg(F.count("*").alias("kinds")).toArrow().sort_by([("n", "descending")])
+    fitting = int((np.cumsum(kinds_by_count["kinds"].to_numpy()) <= HELD_WORDS).sum())
+    least = kinds_by_count["n"][fitting - 1].as_py() if fitting else 1 << 62
+    top = counts.where((F.col("word") != END_WORD) & (F.col("n") >= least)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, n = top["word"].to_numpy(), top["n"].to_numpy()
     outcomes = np.where(np.arange(len(words)) < OUTCOMES - 2, np.arange(len(words)) + 2, RARE)
     order = np.argsort(words)
-    held = Held(words[order], n[order], outcomes[order])
-    rare_mass = tokens - ends - int(n[:OUTCOMES - 2].sum()) + kinds - (ends > 0) - min(len(words), OUTCOMES - 2) + 1
+    outcomes = np.append(outcomes[order], RARE)
+    held = Held(words[order], np.append(n[order], 0), outcomes, outcomes.copy(), np.zeros((len(words) + 1, DIMENSIONS + 1), np.float16))
 
     steps = texts.mapInArrow(_count_steps(held), "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toArrow()
-    follows = np.zeros(OUTCOMES * OUTCOMES)
-    follows[steps["step"].to_numpy()] = steps["n"].to_numpy()
-    table = (train_vectors(follows.reshape(OUTCOMES, OUTCOMES)) / np.log(10)).astype(np.float32)
+    step_counts = np.zeros(2 * OUTCOMES * OUTCOMES)
+    step_counts[steps["step"].to_numpy()] = steps["n"].to_numpy()
+    follows, groups = step_counts.reshape(2, OUTCOMES, OUTCOMES)
+    parameters = _fit(follows)
+
+    by_word = lambda pairs: pairs.repartition("word").sortWithinPartitions("word")
+    chosen = materialize(by_word(texts.mapInArrow(_count_next(held), "word long, other long, n long")).mapInArrow(
+        _choose_contexts(parameters), "key long, context long, n long"), "word-contexts")
+    moved = chosen.groupBy("context").agg(F.sum("n").alias("n")).toArrow()
+    share = follows[:, RARE] + 1 / OUTCOMES
+    share[moved["context"].to_numpy()] += moved["n"].to_numpy()
+    share[RARE] -= moved["n"].to_numpy().sum()
+    share /= share.sum()
+    held_contexts = chosen.join(counts.where(F.col("n") >= least).select(F.col("word").alias("key")), "key", "left_semi").toArrow()
+    held.contexts[held.find(held_contexts["key"].to_numpy())] = held_contexts["context"].to_numpy()
+    chosen = chosen.select("key", F.col("context").alias("chosen"))
+    context = F.when(F.col("context") >= 0, F.col("context")).otherwise(F.coalesce("chosen", F.lit(RARE))).cast("long")
+
+    contexts = _tell_apart(np.hstack([follows, groups]), share)
+    after = texts.mapInArrow(_count_contexts(held), "word long, other long, key long, n long").withColumnRenamed("other", "context")
+    vectors = materialize(by_word(after.join(chosen, "key", "left").select("word", context.alias("other"), "n")).mapInArrow(
+        _fit_words(contexts, share), "word long, n long, vector binary"), "word-vectors")
+    frequent = vectors.where(F.col("n") >= least).select("word", "vector").toArrow()
+    held.vectors[held.find(frequent["word"].to_numpy())] = _unpacked(frequent["vector"])
+    sums = vectors.mapInArrow(_weigh(contexts), "context long, weight double").groupBy("context").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.ones(OUTCOMES)
+    weights[sums["context"].to_numpy()] += sums["weight"].to_numpy()
+    model = Model((_normalised(parameters) / np.log(10)).astype(np.float32), contexts, np.log10(weights))
 
     kind = docs.schema[id_column].dataType.simpleString()
     scored = materialize(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        _score(held, table, ends), f"id {kind}, row long, n_tokens long, n_known long, n_rare long, logs double, rare_logs double, "
-                                   "steps double, away array<long>"), "scores")
-    away = (scored.select("row", F.explode("away").alias("word")).join(counts, "word").groupBy("row")
-            .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("away_logs")))
-    more = F.coalesce("away_logs", F.lit(0.0))
-    return scored.drop("away").join(away, "row", "left").select(
-        F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        _score(held, model, ends), f"id {kind}, row long, n_tokens long, n_known long, logs double, steps double, "
+                                   "links array<struct<word: long, key: long, outcome: short, context: short, away: boolean>>"), "scores")
+    links = (scored.select("row", F.explode("links").alias("link")).select("row", "link.*").join(chosen, "key", "left").join(vectors, "word", "left")
+             .select("row", context.alias("context"), "outcome", "away", F.coalesce("n", F.lit(0)).alias("n"), "vector")
+             .mapInArrow(_score_links(model), "row long, step double, n long")
+             .groupBy("row").agg(F.sum("step").alias("more_steps"), F.count_if(F.col("n") > 0).alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
+    or_none = lambda column: F.coalesce(column, F.lit(0))
+    return scored.drop("links").join(links, "row", "left").select(
+        F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + or_none("found")).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + more - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"),
-        (F.col("steps") + F.col("rare_logs") + more - F.col("n_rare") * float(np.log10(rare_mass))).alias("score"))
+        (F.col("logs") + or_none("more_logs") - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"),
+        (F.col("steps") + or_none("more_steps")).alias("score"))
 
 
 def likelihood_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from tessera.llm import likelihood
 from tessera.llm.likelihood import likelihood_of_documents, score_texts, train_vectors
 from tessera.llm.minhash import near_duplicates
 from tessera.llm.toxicity import toxicity_of_documents
@@ -33,6 +34,21 @@ def test_vectors_learn_what_follows_what():
     assert (table.argmax(axis=1) == (np.arange(40) + 3) % 40).all()
 
 
+def test_rare_words_have_vectors_of_their_own(spark, monkeypatch):
+    texts = [" ".join(f"filler{(i * step) % 1100}" for i in range(1100)) for step in range(1, 40, 2) if step % 5 and step % 11]
+    texts += [f"p{g} c{g} rare{g}x{j} c{g}" for g in range(10) for j in range(60) for _ in range(9)]
+    training = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    pairs = [(g, j, order) for g in range(10) for j in range(5) for order in range(4)]
+    docs = spark.createDataFrame([(i, [f"c{g} rare{g}x{j}", f"c{(g + 1) % 10} rare{g}x{j}", f"rare{g}x{j} c{g}", f"rare{g}x{j} c{(g + 1) % 10}"][order])
+                                  for i, (g, j, order) in enumerate(pairs)] + [(1000, "unseen c1 rare1x1 unseen")], "doc_id long, text string")
+    held = {r.doc_id: r for r in score_texts(docs, training).collect()}
+    for i in range(0, len(pairs), 2):
+        assert held[i].score > held[i + 1].score + 0.5
+    monkeypatch.setattr(likelihood, "HELD_WORDS", 1200)
+    for r in score_texts(docs, training).collect():
+        assert (r.n_known, r.base_score, r.score) == pytest.approx((held[r.doc_id].n_known, held[r.doc_id].base_score, held[r.doc_id].score), rel=1e-4)
+
+
 def test_model_beats_unigrams_on_held_out_documents(spark, sf001):
     rows = likelihood_of_documents(spark, sf001).where("held_out").collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
