@@ -2,7 +2,7 @@
 
 Every text is scanned for credentials as it stands. Runs that look URL-encoded, Unicode-escaped or base64-encoded are
 decoded, unpacked where they hold compressed data, and put on a worklist of further layers, which are scanned
-and searched for runs in the same way until nothing new turns up. A layer met before is not opened again.
+and searched for runs in the same way until nothing new turns up. A layer met before at the same place is not opened again.
 Every find is mapped back to the span of the original text that holds it.
 """
 
@@ -109,15 +109,16 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """
     order = lambda span: (span[0], KINDS.index(span[2]), span[1])
     base = sorted(scan(text), key=order)
-    found, met, worklist = set(base), {text}, [(text, None)]
+    found, met, worklist = set(base), set(), [(text, None)]
     while worklist:
         layer, origin = worklist.pop()
         if origin is not None:
             found.update((origin[a][0], origin[b - 1][1], kind) for a, b, kind in scan(layer))
         plain = _unescaped(layer, origin)
         for inner in ([plain] if plain else []) + list(_base64_layers(layer, origin)):
-            if inner[0] and inner[0] not in met:
-                met.add(inner[0])
+            place = (inner[0], tuple(inner[1]))
+            if inner[0] and place not in met:
+                met.add(place)
                 worklist.append(inner)
     return base, sorted(found, key=order)
 

@@ -31,6 +31,14 @@ def test_nested_layers_map_to_the_original():
         assert text[start:end].strip("=") == hidden.strip("=")
 
 
+def test_repeated_encoded_secrets_are_all_found():
+    hidden = base64.b64encode(PLAIN.encode()).decode()
+    text = f"one {hidden} two {hidden} %41 three {quote(hidden)}"
+    spans = find_secrets(text)[1]
+    assert {text[a:b].strip("=") for a, b, _ in spans} >= {hidden.strip("=")}
+    assert {a for a, _, _ in spans} == {i for i in range(len(text)) if text.startswith(hidden.strip("="), i)}
+
+
 def test_scan_keeps_every_row(spark):
     docs = spark.createDataFrame([(1, PLAIN, "a"), (1, PLAIN, "a"), (None, None, None), (2, "", ""), (3, "%zz %41" * 20000, "")],
                                  "doc_id long, text string, id string")
