@@ -9,11 +9,12 @@ Every find is mapped back to the span of the original text that holds it.
 from __future__ import annotations
 
 import base64
-import binascii
 import gzip
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_SEPARATOR = re.compile(r"[/_-]")
+# A run that ends its line, or one that begins a line.
+_LINE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}+(?=\r?\n)|(?<=\n)[A-Za-z0-9+/_-]+={0,2}")
+_BREAK = re.compile(r"\r?\n")
+_INVALID = re.compile("[\udc80-\udcff]")
 
 # A layer: its text, and for each of its characters the original span it comes from. ``None`` is the original itself.
 Origin = list[tuple[int, int]] | None
@@ -82,30 +88,90 @@ def _unpacked(data: bytes) -> bytes | None:
     return None
 
 
+def _decoded(run: str) -> Iterator[tuple[int, str, bool]]:
+    """The texts encoded in the ends of a base64 run: where each part starts, its text, and whether it was compressed.
+
+    A path may stand before the encoded part, so it may also start behind each ``/``, ``-`` and ``_``. Starts a multiple of four apart
+    share their bytes, which are decoded once.
+    """
+    starts = [0, *(m.end() for m in _SEPARATOR.finditer(run) if len(run) - m.end() >= 16)]
+    plain = run.replace("-", "+").replace("_", "/")
+    for phase in range(4):
+        own = [start for start in starts if start % 4 == phase]
+        if not own:
+            continue
+        part = plain[own[0]:]
+        data = base64.b64decode(part[:len(part) - (len(part) % 4 == 1)] + "=" * (-len(part) % 4 % 3))
+        whole = data.decode("utf-8", "surrogateescape")
+        invalid = _INVALID.search(whole[::-1])
+        valid = 0 if invalid is None else len(data) - len(whole[len(whole) - invalid.start():].encode())
+        open_text = False
+        for start in own:
+            at = (start - own[0]) // 4 * 3
+            if data[at:at + 1] in (b"\x1f", b"\x78") and (packed := _unpacked(data[at:])) is not None:
+                try:
+                    yield start, packed.decode(), True
+                except UnicodeDecodeError:
+                    pass
+            elif at >= valid and not open_text:
+                open_text = True
+                yield start, data[at:].decode(), False
+
+
 def _base64_layers(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
+    own = (lambda a, b: (a, b)) if origin is None else (lambda a, b: (origin[a][0], origin[b - 1][1]))
     for match in _BASE64.finditer(text):
-        run = match[0].rstrip("=").replace("-", "+").replace("_", "/")
+        run = match[0].rstrip("=")
         if run.isalpha() and (run.islower() or run[1:].islower()):
             continue
-        try:
-            data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-        except binascii.Error:
-            continue
-        packed = _unpacked(data)
-        try:
-            layer = (data if packed is None else packed).decode()
-        except UnicodeDecodeError:
-            continue
+        for start, layer, _ in _decoded(run):
+            yield layer, [own(match.start() + start, match.end())] * len(layer)
+    for block in _wrapped(text):
+        ends = list(accumulate(len(text[a:b].rstrip("=")) for a, b in block))
+        for start, layer, packed in _decoded("".join(text[a:b].rstrip("=") for a, b in block)):
+            first = bisect_right(ends, start)
+            begin = block[first][0] + start - (ends[first - 1] if first else 0)
+            if packed:
+                yield layer, [own(begin, block[-1][1])] * len(layer)
+                continue
+            # Each character comes from the lines that hold its bytes.
+            spans, at = [], 0
+            for c in layer:
+                size = len(c.encode())
+                low, high = (bisect_right(ends, min(start + i, ends[-1] - 1)) for i in (at * 4 // 3, ((at + size) * 8 - 1) // 6))
+                spans.append(own(begin if low == first else block[low][0], block[high][1]))
+                at += size
+            yield layer, spans
+
+
+def _wrapped(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Base64 that is wrapped over lines: the spans of its lines. All but the first and last are equally long."""
+    block: list[tuple[int, int]] = []
+    for match in _LINE.finditer(text):
         start, end = match.span()
-        if origin is not None:
-            start, end = origin[start][0], origin[end - 1][1]
-        yield layer, [(start, end)] * len(layer)
+        full = block[1][1] - block[1][0] if len(block) > 1 else None
+        if block and _BREAK.fullmatch(text, block[-1][1], start) and (full is None or block[-1][1] - block[-1][0] == full >= end - start):
+            block.append((start, end))
+            continue
+        if len(block) > 1:
+            yield from _with_and_without_last(block)
+        block = [(start, end)] if end - start >= 16 else []
+    if len(block) > 1:
+        yield from _with_and_without_last(block)
+
+
+def _with_and_without_last(block: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """The last line may be a word of the text that follows."""
+    yield block
+    if len(block) > 2:
+        yield block[:-1]
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The secrets that stand openly in ``text``, and all secrets with those of its encoded layers, in order.
 
-    A secret inside base64 or compressed data spans the whole encoded run; one with escapes spans them exactly.
+    A secret inside base64 spans its encoded run or lines, one inside compressed data all of that; one with escapes spans them
+    exactly. If a line break cuts an encoded secret, its first part may be listed as well.
     """
     order = lambda span: (span[0], KINDS.index(span[2]), span[1])
     base = sorted(scan(text), key=order)

@@ -39,6 +39,21 @@ def test_repeated_encoded_secrets_are_all_found():
     assert {a for a, _, _ in spans} == {i for i in range(len(text)) if text.startswith(hidden.strip("="), i)}
 
 
+def test_encoded_secrets_in_paths_and_over_lines():
+    hidden = base64.b64encode(PLAIN.encode()).decode()
+    for path in ("cb/", "a/b-c/", "login_to/", "v1/abc/", "q-"):
+        text = f"https://x.org/{path}{hidden} there"
+        assert hidden in {text[a:b] for a, b, _ in find_secrets(text)[1]}
+    numbers = " ".join(str(i * i) for i in range(60))
+    for data in (gzip.compress(f"{numbers} {PLAIN}".encode()), f"{numbers[:40]} {PLAIN} {numbers}".encode()):
+        encoded = base64.b64encode(data).decode()
+        for width in (64, 76):
+            lines = "\n".join(encoded[i:i + width] for i in range(0, len(encoded), width))
+            text = f"key: {lines}\nThe end"
+            a, b, _ = max(find_secrets(text)[1], key=lambda span: span[1] - span[0])
+            assert text[a:b] in lines and "\n" in text[a:b]
+
+
 def test_scan_keeps_every_row(spark):
     docs = spark.createDataFrame([(1, PLAIN, "a"), (1, PLAIN, "a"), (None, None, None), (2, "", ""), (3, "%zz %41" * 20000, "")],
                                  "doc_id long, text string, id string")
