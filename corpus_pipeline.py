@@ -34,8 +34,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def balanced(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample with tempered shares of sources, languages and topics."""
-    return mixing.mix_documents(docs).select(*docs.columns)
+    """A sample with tempered shares of sources, languages and topics.
+
+    The shares hold when each document is used ``mix.weight`` times in training; so small groups grow without
+    copies in the corpus, and large ones lose no more than they must.
+    """
+    return mixing.mix_documents(docs)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -81,6 +81,16 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert got == [(i, len(s), c, i == c) for i, (s, c) in enumerate(zip(sets, component, strict=True))]
 
 
+def test_pipeline_passes_on_how_often_to_use_a_document(spark, sf0001):
+    rows = [(i, f"word {i} of ten words that make up this text", "en" if i % 10 else "de", "a", 40) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    stages = dict(corpus_pipeline.STAGES)
+    used = collections.Counter()
+    for r in stages["tokens"](spark, stages["mixing"](spark, docs, sf0001), sf0001).collect():
+        used[r.lang] += r.mix.weight
+    assert used["de"] / used.total() == pytest.approx(0.1 ** 0.7 / (0.1 ** 0.7 + 0.9 ** 0.7), abs=0.01)
+
+
 def test_pipeline_keeps_columns_and_odd_rows(spark, sf0001):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = spark.createDataFrame([(None, None, None, None, None), (1, "", "en", "a", 0), (2, "a few clean words here", "en", "b", 1)], schema)
