@@ -7,7 +7,7 @@ and ignores (or reports) lines that are not valid records.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tessera.sources.tables import read_table
 
 DEFAULT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 DEFAULT_LOOKUP_ID = 500_000_000
+DEFAULT_NOW = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 RECORD_COLUMNS = [
     "log_path", "version", "line_no", "record_type", "operation", "commit_ts", "read_version", "file_path",
@@ -29,7 +30,7 @@ RECORD_COLUMNS = [
 RECORDS_CTE = """
 lines AS (
   SELECT DISTINCT ON (log_path, file_name, line_no) log_path, file_name, line_no, line, received_at
-  FROM commit_lines
+  FROM commit_lines ORDER BY log_path, file_name, line_no, received_at, line
 ),
 checked AS (
   SELECT *, CAST(substr(file_name, 1, 20) AS BIGINT) AS version,
@@ -46,7 +47,7 @@ typed AS (
   SELECT *, json_transform(j, '{"commitInfo": {"timestamp": "BIGINT", "operation": "VARCHAR",
       "readVersion": "BIGINT", "operationMetrics": "MAP(VARCHAR, VARCHAR)"},
       "add": {"path": "VARCHAR", "size": "BIGINT", "dataChange": "BOOLEAN", "stats": "VARCHAR"},
-      "remove": {"path": "VARCHAR", "size": "BIGINT", "dataChange": "BOOLEAN"}}') AS r
+      "remove": {"path": "VARCHAR", "size": "BIGINT", "dataChange": "BOOLEAN", "deletionTimestamp": "BIGINT"}}') AS r
   FROM classified WHERE record_type IS NOT NULL
 ),
 records AS (
@@ -57,6 +58,7 @@ records AS (
          CASE record_type WHEN 'add' THEN r.add.size WHEN 'remove' THEN r.remove.size END AS file_size,
          CASE record_type WHEN 'add' THEN r.add.dataChange WHEN 'remove' THEN r.remove.dataChange END
            AS data_change,
+         CASE record_type WHEN 'remove' THEN epoch_ms(r.remove.deletionTimestamp) END AS removed_at,
          record_type = 'add' AND r.add.stats IS NOT NULL AS has_stats,
          json_transform(CASE WHEN record_type = 'add' THEN r.add.stats END,
            '{"numRecords": "BIGINT", "minValues": {"id": "BIGINT"}, "maxValues": {"id": "BIGINT"},
@@ -391,3 +393,45 @@ newest AS (
 SELECT log_path, file_path, n.min_id AS min_id, n.max_id AS max_id FROM newest
 WHERE n.is_add AND (NOT n.has_stats OR (n.min_id <= 500000000 AND n.max_id >= 500000000))
 """
+
+
+def expired_data_files(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, retention_hours: int = 168) -> DataFrame:
+    """Files that no table needs at its newest version and that were removed more than ``retention_hours`` before ``now``."""
+    return L.expired_files(_records(spark, data_dir), now - timedelta(hours=retention_hours))
+
+
+EXPIRED_DATA_FILES_SQL = f"""
+WITH {RECORDS_CTE},
+newest AS (SELECT log_path, file_path, arg_max(is_add, (version, is_add)) AS live FROM events GROUP BY log_path, file_path),
+removes AS (
+  SELECT DISTINCT ON (log_path, file_path) log_path, file_path, version AS removed_version, removed_at, file_size
+  FROM records WHERE record_type = 'remove' AND file_path IS NOT NULL ORDER BY log_path, file_path, version DESC, line_no
+)
+SELECT r.log_path, r.file_path, r.removed_version, r.removed_at, r.file_size
+FROM removes r JOIN newest n ON n.log_path = r.log_path AND n.file_path = r.file_path
+WHERE NOT n.live AND r.removed_at < TIMESTAMP '2026-06-24 00:00:00'
+"""
+
+
+def log_copy_reader_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version in the copied logs: when its file arrived, when readers could use it, and what they saw until then."""
+    return L.reader_view(read_table(spark, data_dir, "commit_lines", [*L.LINE_KEY, "received_at"]))
+
+
+LOG_COPY_READER_VIEW_SQL = """
+WITH lines AS (
+  SELECT log_path, file_name, line_no, min(received_at) AS received_at FROM commit_lines
+  WHERE regexp_full_match(file_name, '[0-9]{20}\\.json') GROUP BY ALL
+),
+files AS (
+  SELECT log_path, CAST(substr(file_name, 1, 20) AS BIGINT) AS version, max(received_at) AS arrived_at FROM lines GROUP BY ALL
+),
+readable AS (
+  SELECT f.log_path, f.version, f.arrived_at, CASE WHEN count(*) = f.version + 1 THEN max(g.arrived_at) END AS readable_at
+  FROM files f JOIN files g ON g.log_path = f.log_path AND g.version <= f.version
+  GROUP BY f.log_path, f.version, f.arrived_at
+)
+SELECT r.log_path, r.version, r.arrived_at, r.readable_at,
+       (SELECT max(s.version) FROM readable s WHERE s.log_path = r.log_path AND s.readable_at < r.arrived_at) AS seen_version
+FROM readable r
+"""

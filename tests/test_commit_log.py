@@ -1,10 +1,13 @@
 import json
+import random
 from datetime import datetime, timezone
 
 import pytest
 
 from tessera.operators import commit_log as L
+from tessera.operators.asof import last_before
 from tessera.plans import commit_log as M
+from tessera.plans.log_folders import log_folder_history
 from tests.compare import assert_same_bag
 
 SQL_CHECKED = [
@@ -18,6 +21,8 @@ SQL_CHECKED = [
     "late_commit_files",
     "logged_version_as_of_time",
     "files_for_id_lookup",
+    "expired_data_files",
+    "log_copy_reader_view",
 ]
 
 
@@ -93,3 +98,41 @@ def test_text_after_the_object_is_invalid(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     got = {r.i: r.t for r in df.select("i", record_type(df.line).alias("t")).collect()}
     assert [got[i] for i in range(len(lines))] == ["add", "add"] + [None] * 5
+
+
+def test_longer_retention_never_adds_a_file(spark, sf001):
+    """Also in another order of rows, and no expired file is live."""
+    found = [{tuple(r) for r in M.expired_data_files(spark, sf001, retention_hours=hours).collect()} for hours in (0, 168, 2000)]
+    assert found[0] > found[1] > found[2]
+    live = {(r.log_path, r.file_path) for r in M.live_files_as_of_version(spark, sf001).collect()}
+    assert not live & {row[:2] for row in found[0]}
+
+
+def test_logs_are_read_from_their_folders(spark, tmp_path):
+    """The logs and their broken lines are made up for the test."""
+    first, second = tmp_path / "a+b c%20d" / "_log", tmp_path / "e" / "_log"
+    first.mkdir(parents=True), second.mkdir(parents=True)
+    info = {"timestamp": 1767312000000, "operation": "WRITE", "isBlindAppend": True, "operationParameters": {"mode": "Append", "predicate": "[]"}}
+    lines = ['{"add": {"path": "cut', json.dumps({"commitInfo": info}), json.dumps(commit(5, "LATER")), json.dumps(add("f", 1, 1, 1, 1)), "", '{"remove":{}} x']
+    (first / f"{0:020d}.json").write_text("\r\n".join(lines))
+    (first / f"{7:020d}.json").write_text("")
+    (first / f"{1:020d}.crc").write_text("x")
+    (first / "1.json").write_text("{}")
+    (second / f"{3:020d}.json").write_text('{"remove":{"path":"f"}}\n')
+    target = str(tmp_path / "lines")
+    rows = {(r.log_path.removeprefix("file:"), r.version): tuple(r)[3:] for r in log_folder_history(spark, str(first), str(second), target_uri=target).collect()}
+    assert rows == {(str(first), 0): ("WRITE", None, True, "Append", "[]", 1, 0, 3), (str(second), 3): (None,) * 5 + (0, 1, 0)}
+    bad = spark.read.parquet(target).where("NOT valid").collect()
+    assert sorted(r.line.strip() for r in bad) == ["", '{"add": {"path": "cut', '{"remove":{}} x']
+    assert {r.file_name for r in bad} == {f"{0:020d}.json"}
+
+
+def test_last_before_equals_comparing_instants(spark):
+    rng = random.Random(3)
+    at = lambda: datetime(2026, 3, rng.randrange(1, 6), rng.randrange(3))
+    facts = [(rng.choice("ab"), at(), rng.choice([None, *range(9)])) for _ in range(60)] + [(None, at(), 99), ("a", None, 99)]
+    asked = [(i, rng.choice("abc"), at()) for i in range(80)] + [(80, "a", None), (81, None, at())]
+    found = last_before(spark.createDataFrame(asked, "n int, key string, at timestamp"),
+                        spark.createDataFrame(facts, "key string, at timestamp, value int"), "key", "at", "at", "value")
+    best = lambda key, at: max(((t, v) for k, t, v in facts if None not in (k, t, v, at) and k == key and t < at), default=(0, None))[1]
+    assert {(r.n, r.value) for r in found.collect()} == {(n, best(key, at)) for n, key, at in asked}
