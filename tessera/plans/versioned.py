@@ -543,14 +543,23 @@ def run_change_job(spark: SparkSession, data_dir: str, root: str | None = None,
     return table
 
 
+def finished_table(spark: SparkSession, data_dir: str, root: str | None = None) -> VersionedTable:
+    """The table that lies at ``root``, as it is; without one, a new table after the change job."""
+    if root is not None:
+        table = VersionedTable(spark, root)
+        if table.exists():
+            return table
+    return run_change_job(spark, data_dir, root)
+
+
 def apply_change_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rows of the latest version after every change command."""
     return run_change_job(spark, data_dir, root).read()
 
 
 def change_request_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """One row per version after the change job: command, time and row counts."""
-    return run_change_job(spark, data_dir, root).history().select(
+    """One row per version after the change job: command, time and row counts. Opens the table at ``root`` if there is one."""
+    return finished_table(spark, data_dir, root).history().select(
         "version", "request_id", "operation", "committed_at", "read_version", "rows_updated", "rows_deleted",
         "rows_inserted", "live_rows",
     )
@@ -558,7 +567,7 @@ def change_request_history(spark: SparkSession, data_dir: str, root: str | None
 
 def skipped_change_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Commands that made no version, with the reason: unknown_kind, ambiguous_match or no_change."""
-    return run_change_job(spark, data_dir, root).skipped().select("request_id", "kind", "requested_at", "reason")
+    return finished_table(spark, data_dir, root).skipped().select("request_id", "kind", "requested_at", "reason")
 
 
 def change_request_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -567,7 +576,7 @@ def change_request_outcomes(spark: SparkSession, data_dir: str, root: str | None
     The outcome is 'version' for a command that made a version, else its skip
     reason; rows_changed sums rows updated, deleted and inserted by versions.
     """
-    table = run_change_job(spark, data_dir, root)
+    table = finished_table(spark, data_dir, root)
     kinds = _commands(spark, data_dir).select("request_id", "kind")
     versions = table.history().where(F.col("request_id").isNotNull()).join(kinds, "request_id", "left").select(
         "kind", F.lit("version").alias("outcome"),
@@ -581,18 +590,18 @@ def change_request_outcomes(spark: SparkSession, data_dir: str, root: str | None
 
 def version_storage_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per version after the change job: data files, bytes and rows of its snapshot, to size snapshot costs."""
-    return run_change_job(spark, data_dir, root).storage()
+    return finished_table(spark, data_dir, root).storage()
 
 
 def read_version_as_of(spark: SparkSession, data_dir: str, v: int = 0, root: str | None = None) -> DataFrame:
     """Rows of version ``v`` after the change job; a version not in the history is an error."""
-    return run_change_job(spark, data_dir, root).read(v)
+    return finished_table(spark, data_dir, root).read(v)
 
 
 def read_timestamp_as_of(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_AS_OF,
                          root: str | None = None) -> DataFrame:
     """Rows of the newest version committed at or before ``t``; an instant before version 0 is an error."""
-    return run_change_job(spark, data_dir, root).read_at(t)
+    return finished_table(spark, data_dir, root).read_at(t)
 
 
 def version_row_diff(spark: SparkSession, data_dir: str, a: int = 0, b: int | None = None,
@@ -601,7 +610,7 @@ def version_row_diff(spark: SparkSession, data_dir: str, a: int = 0, b: int | No
 
     Both versions are tagged and counted in one aggregation, with NULL ids as one key.
     """
-    table = run_change_job(spark, data_dir, root)
+    table = finished_table(spark, data_dir, root)
     left = table.read(a)
     right = table.read(b)
     both = left.select("id", F.lit(True).alias("_in_a")).unionByName(right.select("id", F.lit(False).alias("_in_a")))

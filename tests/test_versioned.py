@@ -111,32 +111,32 @@ def write_tables(folder, base, commands, merge_rows):
     pq.write_table(sources.append_column("row_id", pa.array(range(len(sources)), pa.int64())), f"{folder}/upsert_rows.parquet")
 
 
-DEMO_COMMANDS = [
-    {"request_id": 1, "kind": "update", "match_id": 5, "addend": 100, "day": 1},
-    {"request_id": 2, "kind": "delete", "modulus": 9, "day": 2},
+# Repeated, matched, unmatched and missing ids, with a command that changes nothing at the end.
+BASE = [12, 40, 40, 77, None, 300]
+COMMANDS = [
+    {"request_id": 1, "kind": "update", "match_id": 40, "addend": 3, "day": 1},
+    {"request_id": 2, "kind": "delete", "modulus": 50, "day": 2},
     {"request_id": 3, "kind": "merge", "day": 3},
     {"request_id": 4, "kind": "merge", "day": 4},
-    {"request_id": 5, "kind": "delete", "modulus": 9, "day": 5},
+    {"request_id": 5, "kind": "delete", "modulus": 50, "day": 5},
     {"request_id": 6, "kind": "overwrite", "day": 6},
+    {"request_id": 7, "kind": "update", "match_id": 5, "addend": 1, "day": 7},
 ]
-DEMO_SOURCES = [(3, i, 10 * i, 3) for i in (6, 7, 8, 9)] + [(4, i, 10 * i, 4) for i in (6, 7, 8, 9)] + \
-    [(6, i, None, 6) for i in (5, 6, 7, 8, 9)]
+SOURCES = [(3, 12, 500, 3), (3, 43, 7, 3), (3, None, 1, 3), (3, 88, 9, 3), (4, 500, 12, 4), (4, 88, 600, 4), (4, 901, 2, 4),
+           (6, 4, None, 6), (6, None, 8, 6), (6, 31, None, 6)]
 
 
-def test_demo_sequence(spark, tmp_path):
-    write_tables(tmp_path, [1, 2, 3, 4, 5], DEMO_COMMANDS, DEMO_SOURCES)
-    table = check_against_model(spark, str(tmp_path))
+def ids(df):
+    return Counter(r.id for r in df.collect())
 
-    def ids(v):
-        return sorted(r.id for r in table.read(v).collect())
 
-    assert ids(0) == [1, 2, 3, 4, 5]
-    assert ids(1) == [1, 2, 3, 4, 105]
-    assert ids(2) == [1, 2, 3, 4, 6, 7, 8, 9, 105]
-    assert ids(3) == [1, 2, 3, 4, 60, 70, 80, 90, 105]
-    assert ids(4) == [1, 2, 3, 4, 60, 70, 80, 105]
-    assert ids(5) == [5, 6, 7, 8, 9]
-    assert {r.request_id: r.reason for r in table.skipped().collect()} == {2: "no_change"}
+def test_each_command_changes_what_the_last_one_left(spark, tmp_path):
+    write_tables(tmp_path, BASE, COMMANDS, SOURCES)
+    table = check_against_model(spark, str(tmp_path))
+    states = [BASE, [12, 43, 43, 77, None, 300], [12, 43, 43, 77, None], [500, 7, 7, 77, None, None, 88],
+              [12, 7, 7, 77, None, None, 600, 901], [12, 7, 7, 77, None, None, 901], [4, None, 31]]
+    assert [ids(table.read(v)) for v in range(7)] == list(map(Counter, states))
+    assert {r.request_id: r.reason for r in table.skipped().collect()} == {7: "no_change"}
 
 
 ODD_COMMANDS = [
@@ -185,37 +185,47 @@ def test_resume_applies_nothing_twice(spark, tmp_path):
     part = tmp_path / "part"
     full.mkdir()
     part.mkdir()
-    write_tables(full, [1, 2, 3, 4, 5], DEMO_COMMANDS, DEMO_SOURCES)
-    write_tables(part, [1, 2, 3, 4, 5], DEMO_COMMANDS[:3], DEMO_SOURCES)
+    write_tables(full, BASE, COMMANDS, SOURCES)
+    write_tables(part, BASE, COMMANDS[:3], SOURCES)
     root = str(tmp_path / "table")
     V.run_change_job(spark, str(part), root)
     with pytest.raises(TableExistsError):
         V.run_change_job(spark, str(full), root)
     table = V.run_change_job(spark, str(full), root, resume=True)
     ops = [r.operation for r in table.history().orderBy("version").collect()]
-    assert ops == ["WRITE", "UPDATE", "MERGE", "MERGE", "DELETE", "WRITE"]
-    assert sorted(r.id for r in table.read().collect()) == [5, 6, 7, 8, 9]
+    assert ops == ["WRITE", "UPDATE", "DELETE", "MERGE", "MERGE", "DELETE", "WRITE"]
+    assert ids(table.read()) == Counter([4, None, 31])
     late = tmp_path / "late"
     late.mkdir()
-    write_tables(late, [1, 2, 3, 4, 5], [*DEMO_COMMANDS, {"request_id": 9, "kind": "update", "match_id": 1, "addend": 5, "day": 2}], DEMO_SOURCES)
+    write_tables(late, BASE, [*COMMANDS, {"request_id": 9, "kind": "update", "match_id": 1, "addend": 5, "day": 2}], SOURCES)
     for _ in range(2):
         table = V.run_change_job(spark, str(late), root, resume=True)
         assert [r.request_id for r in table.skipped().where("reason = 'late'").collect()] == [9]
         assert table.history().count() == len(ops)
 
 
-def test_time_travel(spark, tmp_path):
-    write_tables(tmp_path, [1, 2, 3, 4, 5], DEMO_COMMANDS, DEMO_SOURCES)
-    t0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
-    assert sorted(r.id for r in V.read_timestamp_as_of(spark, str(tmp_path), t0 + timedelta(days=3, hours=1))
-                  .collect()) == [1, 2, 3, 4, 6, 7, 8, 9, 105]
-    assert sorted(r.id for r in V.read_timestamp_as_of(spark, str(tmp_path), t0).collect()) == [1, 2, 3, 4, 5]
+def test_reading_a_finished_table_runs_no_commands(spark, tmp_path):
+    write_tables(tmp_path, BASE, COMMANDS, SOURCES)
+    root = str(tmp_path / "table")
+    table = V.run_change_job(spark, str(tmp_path), root)
+    files = lambda: {path for path in (tmp_path / "table").rglob("*") if path.is_file()}
+    before = files()
+    at = datetime(2026, 1, 4, 1, tzinfo=timezone.utc)
+    opened = lambda job, *args: job(spark, str(tmp_path), *args, root=root)
+    assert ids(opened(V.read_version_as_of, 2)) == Counter([12, 43, 43, 77, None])
+    assert ids(opened(V.read_timestamp_as_of, at)) == ids(table.read(3))
+    assert ids(opened(V.read_timestamp_as_of, datetime(2026, 1, 1, tzinfo=timezone.utc))) == Counter(BASE)
+    diff = {r.id: (r.rows_in_a, r.rows_in_b) for r in opened(V.version_row_diff).collect()}
+    assert diff == {12: (1, 0), 40: (2, 0), 77: (1, 0), 300: (1, 0), 4: (0, 1), 31: (0, 1)}
+    assert opened(V.change_request_history).count() == 7
+    assert [r.request_id for r in opened(V.skipped_change_requests).collect()] == [7]
+    assert sum(r.commands for r in opened(V.change_request_outcomes).collect()) == 7
+    assert opened(V.version_storage_report).count() == 7
     with pytest.raises(VersionNotFoundError):
-        V.read_timestamp_as_of(spark, str(tmp_path), t0 - timedelta(days=1))
+        opened(V.read_timestamp_as_of, datetime(2025, 12, 31, tzinfo=timezone.utc))
     with pytest.raises(VersionNotFoundError):
-        V.read_version_as_of(spark, str(tmp_path), 42)
-    diff = {r.id: (r.rows_in_a, r.rows_in_b) for r in V.version_row_diff(spark, str(tmp_path)).collect()}
-    assert diff == {1: (1, 0), 2: (1, 0), 3: (1, 0), 4: (1, 0), 6: (0, 1), 7: (0, 1), 8: (0, 1), 9: (0, 1)}
+        opened(V.read_version_as_of, 42)
+    assert files() == before
 
 
 SQL_CHECKED = ["update_where", "delete_where", "merge_insert_only", "merge_ambiguity_check", "late_merge_rows",
@@ -229,7 +239,7 @@ def test_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["merge_one_request", "merge_update_only", "merge_change_metrics"])
 def test_merge_queries_match_sql_for_unambiguous_request(spark, tmp_path, name):
-    write_tables(tmp_path, [1, 2, 3, 4, 5, 5, None], DEMO_COMMANDS, DEMO_SOURCES + [(3, None, 1, 3)])
+    write_tables(tmp_path, BASE, COMMANDS, SOURCES + [(3, None, 2, 3)])
     assert_same_bag(getattr(V, name)(spark, str(tmp_path)), getattr(V, name.upper() + "_SQL"), str(tmp_path))
 
 
@@ -276,15 +286,15 @@ def test_late_rows_are_strictly_late(spark, sf001):
 def test_streaming_loader_matches_batch_job_for_whole_commands(spark, tmp_path):
     from tessera.streaming.changes import run_change_stream
 
-    commands = [c for c in DEMO_COMMANDS if c["kind"] in ("merge", "overwrite")]
+    commands = [c for c in COMMANDS if c["kind"] in ("merge", "overwrite")]
     data = tmp_path / "data"
     data.mkdir()
-    write_tables(data, [1, 2, 3, 4, 5], commands, DEMO_SOURCES + [(3, 6, 60, 3)])
+    write_tables(data, BASE, commands, SOURCES + [(3, 12, 500, 3)])
     root = str(tmp_path / "stream")
     run_change_stream(spark, str(data), str(data), root).awaitTermination()
     table = VersionedTable(spark, root)
     versions, history, skipped = model_change_job(
-        [1, 2, 3, 4, 5], table_rows(str(data), "change_requests"), table_rows(str(data), "merge_rows"))
+        BASE, table_rows(str(data), "change_requests"), table_rows(str(data), "merge_rows"))
     assert Counter(r.id for r in table.read().collect()) == Counter(versions[-1])
     ops = [r.operation for r in table.history().orderBy("version").collect()]
     assert ops == [h[2] for h in history]
@@ -310,6 +320,10 @@ def test_streaming_loader_applies_late_rows_and_ignores_replays(spark, tmp_path)
     history = [(r.version, r.rows_updated, r.rows_inserted) for r in table.history().orderBy("version").collect()]
     assert history == [(0, 0, 3), (1, 1, 1), (2, 1, 0)]
     assert sorted(r.id for r in table.read().collect()) == [1, 9, 20, 30]
+    twice = spark.createDataFrame([(7, 30, 1, t), (7, 30, 2, t)], "request_id long, id long, number long, arrived_at timestamp")
+    for _ in range(2):
+        apply_arrivals(spark, table, commands, twice, 2)
+        assert [r.reason for r in table.skipped().collect()] == ["ambiguous_match"]
 
 
 def test_change_request_outcomes_account_for_every_command(spark, tmp_path):
@@ -321,7 +335,7 @@ def test_change_request_outcomes_account_for_every_command(spark, tmp_path):
 
 
 def test_version_storage_report_matches_history(spark, tmp_path):
-    write_tables(tmp_path, [1, 2, 3, 4, 5], DEMO_COMMANDS, DEMO_SOURCES)
+    write_tables(tmp_path, BASE, COMMANDS, SOURCES)
     root = str(tmp_path / "table")
     table = V.run_change_job(spark, str(tmp_path), root)
     report = {r.version: (r.rows, r.bytes, r.data_files) for r in table.storage().collect()}
@@ -331,23 +345,28 @@ def test_version_storage_report_matches_history(spark, tmp_path):
     assert all(report[v][1] > 0 and report[v][2] >= 1 for v in live if live[v] > 0)
 
 
-def test_table_methods_follow_the_demo_sequence(spark, tmp_path):
+def test_changes_through_the_table_itself(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
-    t0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
-    table.create(spark.range(1, 6, 1, 5).select("id"), t0)
-    assert table.update("id = 5", {"id": "id + 100"}, t0 + timedelta(days=1))["rows_updated"] == 1
-    assert table.delete("id % 9 = 0", t0 + timedelta(days=2)) is None
-    source = spark.createDataFrame([(16, 61), (17, 71), (18, 81), (19, 91)], "id long, number long").repartition(2)
-    row = table.merge(source, "id", "number", t0 + timedelta(days=3))
-    assert (row["version"], row["rows_updated"], row["rows_inserted"]) == (2, 0, 4)
-    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4, 16, 17, 18, 19, 105]
-    row = table.merge(source, "id", "number", t0 + timedelta(days=4))
-    assert (row["rows_updated"], row["rows_inserted"]) == (4, 0)
-    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4, 61, 71, 81, 91, 105]
-    assert sorted(r.id for r in table.read(0).collect()) == [1, 2, 3, 4, 5]
+    at = lambda day: datetime(2026, 1, day, tzinfo=timezone.utc)
+    table.create(spark.createDataFrame([(i,) for i in BASE], "id long"), at(1))
+    assert table.update("id < 50", {"id": "id * 2"}, at(2))["rows_updated"] == 3
+    assert table.delete("id = 40", at(3)) is None
+    source = spark.createDataFrame([(80, 5), (300, None), (6, 0), (None, 3)], "id long, number long").repartition(2)
+    row = table.merge(source, "id", "number", at(4))
+    assert (row["version"], row["rows_updated"], row["rows_inserted"]) == (2, 3, 2)
+    assert ids(table.read()) == Counter([24, 5, 5, 77, None, None, 6, None])
     with pytest.raises(CH.AmbiguousMergeError):
-        table.merge(spark.createDataFrame([(1, 10), (1, 11)], "id long, number long"), "id", "number")
-    table.overwrite(spark.range(5, 10).select("id"), t0 + timedelta(days=5))
-    assert sorted(r.id for r in table.read().collect()) == [5, 6, 7, 8, 9]
-    assert [r.operation for r in table.history().orderBy("version").collect()] == [
-        "WRITE", "UPDATE", "MERGE", "MERGE", "WRITE"]
+        table.merge(spark.createDataFrame([(77, 10), (77, 11)], "id long, number long"), "id", "number")
+    assert table.delete("id < 10", at(5))["rows_deleted"] == 3
+    table.overwrite(spark.range(3).select("id"), at(6))
+    assert ids(table.read()) == Counter(range(3)) and ids(table.read(0)) == Counter(BASE)
+    assert [r.operation for r in table.history().orderBy("version").collect()] == ["WRITE", "UPDATE", "MERGE", "DELETE", "WRITE"]
+
+
+def test_a_branch_continues_from_a_version_of_another_table(spark, tmp_path):
+    first = VersionedTable(spark, str(tmp_path / "a"))
+    state = first.create(spark.range(4).select("id"))
+    first.delete("id = 0")
+    branch = VersionedTable(spark, str(tmp_path / "b"), branch_of=(0, first.snapshot_path(0)))
+    branch.commit(branch.read(0, verify=False).where("id > 2"), "DELETE", state["committed_at"], base=state)
+    assert ids(branch.read()) == Counter([3]) and ids(first.read()) == Counter([1, 2, 3])
