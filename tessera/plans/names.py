@@ -10,15 +10,15 @@ tables registered as views; tests compare the job with it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tessera.functions.names import clean_name
+from tessera.functions.names import clean_name, is_kept, strip_one_cr
 from tessera.operators import keyed as K
 from tessera.operators import partitions as P
-from tessera.operators.sketches import approx_distinct, frequent_items
+from tessera.operators.similar import one_edit_apart
+from tessera.operators.sketches import approx_distinct, file_sketches, frequent_items, running_union
 from tessera.session import fresh_path
 from tessera.sources.tables import read_table
 from tessera.sources.text import read_lines, write_lines
@@ -138,20 +138,15 @@ FROM kept GROUP BY letter
 """
 
 
-def partition_row_dump(spark: SparkSession, data_dir: str, uri: str | None = None) -> DataFrame:
+def partition_row_dump(spark: SparkSession, data_dir: str, uri: str | None = None, rows_uri: str | None = None) -> DataFrame:
     """Dump keyed rows as JSON text, one file per partition with a header line, and read them back.
 
-    The keyed rows are persisted (memory, spilling to disk) while the dump is
-    written, the way a longer job keeps them for its grouping step; this
-    function releases the cache once the dump is on storage.
+    The keyed rows are first written to ``rows_uri`` as a table, so that later steps can go on from them without
+    reading and keying the lines again; they survive the session and lost executors.
     """
-    target = uri or fresh_path(spark, "partition-row-dump")
-    keyed = _keyed(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        P.write_partition_dump(keyed.select(F.to_json(F.struct("letter", "name")).alias("row_json")), "row_json",
-                               target)
-    finally:
-        keyed.unpersist()
+    target, rows = uri or fresh_path(spark, "partition-row-dump"), rows_uri or fresh_path(spark, "keyed-rows")
+    _keyed(spark, data_dir).write.parquet(rows)
+    P.write_partition_dump(spark.read.parquet(rows).select(F.to_json(F.struct("letter", "name")).alias("row_json")), "row_json", target)
     return P.read_partition_dump(spark, target).select("partition_id", F.col("line").alias("row_json"))
 
 
@@ -263,3 +258,71 @@ def approx_frequent_names(spark: SparkSession, data_dir: str, min_share: float =
     """
     found = frequent_items(_keyed(spark, data_dir).select("name"), "name", min_share)
     return found.select(F.col("item").alias("name"), F.col("count_estimate").alias("line_count_estimate"))
+
+
+def names_one_edit_apart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different names of one initial that differ by one character, the more frequent name first."""
+    uri = fresh_path(spark, "distinct-names")
+    counted = K.name_counts(_keyed(spark, data_dir)).select("name", F.col("lines").alias("line_count"))
+    counted.withColumn("number", F.monotonically_increasing_id()).write.parquet(uri)
+    names = spark.read.parquet(uri)
+    pairs = one_edit_apart(names.withColumnRenamed("name", "text"), fresh_path(spark, "name-variants"))
+    side = lambda key: names.select(F.col("number").alias(key), F.struct(-F.col("line_count"), "name", "line_count").alias(f"{key}_name"))
+    met = pairs.join(side("a"), "a").join(side("b"), "b").select(F.sort_array(F.array("a_name", "b_name")).alias("pair"))
+    found = met.select(F.col("pair")[0]["name"].alias("name"), F.col("pair")[1]["name"].alias("similar_name"),
+                       F.col("pair")[0]["line_count"].alias("line_count"), F.col("pair")[1]["line_count"].alias("similar_line_count"))
+    # Rules out chance hits of the hashes.
+    return found.where(F.levenshtein("name", "similar_name", 1) == 1)
+
+
+NAMES_ONE_EDIT_APART_SQL = f"""
+WITH {KEPT_NAMES_CTE},
+counted AS (SELECT letter, name, count(*) AS n, length(name) AS size FROM kept GROUP BY letter, name),
+pairs AS (
+  SELECT a.name AS name, b.name AS similar_name, a.n AS line_count, b.n AS similar_line_count FROM counted a
+  JOIN counted b ON a.letter = b.letter AND abs(a.size - b.size) <= 1 AND (a.n > b.n OR (a.n = b.n AND a.name < b.name))
+)
+SELECT * FROM pairs WHERE list_sum(list_transform(range(1, greatest(length(name), length(similar_name)) + 1), lambda i:
+  CAST(CASE WHEN length(name) = length(similar_name)
+            THEN left(name, i - 1) = left(similar_name, i - 1) AND substr(name, i + 1) = substr(similar_name, i + 1)
+            WHEN length(name) > length(similar_name) THEN left(name, i - 1) || substr(name, i + 1) = similar_name
+            ELSE left(similar_name, i - 1) || substr(similar_name, i + 1) = name END AS INT))) > 0
+"""
+
+
+SKETCH_SCHEMA = "file_name string, line_count long, sketch binary"
+
+
+def take_in_names(lines: DataFrame, store_uri: str) -> None:
+    """Add a summary of the names of each new file to the store; files that it already has are left out.
+
+    ``lines`` (``file_name`` and ``value``) need only hold the new files.
+    """
+    spark = lines.sparkSession
+    spark.createDataFrame([], SKETCH_SCHEMA).write.mode("append").parquet(store_uri)
+    name = strip_one_cr(F.col("value"))
+    found = file_sketches(lines, "file_name", F.when(is_kept(name), name))
+    known = spark.read.schema(SKETCH_SCHEMA).parquet(store_uri).select("file_name")
+    found.join(known, "file_name", "left_anti").write.mode("append").parquet(store_uri)
+
+
+def distinct_names_file_by_file(spark: SparkSession, data_dir: str, store_uri: str | None = None) -> DataFrame:
+    """Per file in order of name: its kept lines, and about how many names it and all files up to it hold."""
+    store = store_uri or fresh_path(spark, "name-sketches")
+    take_in_names(_lines(spark, data_dir, ["file_name", "value"]), store)
+    united = running_union(spark.read.schema(SKETCH_SCHEMA).parquet(store), "file_name", fresh_path(spark, "sorted-sketches"))
+    return united.select("file_name", "line_count", F.hll_sketch_estimate("sketch").alias("names_in_file"),
+                         F.hll_sketch_estimate("so_far").alias("names_so_far"))
+
+
+# Exact numbers, which the estimates come close to.
+DISTINCT_NAMES_FILE_BY_FILE_SQL = f"""
+WITH {KEPT_NAMES_CTE},
+files AS (SELECT DISTINCT file_name FROM name_lines),
+firsts AS (SELECT name, min(file_name) AS file_name FROM kept GROUP BY name),
+own AS (SELECT file_name, count(*) AS line_count, count(DISTINCT name) AS names FROM kept GROUP BY file_name),
+new AS (SELECT file_name, count(*) AS names FROM firsts GROUP BY file_name)
+SELECT f.file_name, coalesce(own.line_count, 0) AS line_count, coalesce(own.names, 0) AS names_in_file,
+       CAST(sum(coalesce(new.names, 0)) OVER (ORDER BY f.file_name) AS BIGINT) AS names_so_far
+FROM files f LEFT JOIN own ON own.file_name = f.file_name LEFT JOIN new ON new.file_name = f.file_name
+"""

@@ -17,9 +17,15 @@ def _base(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "base_ids", ["id"])
 
 
-def save_bucketed(df: DataFrame, name: str, key: str, buckets: int, location: str) -> None:
-    """Save ``df`` as an external catalog table bucketed by ``key``, stored at ``location``."""
-    df.write.bucketBy(buckets, key).mode("errorifexists").option("path", location).saveAsTable(name)
+def save_bucketed(df: DataFrame, name: str, key: str, buckets: int, location: str, files_per_bucket: int = 2) -> None:
+    """Save ``df`` as an external catalog table bucketed by ``key``, stored at ``location``.
+
+    Every bucket gets at most ``files_per_bucket`` files, whatever the size of the input; raise it where one key
+    owns so many rows that a task should not write them alone.
+    """
+    part = F.pmod(F.spark_partition_id(), F.lit(files_per_bucket))
+    placed = df.repartition(buckets * files_per_bucket, F.pmod(F.hash(key), F.lit(buckets)), part)
+    placed.write.bucketBy(buckets, key).mode("errorifexists").option("path", location).saveAsTable(name)
 
 
 def bucketed_id_table(spark: SparkSession, data_dir: str, table_name: str | None = None,
@@ -37,6 +43,28 @@ def bucketed_id_table(spark: SparkSession, data_dir: str, table_name: str | None
 BUCKETED_ID_TABLE_SQL = "SELECT id, count(*) AS row_count FROM base_ids GROUP BY id"
 
 
+def bucketed_order_lines(spark: SparkSession, data_dir: str, buckets: int = 16, names: tuple[str, str] | None = None,
+                         location: str | None = None) -> DataFrame:
+    """Save orders and their lines as catalog tables bucketed by order key, and join them into one row per order.
+
+    Both tables are cut in the same way, so buckets are summed and merged side by side without a shuffle.
+    """
+    suffix, base = uuid.uuid4().hex[:12], location or fresh_path(spark, "bucketed-orders")
+    orders, lines = names or (f"orders_{suffix}", f"order_lines_{suffix}")
+    save_bucketed(read_table(spark, data_dir, "orders"), orders, "o_orderkey", buckets, f"{base}/orders")
+    save_bucketed(read_table(spark, data_dir, "lineitem"), lines, "l_orderkey", buckets, f"{base}/lines")
+    sums = spark.table(lines).groupBy("l_orderkey").agg(F.count("*").alias("line_count"), F.sum("l_quantity").alias("quantity"))
+    joined = spark.table(orders).select("o_orderkey").join(sums.hint("merge"), F.col("o_orderkey") == F.col("l_orderkey"), "left")
+    return joined.select(F.col("o_orderkey").alias("order_key"), F.coalesce("line_count", F.lit(0)).alias("line_count"), "quantity")
+
+
+BUCKETED_ORDER_LINES_SQL = """
+SELECT o.o_orderkey AS order_key, coalesce(l.line_count, 0) AS line_count, l.quantity
+FROM orders o LEFT JOIN (SELECT l_orderkey, count(*) AS line_count, sum(l_quantity) AS quantity FROM lineitem GROUP BY l_orderkey) l
+  ON l.l_orderkey = o.o_orderkey
+"""
+
+
 def object_store_copy(spark: SparkSession, data_dir: str, uri: str | None = None) -> DataFrame:
     """Write the base rows as Parquet at ``uri`` (any Hadoop file-system URI, e.g. s3a://) and read them back."""
     target = uri or fresh_path(spark, "copy")

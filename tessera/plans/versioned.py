@@ -91,8 +91,9 @@ def update_where(spark: SparkSession, data_dir: str, k: int | None = None, amoun
     if k is None:
         k = base.agg(F.min("id")).collect()[0][0]
     table = VersionedTable(spark, root or fresh_path(spark, "update-where"))
-    table.create(base, check_exists=root is not None)
-    table.update(F.col("id") == F.lit(k).cast("long"), {"id": F.col("id") + F.lit(amount).cast("long")},
+    chosen = F.col("id") == F.lit(k).cast("long")
+    table.create(base, check_exists=root is not None, matching=chosen)
+    table.update(chosen, {"id": F.col("id") + F.lit(amount).cast("long")},
                  DEFAULT_CREATED_AT)
     return table.read()
 
@@ -105,8 +106,9 @@ SELECT CASE WHEN id = (SELECT min(id) FROM base_ids) THEN id + 100 ELSE id END A
 def delete_where(spark: SparkSession, data_dir: str, m: int = 9, root: str | None = None) -> DataFrame:
     """Remove rows whose id is a multiple of ``m``; version it only if a row was removed."""
     table = VersionedTable(spark, root or fresh_path(spark, "delete-where"))
-    table.create(_base(spark, data_dir), check_exists=root is not None)
-    table.delete(CH.id_remainder_is_zero(F.col("id"), F.lit(m).cast("long")), DEFAULT_CREATED_AT)
+    multiple = CH.id_remainder_is_zero(F.col("id"), F.lit(m).cast("long"))
+    table.create(_base(spark, data_dir), check_exists=root is not None, matching=multiple)
+    table.delete(multiple, DEFAULT_CREATED_AT)
     return table.read()
 
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "name_lines", "number_lines", "base_ids", "change_requests", "merge_rows", "upsert_rows", "commit_lines",
-    "generate_requests", "part", "orders",
+    "generate_requests", "part", "orders", "lineitem", "documents",
 )
 
 

@@ -22,7 +22,7 @@ def test_generation_matches_sql(spark, data_root, folder, name):
     assert_same_bag(getattr(GP, name)(spark, data_dir), getattr(GP, name.upper() + "_SQL"), data_dir)
 
 
-@pytest.mark.parametrize("name", ["bucketed_id_table", "object_store_copy"])
+@pytest.mark.parametrize("name", ["bucketed_id_table", "bucketed_order_lines", "object_store_copy"])
 def test_storage_matches_sql(spark, sf001, name):
     assert_same_bag(getattr(S, name)(spark, sf001), getattr(S, name.upper() + "_SQL"), sf001)
 
@@ -112,3 +112,17 @@ def test_bucketed_count_needs_no_shuffle(spark, sf0001):
         df.explain()
     assert "Exchange" not in buffer.getvalue()
     assert df.agg(F.sum("row_count")).first()[0] == spark.read.parquet(f"{sf0001}/base_ids.parquet").count()
+
+
+def test_bucketed_orders_join_without_a_shuffle(spark, sf0001, tmp_path):
+    tables = ("orders_for_plan_test", "order_lines_for_plan_test")
+    joined = S.bucketed_order_lines(spark, sf0001, buckets=3, names=tables, location=str(tmp_path / "stored"))
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        joined.explain()
+    assert "SortMergeJoin" in text.getvalue() and "Exchange" not in text.getvalue()
+    for table, source in zip(tables, ("orders", "lineitem"), strict=True):
+        given = spark.read.parquet(f"{sf0001}/{source}.parquet")
+        assert spark.table(table).exceptAll(given).isEmpty() and spark.table(table).count() == given.count()
+    # Two files for each of three buckets at most.
+    assert all(len(list((tmp_path / "stored" / folder).glob("*.parquet"))) <= 6 for folder in ("orders", "lines"))

@@ -7,6 +7,7 @@ from tessera.operators import keyed as K
 from tessera.operators import partitions as P
 from tessera.operators.sketches import frequent_items
 from tessera.plans import names as N
+from tessera.sources.tables import read_table
 from tests.compare import assert_same_bag, duck
 
 SQL_CHECKED = [
@@ -138,3 +139,48 @@ def test_frequent_names_against_exact_counts(spark, sf001):
             assert name not in got
     for name, estimate in got.items():
         assert abs(estimate - exact[name]) <= 0.001 * total
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_names_one_edit_apart(spark, data_root, folder):
+    assert_same_bag(N.names_one_edit_apart(spark, f"{data_root}/{folder}"), N.NAMES_ONE_EDIT_APART_SQL, f"{data_root}/{folder}")
+
+
+def test_similar_names_of_any_length_and_script(spark, tmp_path):
+    long = "xy" * 6000
+    names = ["a", "aa", "aaa", "ab", "ba", "b", "Ana", "Ana ", "ana", "\U0001f600b", "\U0001f600c", "\U0001f600", long, long + "!", long[:5000] + "?" + long[5001:],
+             long[:5000] + long[5001:], "a\u0301b", "ab", "acb", "a\x00b"]
+    spark.createDataFrame([(i, "f", i, name) for i, name in enumerate(names)], "line_id long, file_name string, line_no int, value string") \
+        .write.parquet(f"{tmp_path}/name_lines.parquet")
+
+    def close(a, b):
+        a, b = sorted((a, b), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return len(b) == len(a) + 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+    found = [frozenset((r.name, r.similar_name)) for r in N.names_one_edit_apart(spark, str(tmp_path)).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == {frozenset((a, b)) for a in names for b in names if a[0] == b[0] and a != b and close(a, b)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_names_file_by_file_stay_within_their_bounds(spark, data_root, tmp_path, folder):
+    data_dir = f"{data_root}/{folder}"
+    exact = {r[0]: r[1:] for r in duck(data_dir).execute(N.DISTINCT_NAMES_FILE_BY_FILE_SQL).fetchall()}
+    lines = read_table(spark, data_dir, "name_lines", ["file_name", "value"])
+    store = str(tmp_path / "store")
+    middle = sorted(exact)[len(exact) // 2]
+    N.take_in_names(lines.where(F.col("file_name") >= middle), store)
+    for found in (N.distinct_names_file_by_file(spark, data_dir), N.distinct_names_file_by_file(spark, data_dir, store)):
+        rows = {r.file_name: r for r in found.collect()}
+        assert rows.keys() == exact.keys()
+        for name, (line_count, *counts) in exact.items():
+            assert rows[name].line_count == line_count
+            for estimate, count in zip(rows[name][2:], counts, strict=True):
+                assert abs(estimate - count) <= (2 if count < 40 else 0.05 * count) and (estimate == 0) == (count == 0)
+
+
+def test_keyed_rows_are_kept_for_later_steps(spark, sf0001, tmp_path):
+    rows = str(tmp_path / "rows")
+    dumped = N.partition_row_dump(spark, sf0001, rows_uri=rows).count()
+    assert spark.read.parquet(rows).columns == ["letter", "name"] and spark.read.parquet(rows).count() == dumped
