@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import materialize
 from tessera.llm.words import split_words
 from tessera.sources.tables import read_table
 
@@ -33,19 +35,19 @@ EXAMPLES_PER_LABEL = 6000
 THRESHOLD = 0.7
 FEATURE_BITS = 20
 STEM_BYTES = (4, 5, 6, 7, 8)
-MOST_FEATURES = 4096
 LEAST_EVIDENCE = 24.0
 SWAP_PENALTY = 4.0
 WEIGHT_PENALTY = 0.02
 
-_NEXT_TERM = {term: group[(i + 1) % len(group)] for group in map(str.split, IDENTITY_TERMS) for i, term in enumerate(group)}
-_TERMS = re.compile(rf"\b({'|'.join(sorted(_NEXT_TERM, key=len, reverse=True))})\b", re.IGNORECASE)
+_OTHERS = {term: group[i + 1:] + group[:i] for group in map(str.split, IDENTITY_TERMS) for i, term in enumerate(group)}
+_TERMS = re.compile(rf"\b({'|'.join(sorted(_OTHERS, key=len, reverse=True))})\b", re.IGNORECASE)
 
 
-def swap_identity_terms(text: str) -> str:
-    """The text with every group name replaced by the next one of its kind; a capital stays a capital."""
+def swap_identity_terms(text: str, choice: int = 0) -> str:
+    """The text with every group name replaced by another one of its kind, by ``choice``; a capital stays a capital."""
     def other(match: re.Match[str]) -> str:
-        term = _NEXT_TERM.get(match[0].lower(), match[0])
+        others = _OTHERS.get(match[0].lower(), [match[0]])
+        term = others[choice % len(others)]
         return term.capitalize() if match[0][0].isupper() else term
     return _TERMS.sub(other, text)
 
@@ -91,7 +93,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Features of labelled texts and, where a text names a group of people, of its counterfactual copy."""
     for batch in batches:
         texts = [text or "" for text in batch.column("text").to_pylist()]
-        swapped = [swap_identity_terms(text) if _TERMS.search(text) else None for text in texts]
+        # The choice differs from text to text, so every group comes to stand for every other one of its kind.
+        swapped = [swap_identity_terms(text, crc32(text.encode())) if _TERMS.search(text) else None for text in texts]
         changed = iter(_distinct_features(pa.array([text for text in swapped if text is not None], pa.large_string())))
         yield pa.RecordBatch.from_arrays([
             batch.column("toxic"),
@@ -117,26 +120,10 @@ class _Rows:
         return np.bincount(self.columns, values[self.rows], self.width)
 
 
-def fit_weights(toxic: np.ndarray, features: list[bytes], swapped: list[bytes | None],
+def fit_weights(toxic: np.ndarray, features: list[bytes], swapped: list[bytes | None], chosen: np.ndarray,
                 steps: int = 400) -> tuple[np.ndarray, float]:
-    """A weight for every feature number, and the bias.
-
-    Features are chosen by how surely they occur more often under one label. Both labels weigh the same in
-    the fit. Without examples of both labels all weights are zero and the bias makes every score 0.
-    """
-    table = np.zeros(1 << FEATURE_BITS, np.float32)
-    n = np.bincount(toxic, minlength=2)
-    if not n.all():
-        return table, -np.inf
-    found = [np.bincount(np.concatenate([np.frombuffer(f, np.int32) for f, t in zip(features, toxic, strict=True) if t == label]),
-                         minlength=len(table)) for label in (0, 1)]
-    evidence = _evidence(found[0], found[1], n)
-    chosen = np.argsort(-evidence, kind="stable")[:MOST_FEATURES]
-    chosen = chosen[evidence[chosen] >= LEAST_EVIDENCE]
-    for text in swapped:
-        if text is not None:
-            chosen = np.union1d(chosen, _identity_features())
-            break
+    """A weight for every feature number, zero outside ``chosen``, and the bias. Both labels weigh the same in the fit."""
+    table, n = np.zeros(1 << FEATURE_BITS, np.float32), np.bincount(toxic, minlength=2)
     place = np.full(len(table), -1)
     place[chosen] = np.arange(len(chosen))
 
@@ -171,7 +158,7 @@ def _evidence(clean: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> np.ndarray
 
 
 def _identity_features() -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(_distinct_features(pa.array(list(_NEXT_TERM)))), np.int32))
+    return np.unique(np.frombuffer(b"".join(_distinct_features(pa.array(list(_OTHERS)))), np.int32))
 
 
 def _score(table: np.ndarray, bias: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -218,10 +205,56 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, text_column: str = "text") ->
     return docs.mapInArrow(run, docs.schema)
 
 
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many clean and toxic texts of a partition have each feature."""
+    found = np.zeros((2, 1 << FEATURE_BITS), np.int64)
+    for batch in batches:
+        for toxic, features in zip(batch["toxic"].to_pylist(), batch["features"], strict=True):
+            found[toxic, np.frombuffer(features.as_py(), np.int32)] += 1
+    some = np.flatnonzero(found.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(row[some]) for row in found)], ["feature", "clean", "toxic"])
+
+
+def _keep_telling(n: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Features that surely occur more often under one label."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            evidence = _evidence(batch["clean"].to_numpy(), batch["toxic"].to_numpy(), n)
+            yield pa.RecordBatch.from_arrays([batch["feature"].filter(pa.array(evidence >= LEAST_EVIDENCE))], ["feature"])
+    return run
+
+
+def _only(chosen: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        telling = np.zeros(1 << FEATURE_BITS, bool)
+        telling[chosen] = True
+
+        def cut(features: bytes | None) -> bytes | None:
+            return None if features is None else (f := np.frombuffer(features, np.int32))[telling[f]].tobytes()
+        for batch in batches:
+            cuts = [pa.array(map(cut, batch[c].to_pylist()), pa.binary()) for c in ("features", "swapped")]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], *cuts], batch.schema.names)
+    return run
+
+
 def _fit(labels: DataFrame) -> tuple[np.ndarray, float]:
-    examples = labels.where("toxic IN (0, 1)").select(F.col("toxic").cast("int"), "text").mapInArrow(
-        _examples, "toxic int, features binary, swapped binary").toArrow()
-    return fit_weights(examples["toxic"].to_numpy(), examples["features"].to_pylist(), examples["swapped"].to_pylist())
+    """Choose the telling features in Spark, and fetch no others of the labelled texts.
+
+    Without examples of both labels all weights are zero and the bias makes every score 0.
+    """
+    schema = "toxic int, features binary, swapped binary"
+    examples = materialize(labels.where("toxic IN (0, 1)").select(F.col("toxic").cast("int"), "text").mapInArrow(_examples, schema), "examples")
+    sizes = examples.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1), F.count("swapped")).first()
+    n = np.array(sizes[:2])
+    if not n.all():
+        return np.zeros(1 << FEATURE_BITS, np.float32), -np.inf
+    counts = examples.mapInArrow(_count_features, "feature long, clean long, toxic long").groupBy("feature").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    chosen = np.sort(counts.mapInArrow(_keep_telling(n), "feature long").toArrow()["feature"].to_numpy())
+    if sizes[2]:
+        chosen = np.union1d(chosen, _identity_features())
+    rows = examples.mapInArrow(_only(chosen), schema).toArrow()
+    return fit_weights(rows["toxic"].to_numpy(), rows["features"].to_pylist(), rows["swapped"].to_pylist(), chosen)
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> DataFrame:
