@@ -84,6 +84,8 @@ def mix_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), cell.alias("cell"),
                       F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens"),
                       (F.pmod(F.xxhash64(F.lit("mix"), id_column, text_column), F.lit(1 << 40)) / (1 << 40)).alias("chance"))
+    # Topics and words of each text are found once, for the shares and for the draw.
+    row = materialize(row, "topics")
     dimensions = ["source", "language", "topic"]
     cells = row.where("tokens > 0").groupBy("cell").agg(F.sum("tokens").alias("tokens")).select("cell.*", "tokens")
     weights = rake(cells, dimensions, targets).select(F.struct(*dimensions).alias("cell"), (F.col("weight") / F.col("tokens")).alias("ratio"))
