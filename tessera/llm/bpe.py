@@ -27,7 +27,8 @@ from tessera.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 1 << 20
+# Most texts, and most pairs of tokens, whose encoding a Python worker remembers; about a hundred megabytes each at most.
+REMEMBERED = 1 << 19
 
 
 class Vocabulary:
@@ -227,22 +228,29 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, rank_lines: bytes, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, rank_lines: bytes, text_column: str = "text", ids_column: str = "token_ids",
+                 decoded_column: str | None = None) -> DataFrame:
     """Add the token ids of every whole text as little-endian unsigned 32-bit integers in one binary column.
 
     Null and empty texts have no tokens. A column already named ``ids_column`` is replaced; all others,
-    and repeated rows, stay as they are.
+    and repeated rows, stay as they are. With ``decoded_column``, the ids are decoded again in the same pass,
+    and the bytes that come out take the place of the text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(rank_lines)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
-            ids = [vocabulary.encode(text or "").tobytes() for text in batch.column(text_column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, ids_column])
+            ids = [vocabulary.encode(text.as_py() or "") for text in batch.column(text_column)]
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {ids_column: pa.array([i.tobytes() for i in ids], pa.binary())}
+            if decoded_column:
+                del columns[text_column]
+                columns[decoded_column] = pa.array(map(vocabulary.decode, ids), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     docs = docs.drop(ids_column)
-    return docs.mapInArrow(run, docs.withColumn(ids_column, F.lit(b"")).schema)
+    result = docs.withColumn(ids_column, F.lit(b""))
+    return docs.mapInArrow(run, (result.drop(text_column).withColumn(decoded_column, F.lit(b"")) if decoded_column else result).schema)
 
 
 def decode_texts(encoded: DataFrame, rank_lines: bytes, ids_column: str = "token_ids", data_column: str = "decoded") -> DataFrame:
@@ -264,6 +272,6 @@ def token_digests_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return token counts and digests of the ids and of the decoded bytes."""
     ranks = read_ranks()
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return decode_texts(encode_texts(docs, ranks).drop("text"), ranks).select(
+    return encode_texts(docs, ranks, decoded_column="decoded").select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
