@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.storage import materialize
 
+# Bits of the filter that tells likely members, in bitmaps of 32,768 bits: 16 MB in all, whatever the number of members.
+FILTER_BITS = 1 << 27
+
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """The component of every node that has a link, as ``(node, component)``.
@@ -57,3 +60,17 @@ def in_block_pairs(members: DataFrame, group: str, member: str, block_rows: int)
     return (members.join(sizes, group).withColumn("block", own).withColumn("other", other)
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
             .drop("blocks", "other"))
+
+
+def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key is among those of ``members``, and a few others; rows are not shuffled.
+
+    Use it before a join that needs a small part of a wide table, so that the rest never moves. Keys are hashed to one bit each of a
+    filter of fixed size, which every task holds; with very many members it lets more rows through, but never drops one.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bits = members.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket")
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))

@@ -10,8 +10,8 @@ documents form groups. Steps:
    compare as well as long ones.
 2. Equal sets are represented by their smallest id from here on.
 3. Runs of ``BAND_ROWS`` registers are hashed to bands. Documents that share a band with the smallest id
-   of that band are compared by their registers, corrected for chance collisions of compressed
-   registers, and roughly similar ones form cohorts.
+   of that band are compared by ``ROUGH`` registers, corrected for chance collisions of compressed
+   registers, and roughly similar ones form cohorts. Only the texts of cohorts are moved again.
 4. Within each cohort all documents are compared, in blocks: by registers first, then by their full
    shingle sets. Pairs already known to be connected need no second look, so only a spanning set of
    links is written, never all pairs of a group.
@@ -28,14 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.links import connected_components, in_block_pairs
+from tessera.llm.links import connected_components, in_block_pairs, likely_members
 from tessera.llm.storage import materialize
 from tessera.llm.words import Words, mix, split_words
 from tessera.sources.tables import read_table
 
 REGISTERS, BAND_ROWS, MANTISSA_BITS = 240, 6, 10
 BLOCK_ROWS = 1024
-COHORT_SLACK = 0.35
+ROUGH, COHORT_SLACK = 80, 0.35
 DEVIATIONS = 5.0
 _EMPTY = np.uint64(np.iinfo(np.uint64).max)
 _REFILL = mix(np.arange(REGISTERS, dtype=np.uint64), 7) | np.uint64(1)
@@ -87,9 +87,9 @@ def chance_collision(n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
 
 
 def estimated_similarity(agreeing: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """Jaccard estimate from the number of equal registers, corrected for chance collisions."""
+    """Jaccard estimate from the share of equal registers, corrected for chance collisions."""
     chance = chance_collision(np.asarray(n_a, float), np.asarray(n_b, float))
-    return np.clip((agreeing / REGISTERS - chance) / (1 - chance), 0.0, 1.0)
+    return np.clip((agreeing - chance) / (1 - chance), 0.0, 1.0)
 
 
 def _sketch(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -112,10 +112,10 @@ def _roughly_similar(least: float) -> Callable[[Iterator[pa.RecordBatch]], Itera
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, ROUGH)
                     for c in ("registers_a", "registers_b"))
             sizes = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            close = estimated_similarity((a == b).sum(axis=1), *sizes) >= least
+            close = estimated_similarity((a == b).mean(axis=1), *sizes) >= least
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(close)) for c in ("a", "b")], ["a", "b"])
     return run
 
@@ -170,9 +170,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _sketch(shingle_words), "id long, n_shingles long, print_a long, print_b long, registers binary"), "sketches")
     filled = sketches.where("n_shingles > 0")
     prints = ["n_shingles", "print_a", "print_b"]
-    same = filled.groupBy(*prints).agg(F.min("id").alias("first"))
-    unique = same.join(filled.select("id", *prints, "registers"), prints).where("id = first").dropDuplicates(["id", *prints])
-    unique = materialize(unique.select("id", "n_shingles", "registers"), "sketches")
+    unique = materialize(filled.groupBy(*prints).agg(F.min("id").alias("id"), F.first("registers").alias("registers")), "sketches")
+    same = unique.select(*prints, F.col("id").alias("first"))
 
     starts = F.sequence(F.lit(0), F.lit(REGISTERS // BAND_ROWS - 1))
     band = lambda i: F.xxhash64(i, F.substring("registers", 1, 2 * REGISTERS).substr(i * 2 * BAND_ROWS + 1, F.lit(2 * BAND_ROWS)))
@@ -180,15 +179,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = bands.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("most")).where("b < most").select("band", "b")
     pairs = bands.join(shared, "band").where("id != b").select(F.col("id").alias("a"), "b").distinct()
     side = lambda name: unique.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                                      F.col("registers").alias(f"registers_{name}"))
+                                      F.substring("registers", 1, 2 * ROUGH).alias(f"registers_{name}"))
     rough = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(
         _roughly_similar(threshold - COHORT_SLACK), "a long, b long")
 
     cohorts = connected_components(rough).select(F.col("node").alias("id"), F.col("component").alias("cohort"))
+    cohorts = materialize(cohorts, "cohorts")
     members = in_block_pairs(cohorts, "cohort", "id", BLOCK_ROWS)
-    links = (members.join(rows, "id").groupBy("cohort", "low", "high")
+    links = (members.join(likely_members(rows, cohorts, "id"), "id").groupBy("cohort", "low", "high")
              .applyInArrow(_links_in_block_pair(shingle_words, threshold), "a long, b long"))
-    copies = filled.join(same, prints).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    copies = filled.select("id", *prints).join(same, prints).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.union(copies))
     return (sketches.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
             .join(groups.withColumnRenamed("node", "id"), "id", "left")
