@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 
 from tessera.llm.storage import materialize
 from tessera.llm.toxicity import in_fold
-from tessera.llm.words import Words, mix, split_words
+from tessera.llm.words import Words, split_words
 from tessera.sources.tables import read_table
 
 OUTCOMES, DIMENSIONS, NOISE, STEPS = 1024, 32, 8, 250
 # Occurrences that the assumption of no influence from context weighs against a word's own.
 PRIOR, WORD_STEPS = 30.0, 4
+# Largest product of a word's vector with a context's, so that no weight overflows.
+FURTHEST = 20.0
 # Words whose vectors every task holds; rarer ones are looked up by a join.
 HELD_WORDS = 1 << 19
+# Places gathered in a task before they are sorted by word, and added up at a time.
+GATHERED, ADDED = 1 << 21, 1 << 18
 END_WORD = 0
 RARE, END = 0, 1
 
@@ -119,15 +123,37 @@ def _count_steps(held: Held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def _pairs(word: np.ndarray, other: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
-    """Each distinct pair once, with what else belongs to it and its count."""
-    _, first, n = np.unique(mix(word.view(np.uint64)) + other.astype(np.uint64), return_index=True, return_counts=True)
-    return [word[first], other[first], *(m[first] for m in more), n]
+def _grouped(places: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """From places of words, each with an ``other`` number and a key, one row per word with all its numbers.
 
-
-def _count_next(held: Held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How often each outcome follows each word that is no outcome of its own."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Places whose number is negative give a row each, with their key instead.
+    """
+    def rows(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        word, other, key = (np.concatenate(c) for c in zip(*parts, strict=True))
+        away = other < 0
+        order = np.lexsort((other[~away], word[~away]))
+        here = word[~away][order]
+        starts = np.flatnonzero(np.append(True, here[1:] != here[:-1])) if len(here) else np.zeros(0, np.int64)
+        offsets = np.concatenate([starts, np.full(1 + int(away.sum()), len(here))]).astype(np.int32)
+        keyless = np.arange(len(offsets) - 1) < len(starts)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.append(here[starts], word[away])), pa.ListArray.from_arrays(pa.array(offsets), pa.array(other[~away][order].astype(np.int16))),
+            pa.array(np.append(np.zeros(len(starts), np.int64), key[away]), mask=keyless)], ["word", "other", "key"])
+
+    parts, gathered = [], 0
+    for part in places:
+        parts.append(part)
+        gathered += len(part[0])
+        if gathered >= GATHERED:
+            yield rows(parts)
+            parts, gathered = [], 0
+    if parts:
+        yield rows(parts)
+
+
+def _list_next(held: Held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The outcomes that follow each word that is no outcome of its own."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             for words in split_words(batch.column("text")):
                 hashes = words.hashes().view(np.int64)
@@ -135,37 +161,40 @@ def _count_next(held: Held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 before = np.concatenate(_steps(words, np.where(outcomes == RARE, hashes, END_WORD), END_WORD))
                 after = np.append(outcomes, np.full(words.n_texts, END))
                 some = before != END_WORD
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in _pairs(before[some], after[some])], ["word", "other", "n"])
-    return run
+                yield before[some], after[some], before[some]
+    return lambda batches: _grouped(places(batches))
 
 
-def _count_contexts(held: Held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How often each word that is no outcome of its own follows each context; after a word not held, ``other`` is -1 and ``key`` that word."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_contexts(held: Held) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The contexts that each word that is no outcome of its own follows; after a word not held, ``key`` is that word."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             for words in split_words(batch.column("text")):
                 hashes = words.hashes().view(np.int64)
                 at = held.find(hashes)
                 context = _steps(words, np.where(at < len(held.words), held.contexts[at], -1), END)[0]
-                key = np.where(context < 0, _steps(words, hashes, END_WORD)[0], hashes)
                 some = held.outcomes[at] == RARE
-                pair = np.where(context < 0, key, context)[some]
-                word, _, other, key, n = _pairs(hashes[some], pair, context[some], key[some])
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (word, other, key, n)], ["word", "other", "key", "n"])
-    return run
+                yield hashes[some], context[some], _steps(words, hashes, END_WORD)[0][some]
+    return lambda batches: _grouped(places(batches))
 
 
 def _sums(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each word the sum of ``n`` times the table's row ``other``. The input is sorted by word."""
+    """For each word the sum of the table's rows at its numbers ``other``. The input is sorted by word."""
     last, rest = np.zeros(0, np.int64), np.zeros((0, table.shape[1]))
     for batch in batches:
-        if batch.num_rows:
-            words = np.append(last, batch.column("word").to_numpy())
-            rows = np.concatenate([rest, table[batch.column("other").to_numpy()] * batch.column("n").to_numpy()[:, None]])
-            starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            sums = np.add.reduceat(rows, starts)
-            last, rest = words[starts[-1:]], sums[-1:]
-            yield words[starts[:-1]], sums[:-1]
+        words, lists = batch.column("word").to_numpy(), batch.column("other")
+        others, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+        begin = 0
+        while begin < len(words):
+            done = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, done + ADDED, "right")))
+            some = np.append(last, words[begin:end])
+            places = np.concatenate([np.zeros(len(last), np.int64), [len(last)], len(last) + ends[begin:end - 1] - done]).astype(np.int64)
+            starts = np.flatnonzero(np.append(True, some[1:] != some[:-1]))
+            sums = np.add.reduceat(np.concatenate([rest, table[others[done:ends[end - 1]]]]), places[starts])
+            last, rest = some[starts[-1:]], sums[-1:]
+            yield some[starts[:-1]], sums[:-1]
+            begin = end
     yield last, rest
 
 
@@ -208,11 +237,13 @@ def _fit_words(contexts: np.ndarray, share: np.ndarray) -> Callable[[Iterator[pa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, sums in _sums(batches, table):
             n, seen = sums[:, -1:].astype(np.float32), sums[:, :-1].astype(np.float32)
-            vectors = np.zeros_like(seen)
+            vectors, odds = np.zeros_like(seen), np.broadcast_to(share, (len(seen), len(share)))
             for _ in range(WORD_STEPS):
-                odds = np.exp(np.minimum(vectors @ contexts.T, 30)) * share
                 vectors += (seen - n * (odds @ contexts) / odds.sum(axis=1, keepdims=True) - PRIOR * vectors) / (n + PRIOR)
-            bias = -np.log((np.exp(np.minimum(vectors @ contexts.T, 30)) * share).sum(axis=1))
+                product = vectors @ contexts.T
+                shrink = FURTHEST / np.maximum(product.max(axis=1, keepdims=True), FURTHEST)
+                vectors, odds = vectors * shrink, np.exp(product * shrink) * share
+            bias = -np.log(odds.sum(axis=1))
             packed = np.column_stack([vectors, bias]).astype(np.float16)
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n[:, 0].astype(np.int64) if len(n) else np.zeros(0, np.int64)),
                                               pa.array([row.tobytes() for row in packed], pa.binary())], ["word", "n", "vector"])
@@ -331,8 +362,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     follows, groups = step_counts.reshape(2, OUTCOMES, OUTCOMES)
     parameters = _fit(follows)
 
+    listed = "word long, other array<short>, key long"
     by_word = lambda pairs: pairs.repartition("word").sortWithinPartitions("word")
-    chosen = materialize(by_word(texts.mapInArrow(_count_next(held), "word long, other long, n long")).mapInArrow(
+    chosen = materialize(by_word(texts.mapInArrow(_list_next(held), listed).select("word", "other")).mapInArrow(
         _choose_contexts(parameters), "key long, context long, n long"), "word-contexts")
     moved = chosen.groupBy("context").agg(F.sum("n").alias("n")).toArrow()
     share = follows[:, RARE] + 1 / OUTCOMES
@@ -345,8 +377,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     context = F.when(F.col("context") >= 0, F.col("context")).otherwise(F.coalesce("chosen", F.lit(RARE))).cast("long")
 
     contexts = _tell_apart(np.hstack([follows, groups]), share)
-    after = texts.mapInArrow(_count_contexts(held), "word long, other long, key long, n long").withColumnRenamed("other", "context")
-    vectors = materialize(by_word(after.join(chosen, "key", "left").select("word", context.alias("other"), "n")).mapInArrow(
+    after = materialize(texts.mapInArrow(_list_contexts(held), listed), "contexts")
+    looked_up = after.where("key IS NOT NULL").join(chosen, "key", "left").select("word", F.array(F.coalesce("chosen", F.lit(RARE)).cast("short")).alias("other"))
+    vectors = materialize(by_word(after.where("key IS NULL").select("word", "other").union(looked_up)).mapInArrow(
         _fit_words(contexts, share), "word long, n long, vector binary"), "word-vectors")
     frequent = vectors.where(F.col("n") >= least).select("word", "vector").toArrow()
     held.vectors[held.find(frequent["word"].to_numpy())] = _unpacked(frequent["vector"])

@@ -2,6 +2,7 @@ import collections
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -99,3 +100,16 @@ def test_pipeline_keeps_columns_and_odd_rows(spark, sf0001):
             out = stage(spark, some, sf0001)
             assert out.columns[:5] == some.columns
             assert out.count() == some.count()
+
+
+def test_words_of_one_rare_context_keep_finite_vectors():
+    """A frequent word that only ever follows one rare context pulls hardest on its vector."""
+    rng = np.random.default_rng(3)
+    contexts = (rng.standard_normal((likelihood.OUTCOMES, likelihood.DIMENSIONS)) * 2).astype(np.float32)
+    share = np.full(likelihood.OUTCOMES, 1 / likelihood.OUTCOMES)
+    seen = pa.RecordBatch.from_pydict({"word": pa.array([5, 9]), "other": pa.array([[7] * 50_000, [7, 8]], pa.list_(pa.int16()))})
+    fitted = pa.Table.from_batches(list(likelihood._fit_words(contexts, share)(iter([seen]))))
+    vectors = likelihood._unpacked(fitted["vector"])
+    products = vectors[:, :-1] @ contexts.T + vectors[:, -1:]
+    assert fitted["n"].to_pylist() == [50_000, 2]
+    assert np.isfinite(np.exp(products)).all() and products[0].argmax() == 7
