@@ -21,8 +21,6 @@ from tessera.sources.tables import read_table
 # Host, path and verdict of each rule; a rule holds for the host's subdomains too, and the longest that fits decides.
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block")]
-# Size of the segmentation vocabulary and of the classifier: the most frequent words are kept.
-MOST_WORDS = 100_000
 LONGEST_WORD = 24
 _WORD = re.compile(r"[^\W\d_]+|\d+")
 
@@ -49,8 +47,8 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> C
 class Segmenter:
     """Cuts joined words apart by unigram frequencies; unknown words cost more the longer they are."""
 
-    def __init__(self, counts: dict[str, int]) -> None:
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int | None = None) -> None:
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {word: math.log(total / n) for word, n in counts.items()}
         self.unknown = math.log(total) + 1
 
@@ -90,19 +88,30 @@ def _score(weights: dict[str, float], unseen: float, bias: float) -> Callable[[I
     return run
 
 
+def parts_of_urls(url: Column, pages: DataFrame) -> DataFrame:
+    """Every distinct run of up to ``LONGEST_WORD`` letters within the hosts and paths, as ``word``."""
+    address = F.concat_ws(" ", host_of(url), F.lower(path_of(url)))
+    # The look-ahead gives the next letters at each place, so long URLs cost no more per letter than short ones.
+    ahead = pages.select(F.explode(F.regexp_extract_all(address, F.lit(rf"(?=(\p{{L}}{{1,{LONGEST_WORD}}}))"), 1)).alias("ahead")).distinct()
+    begins = F.transform(F.sequence(F.lit(1), F.length("ahead")), lambda n: F.substring("ahead", F.lit(1), n))
+    return ahead.select(F.explode(begins).alias("word")).distinct()
+
+
 def judge_urls(pages: DataFrame, words: DataFrame, rules: list[tuple[str, str, str]] = RULES, id_column: str = "page_id",
                url_column: str = "url") -> DataFrame:
     """Allow or block every URL. ``words`` holds one text column, from which word frequencies are learned.
 
     Returns ``id_column``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict`` and ``score``, the log
     odds for blocking by the classifier, which decides where no rule does. Null URLs and URLs without ``://``
-    have an empty host and path. If the rules never block, or never allow, a URL at hand, the classifier allows all.
+    have an empty host and path. Of all words, tasks hold those that occur within some host or path. If the rules never block, or never allow, a URL at hand, the classifier allows all.
     """
     text = F.lower(F.coalesce(F.col(words.columns[0]), F.lit("")))
-    counts = (words.select(F.explode(F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), 1)).alias("word")).where(F.length("word") <= LONGEST_WORD)
-              .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(MOST_WORDS).toArrow())
-    segmenter = Segmenter(dict(zip(counts["word"].to_pylist(), counts["count"].to_pylist(), strict=True)))
+    counts = materialize(words.select(F.explode(F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), 1)).alias("word")).where(F.length("word") <= LONGEST_WORD)
+                         .groupBy("word").count().where("count > 1"), "word-counts")
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     url = F.col(url_column)
+    useful = counts.join(parts_of_urls(url, pages), "word", "left_semi").toArrow()
+    segmenter = Segmenter(dict(zip(useful["word"].to_pylist(), useful["count"].to_pylist(), strict=True)), total)
     kind = pages.schema[id_column].dataType.simpleString()
     split = materialize(pages.select(F.col(id_column).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))
                         .mapInArrow(_tokenize(segmenter), f"id {kind}, host string, path string, tokens array<string>"), "url-words")
@@ -115,7 +124,7 @@ def judge_urls(pages: DataFrame, words: DataFrame, rules: list[tuple[str, str, s
         per_word = seen.select("blocked", F.explode("tokens").alias("token")).groupBy("token").agg(F.sum("blocked").alias("b"), F.count("*").alias("n"))
         all_b, all_n, kinds = per_word.agg(F.sum("b"), F.sum("n"), F.count("*")).first()
         odds = lambda b, total: math.log((b + 1) / (all_b + kinds + 1)) - math.log((total - b + 1) / (all_n - all_b + kinds + 1))
-        known = per_word.orderBy(F.desc("n"), "token").limit(MOST_WORDS).toArrow().to_pylist()
+        known = per_word.toArrow().to_pylist()
         weights = {row["token"]: odds(row["b"], row["n"]) for row in known}
         unseen, bias = odds(0, 0), math.log(n_blocked / (n - n_blocked))
     scored = split.mapInArrow(_score(weights, unseen, bias), f"id {kind}, host string, path string, tokens array<string>, score double")

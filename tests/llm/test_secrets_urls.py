@@ -4,8 +4,10 @@ import base64
 import gzip
 from urllib.parse import quote
 
+from pyspark.sql import functions as F
+
 from tessera.llm.secrets import find_secrets, scan_documents
-from tessera.llm.urls import Segmenter, judge_urls
+from tessera.llm.urls import LONGEST_WORD, Segmenter, judge_urls, parts_of_urls
 
 PLAIN = "token=abcdef123456"
 
@@ -77,3 +79,12 @@ def test_rules_and_classifier(spark):
     assert (got[0].host, got[0].path, got[3].path, got[7].host, got[8].path) == ("www.example.com", "/en/a", "", "", "")
     assert [got[i].verdict for i in (0, 1, 2, 4, 9, 10)] == ["allow", "block", "allow", "block", "block", "allow"]
     assert judge_urls(pages.limit(0), pages.select("host").limit(0)).count() == 0
+
+
+def test_parts_of_urls_hold_every_word_within_them(spark):
+    long = "ab" * 50_000
+    urls = ["https://Blue-Sky7.org/New/ÉTÉ?q=hidden", f"http://x.net/{long}", "no address", None, ""]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {r.word for r in parts_of_urls(F.col("url"), pages).collect()}
+    runs = ["blue", "sky", "org", "new", "été", "x", "net", long[:60]]
+    assert found == {run[i:j] for run in runs for i in range(len(run)) for j in range(i + 1, min(len(run), i + LONGEST_WORD) + 1)}
