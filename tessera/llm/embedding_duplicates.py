@@ -18,14 +18,24 @@ from pyspark.sql import functions as F
 
 from tessera.llm.links import connected_components, in_block_pairs
 from tessera.llm.storage import materialize
-from tessera.llm.trees import Forest, sample_vectors, usable
+from tessera.llm.trees import SAMPLE_ROWS, Forest, sample_vectors, usable
 from tessera.sources.tables import read_table
 
-TREES, DEPTH, OVERLAP = 3, 6, 0.02
+# Of 200,000 random pairs at cosine 0.95, six trees of six cuts part none, and of 14 cuts 8; three trees part 264.
+TREES, OVERLAP = 6, 0.02
+LEAST_DEPTH, LEAF_ROWS = 6, 1024
 BLOCK_ROWS = 2048
 ROUNDING = 0.002
 
 
+def tree_depth(rows: int) -> int:
+    """As many cuts as leave about ``LEAF_ROWS`` vectors in a leaf, so that the work per vector does not grow with the table.
+
+    There are no more cuts than the sample can tell apart; leaves of still larger tables are compared in more blocks.
+    """
+    return min(max(LEAST_DEPTH, (rows // LEAF_ROWS).bit_length()), SAMPLE_ROWS.bit_length() - 1)
+
+
 def _place(forest: Forest) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +111,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, id_column: str
     sample = sample_vectors(unique)
     if not len(sample):
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    forest = Forest(sample / np.linalg.norm(sample, axis=1, keepdims=True), TREES, DEPTH)
+    forest = Forest(sample / np.linalg.norm(sample, axis=1, keepdims=True), TREES, tree_depth(unique.count()))
     placed = materialize(unique.select("id", "vector").mapInArrow(_place(forest), "id long, leaf long, short binary"), "leaves")
     rough = (in_block_pairs(placed, "leaf", "id", BLOCK_ROWS).groupBy("leaf", "low", "high")
              .applyInArrow(_rough_links(threshold - ROUNDING), "a long, b long"))

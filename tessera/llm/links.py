@@ -69,8 +69,8 @@ def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     filter of fixed size, which every task holds; with very many members it lets more rows through, but never drops one.
     """
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
-    bits = members.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = members.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
     at = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    return (rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket")
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket")
             .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
