@@ -22,29 +22,20 @@ import uuid
 from datetime import datetime, timezone
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from tessera.operators import changes as CH
+from tessera.operators import commands as K
 from tessera.session import fresh_path
 from tessera.sources.tables import read_table
 from tessera.sources.versioned import DEFAULT_CREATED_AT, TableExistsError, VersionedTable, observation
 
 KINDS = ("update", "delete", "merge", "overwrite")
 SOURCE_KINDS = ("merge", "overwrite")
+OPERATIONS = {"update": "UPDATE", "delete": "DELETE", "merge": "MERGE", "overwrite": "WRITE"}
 DEFAULT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
-STAGED_SOURCE_SCHEMA = StructType(
-    [
-        StructField("id", LongType(), True),
-        StructField("number", LongType(), True),
-        StructField("arrived_at", TimestampType(), True),
-        StructField("request_id", LongType(), True),
-    ]
-)
-
-
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "base_ids", ["id"])
 
@@ -273,20 +264,6 @@ WHERE r.arrived_at > c.requested_at
 # The change-command job
 
 
-def stage_sources(spark: SparkSession, merge_rows: DataFrame, commands: DataFrame, uri: str) -> DataFrame:
-    """Write the de-duplicated source rows of merge and overwrite commands, partitioned by command.
-
-    Each command then reads only its own folder instead of scanning all source rows.
-    Every run stages into a new folder, so a resumed run sees the sources of
-    commands added since.
-    """
-    owners = commands.where(F.col("kind").isin(*SOURCE_KINDS)).select("request_id")
-    rows = merge_rows.join(owners, "request_id", "left_semi").dropDuplicates()
-    rows.select("id", "number", "arrived_at", "request_id").write.mode("overwrite").partitionBy("request_id") \
-        .parquet(uri)
-    return spark.read.schema(STAGED_SOURCE_SCHEMA).parquet(uri)
-
-
 def _resume_position(table: VersionedTable) -> tuple | None:
     """(requested_at, request_id) of the last command already applied or skipped, if any."""
     done = table.history().where(F.col("request_id").isNotNull()).select(
@@ -296,222 +273,80 @@ def _resume_position(table: VersionedTable) -> tuple | None:
     return None if last is None else (last["at"], last["request_id"])
 
 
-LOOKAHEAD = 256
+LOOKAHEAD = 8192
 LATE = "late"
 
 
-def probe_keys(window: list) -> list[tuple]:
-    """The (kind, value) checks a window needs: ('u', match_id) per update, ('d', modulus) per delete."""
-    keys: dict = {}
-    for c in window:
-        if c["kind"] == "update" and c["match_id"] is not None:
-            keys[("u", c["match_id"])] = None
-        elif c["kind"] == "delete" and c["modulus"] not in (None, 0):
-            keys[("d", c["modulus"])] = None
-    return list(keys)
-
-
-def probe_counts(keys: list[tuple]) -> list[Column]:
-    """One ``count_if`` per probe key: rows an update would match or a delete would remove."""
-    exprs = []
-    for i, (tag, value) in enumerate(keys):
-        condition = (F.col("id") == F.lit(value).cast("long")) if tag == "u" else \
-            CH.id_remainder_is_zero(F.col("id"), F.lit(value).cast("long"))
-        exprs.append(F.count_if(CH.is_true(condition)).alias(f"p{i}"))
-    return exprs
-
-
-def _first_known_change(window: list, known: dict) -> int:
-    """Index of the first command known to change the table without a check (else the window's length)."""
-    for i, c in enumerate(window):
-        if c["kind"] == "overwrite":
-            return i
-        key = ("u", c["match_id"]) if c["kind"] == "update" else ("d", c["modulus"]) if c["kind"] == "delete" else None
-        if key is not None and known.get(key, 0) > 0:
-            return i
-    return len(window)
-
-
-def evaluate_window(current: DataFrame, window: list, sources: DataFrame, known: dict | None = None) -> dict:
-    """Decide, against one version, what each command of ``window`` would do.
-
-    Returns request_id -> (verdict, count): 'apply' with the rows an update or
-    delete touches, or 'no_change' / 'ambiguous_match' / 'unknown_kind'.
-    One job answers for the whole window: updates are counted with one ``isin``
-    filter that reaches the Parquet scan, deletes with one ``count_if`` per
-    distinct modulus, and merges are checked for source rows and for a row
-    that two different source rows would match (reading only those commands'
-    staged source folders). Merges and overwrites report a count of -1.
-    ``known`` holds probe counts already gathered for this version (while it
-    was written); only the missing ones are computed, and merges after the
-    first command known to change the table are left 'unchecked' (they are
-    evaluated again against the version that command makes).
+def command_events(table_rows: DataFrame, window: list, sources: DataFrame) -> DataFrame:
+    """What the commands of ``window``, placed from 1, do to each id they name; the table's rows arrive at place 0."""
+    spark, none = table_rows.sparkSession, F.lit(None).cast("long")
+    placed = [(place, c["request_id"], K.ARRIVED if c["kind"] == "overwrite" else K.MERGED)
+              for place, c in enumerate(window, 1) if c["kind"] in SOURCE_KINDS]
+    updates = [(c["match_id"], place, c["addend"]) for place, c in enumerate(window, 1)
+               if c["kind"] == "update" and c["match_id"] is not None]
+    owners = F.broadcast(spark.createDataFrame(placed, "place long, request_id long, event int"))
+    mine = sources.join(owners.select("request_id").distinct(), "request_id", "left_semi").distinct().join(owners, "request_id")
+    counted = [
+        table_rows.groupBy("id").agg(F.count("*").alias("copies")).select("id", F.lit(0).cast("long").alias("place"), F.lit(K.ARRIVED).alias("event"), "copies", none.alias("value")),
+        mine.groupBy("id", "place", "event").agg(F.count("*").alias("copies"), F.first("number").alias("value")),
+        spark.createDataFrame(updates, "id long, place long, value long").select("id", "place", F.lit(K.UPDATED).alias("event"), none.alias("copies"), "value"),
+    ]
+    return counted[0].unionByName(counted[1]).unionByName(counted[2])
+
+
+def window_outcome(window: list, spans: DataFrame, refused: set, state: dict) -> tuple[list[dict], list[tuple]]:
+    """History rows of the versions that ``window`` makes after ``state``, and the commands that make none, with the reason.
+
+    Rows that a command changes or removes end at its place, and those it brings begin there, so their counts tell all.
     """
-    known = known or {}
-    verdicts: dict = {}
-    match_ids, moduli = set(), set()
-    for c in window:
-        kind = c["kind"]
-        if kind not in KINDS:
-            verdicts[c["request_id"]] = ("unknown_kind", 0)
-        elif kind == "update" and c["match_id"] is not None and ("u", c["match_id"]) not in known:
-            match_ids.add(c["match_id"])
-        elif kind == "delete" and c["modulus"] not in (None, 0) and ("d", c["modulus"]) not in known:
-            moduli.add(c["modulus"])
-    parts = []
-    if match_ids:
-        parts.append(current.where(F.col("id").isin(sorted(match_ids))).groupBy("id")
-                     .agg(F.count(F.lit(1)).alias("n")).select(F.lit("u").alias("tag"), F.col("id").alias("key"), "n"))
-    if moduli:
-        ordered = sorted(moduli)
-        totals = current.agg(*[
-            F.count_if(CH.is_true(CH.id_remainder_is_zero(F.col("id"), F.lit(m).cast("long")))).alias(f"m{i}")
-            for i, m in enumerate(ordered)
-        ])
-        parts.append(totals.select(F.explode(F.array(*[
-            F.struct(F.lit("d").alias("tag"), F.lit(m).cast("long").alias("key"), F.col(f"m{i}").alias("n"))
-            for i, m in enumerate(ordered)
-        ])).alias("t")).select("t.*"))
-    merges = [c["request_id"] for c in window[:_first_known_change(window, known)] if c["kind"] == "merge"]
-    if merges:
-        src = sources.where(F.col("request_id").isin(merges))
-        multi = src.where(F.col("id").isNotNull()).groupBy("request_id", "id").agg(F.count(F.lit(1)).alias("n")) \
-            .where(F.col("n") > 1).join(current.where(F.col("id").isNotNull()).select("id"), "id", "left_semi")
-        parts.append(src.select(F.lit("present").alias("tag"), F.col("request_id").alias("key"), F.lit(1).cast("long")
-                                .alias("n")).distinct())
-        parts.append(multi.select(F.lit("ambiguous").alias("tag"), F.col("request_id").alias("key"),
-                                  F.lit(1).cast("long").alias("n")).distinct())
-    counts = dict(known)
-    if parts:
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part)
-        counts.update({(r.tag, r.key): r.n for r in union.collect()})
-    present = {key for tag, key in counts if tag == "present"}
-    ambiguous = {key for tag, key in counts if tag == "ambiguous"}
-    for c in window:
-        r, kind = c["request_id"], c["kind"]
-        if r in verdicts:
+    ends = F.explode(F.array(F.struct(F.col("first").alias("place"), F.col("copies").alias("begun"), F.lit(0).alias("ended")),
+                             F.struct(F.col("ended").alias("place"), F.lit(0).alias("begun"), F.col("copies").alias("ended"))))
+    counts = spans.select(ends.alias("e")).select("e.*").where("place > 0").groupBy("place").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+    found = {r.place: (r.begun, r.ended) for r in counts.collect()}
+    versions, skips, version, live = [], [], state["version"], state["live_rows"]
+    for place, c in enumerate(window, 1):
+        kind, (begun, ended) = c["kind"], found.get(place, (0, 0))
+        reason = "unknown_kind" if kind not in KINDS else "ambiguous_match" if place in refused else \
+            "no_change" if kind != "overwrite" and not begun + ended else None
+        if reason is not None:
+            skips.append((c["request_id"], kind, c["requested_at"], reason))
             continue
-        if kind == "update" or kind == "delete":
-            key = ("u", c["match_id"]) if kind == "update" else ("d", c["modulus"])
-            n = counts.get(key, 0)
-            verdicts[r] = ("apply", n) if n else ("no_change", 0)
-        elif kind == "merge":
-            if r not in merges:
-                verdicts[r] = ("unchecked", 0)
-            elif r not in present:
-                verdicts[r] = ("no_change", 0)
-            elif r in ambiguous:
-                verdicts[r] = ("ambiguous_match", 0)
-            else:
-                verdicts[r] = ("apply", -1)
-        else:
-            verdicts[r] = ("apply", -1)
-    return verdicts
-
-
-def apply_change(table: VersionedTable, state: dict, command, touched: int, sources: DataFrame,
-                 skipped_before: list | None = None, probes: list[tuple] | None = None) -> tuple[dict, dict]:
-    """Write the version made by one command already known to change the table.
-
-    ``skipped_before`` are commands skipped since the last version; they are
-    logged in the same write as the new version. ``probes`` are checks of the
-    commands still pending, counted on the new version's rows while they are
-    written. Returns the new history row and the probe counts.
-    """
-    r, kind, at = command["request_id"], command["kind"], command["requested_at"]
-    skips = {"skipped_before": skipped_before or []}
-    probes = probes or []
-    probe_obs = observation("probes") if probes else None
-
-    def probed(rows: DataFrame) -> DataFrame:
-        return rows.observe(probe_obs, *probe_counts(probes)) if probe_obs is not None else rows
-
-    def found() -> dict:
-        if probe_obs is None:
-            return {}
-        values = probe_obs.get
-        return {key: values[f"p{i}"] for i, key in enumerate(probes)}
-
-    current = table.read(state["version"], verify=False)
-    if kind == "update":
-        condition = F.col("id") == F.lit(command["match_id"]).cast("long")
-        changed = CH.update_where(current, condition, {"id": F.col("id") + F.lit(command["addend"]).cast("long")})
-        row = table.commit(probed(changed), "UPDATE", at, request_id=r, base=state,
-                           metrics={"updated": touched, "live": state["live_rows"]}, **skips)
-        return row, found()
-    if kind == "delete":
-        condition = CH.id_remainder_is_zero(F.col("id"), F.lit(command["modulus"]).cast("long"))
-        row = table.commit(probed(CH.delete_where(current, condition)), "DELETE", at, request_id=r, base=state,
-                           metrics={"deleted": touched, "live": state["live_rows"] - touched}, **skips)
-        return row, found()
-    if kind == "merge":
-        source = sources.where(F.col("request_id") == F.lit(r)).select("id", "number", "arrived_at")
-        obs = observation("merge")
-        rows = CH.merge_flagged(current, source, "id", "number").observe(
-            obs, F.count_if(CH.UPDATED).alias("updated"), F.count_if(CH.INSERTED).alias("inserted"),
-            F.count(F.lit(1)).alias("live"),
-        ).select("id")
-        row = table.commit(probed(rows), "MERGE", at, request_id=r, observation=obs, base=state, **skips)
-        return row, found()
-    source = sources.where(F.col("request_id") == F.lit(r)).select("id")
-    obs = observation("overwrite")
-    rows = source.observe(obs, F.count(F.lit(1)).alias("inserted"))
-    row = table.commit(probed(rows), "WRITE", at, request_id=r, observation=obs, base=state,
-                       metrics={"deleted": state["live_rows"], "updated": 0}, **skips)
-    return row, found()
-
-
-def apply_commands(table: VersionedTable, state: dict, commands, sources: DataFrame,
-                   lookahead: int = LOOKAHEAD) -> dict:
-    """Apply ``commands`` (an iterator in application order) one version at a time.
-
-    A window of upcoming commands is evaluated against the latest version in
-    one pass; leading commands that would not change it are recorded as
-    skipped without further work, the first that does is applied, and the rest
-    of the window is evaluated again against the new version. The update and
-    delete checks of that rest are counted while the new version is written,
-    so only merges (and commands newly read into the window) need another
-    pass. Skip records are logged together with the next version's row (or
-    at the end of a window without one), so a resumed run never loses one: a skipped command
-    re-evaluated after a stop is skipped again.
+        live += begun - ended
+        removed = ended if kind in ("delete", "overwrite") else 0
+        versions.append({
+            "version": version + 1, "request_id": c["request_id"], "operation": OPERATIONS[kind], "committed_at": c["requested_at"],
+            "read_version": version, "rows_updated": ended - removed, "rows_deleted": removed,
+            "rows_inserted": begun - ended + removed, "live_rows": live, "source_batch": None, "place": place,
+        })
+        version += 1
+    return versions, skips
+
+
+def apply_commands(table: VersionedTable, state: dict, commands, sources: DataFrame, lookahead: int = LOOKAHEAD) -> dict:
+    """Apply ``commands`` (an iterator in application order), ``lookahead`` of them at a time.
+
+    Each window of commands is worked out for all of the table's ids at once (see ``tessera.operators.commands``). Its versions
+    are written together, each row once, and then logged with its skipped commands in one write. A run that stops before
+    that write leaves the table as it was before the window. Exact repeats in ``sources`` count once.
     """
-    window: list = []
-    skips: list = []
-    known: dict = {}
-    exhausted = False
-    while True:
-        while not exhausted and len(window) < lookahead:
-            nxt = next(commands, None)
-            if nxt is None:
-                exhausted = True
-            else:
-                window.append(nxt)
-        if not window:
-            break
-        verdicts = evaluate_window(table.read(state["version"], verify=False), window, sources, known)
-        known = {}
-        applied_at = None
-        for i, command in enumerate(window):
-            verdict, touched = verdicts[command["request_id"]]
-            if verdict != "apply":
-                skips.append((command["request_id"], command["kind"], command["requested_at"], verdict))
-                continue
-            state, known = apply_change(table, state, command, touched, sources, skips,
-                                        probe_keys(window[i + 1:]))
-            skips = []
-            applied_at = i
-            break
-        if applied_at is None:
-            table.record_skips(skips)
-            skips = []
-        window = [] if applied_at is None else window[applied_at + 1:]
+    spark = table.spark
+    while window := list(islice(commands, lookahead)):
+        work = f"{table.root}/work/{uuid.uuid4().hex}"
+        removing = K.Commands()
+        for place, c in enumerate(window, 1):
+            if c["kind"] == "overwrite":
+                removing.overwrites.append(place)
+            elif c["kind"] == "delete" and c["modulus"]:
+                removing.deletes.setdefault(c["modulus"], []).append(place)
+        command_events(table.rows_of(state), window, sources).write.parquet(f"{work}/events")
+        spans, refused = K.spans_of_ids(spark, spark.read.parquet(f"{work}/events"), removing, work)
+        state = table.commit_spans(spans, lambda written: window_outcome(window, written, refused, state), state)
     return state
 
 
 def run_change_job(spark: SparkSession, data_dir: str, root: str | None = None, resume: bool = False,
-                   created_at: datetime = DEFAULT_CREATED_AT, lookahead: int = LOOKAHEAD) -> VersionedTable:
+                   created_at: datetime = DEFAULT_CREATED_AT, lookahead: int = LOOKAHEAD,
+                   source_table: str = "merge_rows") -> VersionedTable:
     """Create the table from the base rows and apply every change command in order.
 
     With ``resume``, an existing table at ``root`` continues after the last
@@ -539,9 +374,8 @@ def run_change_job(spark: SparkSession, data_dir: str, root: str | None = None,
         state = table.latest()
     else:
         state = table.create(_base(spark, data_dir), created_at, check_exists=root is not None)
-    sources = stage_sources(spark, _merge_rows(spark, data_dir), pending, f"{table.root}/sources/{uuid.uuid4().hex}")
     ordered = pending.orderBy("requested_at", "request_id").toLocalIterator()
-    apply_commands(table, state, ordered, sources, lookahead)
+    apply_commands(table, state, ordered, _merge_rows(spark, data_dir, source_table), lookahead)
     return table
 
 
@@ -554,9 +388,10 @@ def finished_table(spark: SparkSession, data_dir: str, root: str | None = None)
     return run_change_job(spark, data_dir, root)
 
 
-def apply_change_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def apply_change_requests(spark: SparkSession, data_dir: str, root: str | None = None,
+                          source_table: str = "upsert_rows") -> DataFrame:
     """Rows of the latest version after every change command."""
-    return run_change_job(spark, data_dir, root).read()
+    return run_change_job(spark, data_dir, root, source_table=source_table).read()
 
 
 def change_request_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from tessera.streaming.sinks import file_stream
 SOURCE_ROWS = StructType([StructField(c, LongType()) for c in ("row_id", "request_id", "id", "number")] + [StructField("arrived_at", TimestampType())])
 BATCH = StructField("batch_id", LongType())
 COUNTS = ["rows_updated", "rows_inserted", "rows_deleted"]
-OUTCOMES = "request_id long, requested_at timestamp, version long, reason string, rows_updated long, rows_inserted long, rows_deleted long, live_rows long, snapshot string"
+OUTCOMES = "request_id long, requested_at timestamp, version long, reason string, rows_updated long, rows_inserted long, rows_deleted long, live_rows long, snapshot string, place long"
 ORDER = ("requested_at", "request_id")
 
 
@@ -78,14 +78,11 @@ class OutcomeLog:
         last = decided.where("version IS NOT NULL").orderBy(F.desc("version")).first()
         state = last.asDict() if last else self.start
         run = f"{self.root}/runs/{batch_id}-{uuid.uuid4().hex}"
-        table = VersionedTable(self.spark, f"{run}/table", branch_of=(state["version"], last["snapshot"] if last else self.base_path))
-        # Sorted by command, so that each command reads only its own part.
-        (self.arrived(batch_id).join(pending.select("request_id"), "request_id", "left_semi").repartitionByRange("request_id", "id")
-         .sortWithinPartitions("request_id").write.parquet(f"{run}/sources"))
-        apply_commands(table, state, pending.orderBy(*ORDER).toLocalIterator(), self.spark.read.parquet(f"{run}/sources"))
-        made = F.when(F.col("version").isNotNull(), F.concat(F.lit(f"{table.root}/snapshots/version="), F.col("version").cast("string")))
+        table = VersionedTable(self.spark, f"{run}/table", branch_of=(state["version"], last["snapshot"], last["place"]) if last else (0, self.base_path))
+        apply_commands(table, state, pending.orderBy(*ORDER).toLocalIterator(), self.arrived(batch_id))
+        made = F.when(F.col("version").isNotNull(), F.concat(F.lit(f"{table.root}/spans/version="), F.col("stored_with").cast("string")))
         table.log().select("request_id", F.coalesce("requested_at", "committed_at").alias("requested_at"), "version", "reason", *COUNTS, "live_rows",
-                           made.alias("snapshot")).write.mode("overwrite").parquet(f"{self.root}/outcomes/batch_id={batch_id}")
+                           made.alias("snapshot"), "place").write.mode("overwrite").parquet(f"{self.root}/outcomes/batch_id={batch_id}")
 
     def by_source_command(self) -> DataFrame:
         """One row for every merge and overwrite command: its source rows, late ones among them, and its outcome."""
