@@ -37,3 +37,9 @@ def test_source_rows_come_from_the_table_named(spark, tmp_path):
     write_tables(tmp_path, [1, 2], [{"request_id": 1, "kind": "merge", "day": 1}], [(1, 2, 20, 1)])
     (tmp_path / "merge_rows.parquet").unlink()
     assert ids(V.apply_change_requests(spark, str(tmp_path))) == Counter([1, 20])
+
+
+def test_history(spark, done):
+    data, root, _, (_, history, _) = done
+    rows = V.change_request_history(spark, str(data), root).orderBy("version").collect()
+    assert [(r.version, r.request_id, r.operation, r.rows_updated, r.rows_deleted, r.rows_inserted, r.live_rows) for r in rows] == history
