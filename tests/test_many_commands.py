@@ -43,3 +43,11 @@ def test_history(spark, done):
     data, root, _, (_, history, _) = done
     rows = V.change_request_history(spark, str(data), root).orderBy("version").collect()
     assert [(r.version, r.request_id, r.operation, r.rows_updated, r.rows_deleted, r.rows_inserted, r.live_rows) for r in rows] == history
+
+
+def test_outcomes(spark, done):
+    data, root, _, (versions, history, skipped) = done
+    rows = V.change_request_outcomes(spark, str(data), root).collect()
+    assert sum(r.commands for r in rows if r.outcome == "version") == len(versions) - 1
+    assert sum(r.commands for r in rows if r.outcome != "version") == len(skipped)
+    assert sum(r.rows_changed for r in rows) == sum(sum(h[3:6]) for h in history[1:])
