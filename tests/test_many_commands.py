@@ -51,3 +51,10 @@ def test_outcomes(spark, done):
     assert sum(r.commands for r in rows if r.outcome == "version") == len(versions) - 1
     assert sum(r.commands for r in rows if r.outcome != "version") == len(skipped)
     assert sum(r.rows_changed for r in rows) == sum(sum(h[3:6]) for h in history[1:])
+
+
+def test_rows_at_a_time(spark, done):
+    data, root, table, (versions, history, _) = done
+    at = datetime(2026, 1, 1, 5, tzinfo=timezone.utc) + timedelta(days=70)
+    newest = max(h[0] for h in history if (h[1] or 0) <= 70)
+    assert ids(V.read_timestamp_as_of(spark, str(data), at, root)) == Counter(versions[newest])
