@@ -58,3 +58,10 @@ def test_rows_at_a_time(spark, done):
     at = datetime(2026, 1, 1, 5, tzinfo=timezone.utc) + timedelta(days=70)
     newest = max(h[0] for h in history if (h[1] or 0) <= 70)
     assert ids(V.read_timestamp_as_of(spark, str(data), at, root)) == Counter(versions[newest])
+
+
+@pytest.mark.parametrize("share", [0, 0.3, 0.6, 0.9])
+def test_rows_of_a_version(spark, done, share):
+    data, root, _, (versions, _, _) = done
+    version = int(share * len(versions))
+    assert ids(V.read_version_as_of(spark, str(data), version, root)) == Counter(versions[version])
