@@ -65,3 +65,9 @@ def test_rows_of_a_version(spark, done, share):
     data, root, _, (versions, _, _) = done
     version = int(share * len(versions))
     assert ids(V.read_version_as_of(spark, str(data), version, root)) == Counter(versions[version])
+
+
+def test_skipped(spark, done):
+    data, root, _, (_, _, skipped) = done
+    assert set(skipped.values()) == {"ambiguous_match", "no_change"}
+    assert {r.request_id: r.reason for r in V.skipped_change_requests(spark, str(data), root).collect()} == skipped
