@@ -71,3 +71,10 @@ def test_skipped(spark, done):
     data, root, _, (_, _, skipped) = done
     assert set(skipped.values()) == {"ambiguous_match", "no_change"}
     assert {r.request_id: r.reason for r in V.skipped_change_requests(spark, str(data), root).collect()} == skipped
+
+
+def test_difference_of_versions(spark, done):
+    data, root, _, (versions, _, _) = done
+    a, b = Counter(versions[20]), Counter(versions[-1])
+    rows = V.version_row_diff(spark, str(data), 20, root=root).collect()
+    assert {r.id: (r.rows_in_a, r.rows_in_b) for r in rows} == {i: (a[i], b[i]) for i in a | b if a[i] != b[i]}
