@@ -78,3 +78,10 @@ def test_difference_of_versions(spark, done):
     a, b = Counter(versions[20]), Counter(versions[-1])
     rows = V.version_row_diff(spark, str(data), 20, root=root).collect()
     assert {r.id: (r.rows_in_a, r.rows_in_b) for r in rows} == {i: (a[i], b[i]) for i in a | b if a[i] != b[i]}
+
+
+def test_storage_of_versions_that_share_files(spark, done):
+    data, root, _, (versions, _, _) = done
+    report = {r.version: r for r in V.version_storage_report(spark, str(data), root).collect()}
+    assert {v: r.rows for v, r in report.items()} == {v: len(rows) for v, rows in enumerate(versions)}
+    assert all(r.bytes > 0 and r.data_files > 0 for r in report.values() if r.rows)
