@@ -426,7 +426,7 @@ def change_request_outcomes(spark: SparkSession, data_dir: str, root: str | None
 
 
 def version_storage_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Per version after the change job: data files, bytes and rows of its snapshot, to size snapshot costs."""
+    """Per version after the change job: data files holding its rows, their bytes (files can be shared) and its rows."""
     return finished_table(spark, data_dir, root).storage()
 
 
