@@ -10,13 +10,12 @@ after the other.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,8 @@ MERGED, UPDATED, ARRIVED = range(3)
 EVENTS = ["id", "place", "event", "copies", "value"]
 SPANS = "id long, copies long, first long, ended long"
 EFFECTS = "id long, copies long, place long, new_id long, clash boolean"
+NEVER = np.iinfo(np.int64).max
+TOGETHER = 100_000  # events followed at a time
 
 
 @dataclass
@@ -35,8 +36,63 @@ class Commands:
     overwrites: list[int] = field(default_factory=list)
 
 
-def _values(column: pa.Array) -> list:
-    return column.to_pylist() if column.null_count else column.to_numpy().tolist()
+def _next_removals(commands: Commands, ids: np.ndarray, known: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each event, the place of the next command after it that removes its id without naming it, or NEVER."""
+    def after(removing: list[int], places: np.ndarray) -> np.ndarray:
+        removing = np.array([*removing, NEVER], np.int64)
+        return removing[np.searchsorted(removing, places, side="right")]
+
+    found = after(commands.overwrites, places)
+    for modulus, removing in commands.deletes.items():
+        hit = np.flatnonzero(known & (ids % modulus == 0))
+        found[hit] = np.minimum(found[hit], after(removing, places[hit]))
+    return found
+
+
+def _starts(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each event is the first of its id."""
+    return np.concatenate([[True], (ids[1:] != ids[:-1]) | (known[1:] != known[:-1])])
+
+
+def _follow_ids(events: pa.RecordBatch, commands: Commands, refused: np.ndarray, spans: bool) -> list[pa.Array]:
+    """Follow all ids of ``events`` at once; every id has all of its events there."""
+    filled = [pc.fill_null(events.column(name), 0).to_numpy(zero_copy_only=False) for name in EVENTS]
+    ids, place, event, copies, value = filled
+    known = events.column("id").is_valid().to_numpy(zero_copy_only=False)
+    index, starts, removal = np.arange(len(ids)), _starts(ids, known), _next_removals(commands, ids, known, place)
+    arrived, updated = event == ARRIVED, known & (event == UPDATED)
+    merged, several = event == MERGED, copies > 1
+    allowed = merged & ~np.isin(place, refused)
+    # An id has rows before an event as the last one that settled this left it, and each merge of one row since turned that round.
+    fills, turns = arrived | (allowed & (several | ~known)), allowed & known & ~several
+    cleared = starts | np.concatenate([[True], removal[:-1] <= place[1:]])
+    settled = np.maximum.accumulate(np.where(fills | updated, 2 * index + 1, -1))
+    settled = np.maximum(np.maximum.accumulate(np.where(cleared, 2 * index, -1)), np.concatenate([[-1], settled[:-1]]))
+    turned = np.cumsum(turns) - turns
+    held = ((settled % 2 == 1) & fills[settled // 2]) ^ ((turned - turned[settled // 2]) % 2 == 1)
+
+    begins = np.flatnonzero(arrived | (allowed & ~(held & known)))
+    moves = held & (turns | updated)
+    # Rows stay until their id next moves or is removed.
+    following = np.append(np.minimum.accumulate(np.where(moves, index, len(ids))[::-1])[::-1], len(ids))[begins + 1]
+    group = np.append(np.cumsum(starts), 0)
+    moved = np.where(group[following] == group[begins], np.append(place, NEVER)[following], NEVER)
+    new_id = np.where(updated, ids + value, value)
+    too_large = updated & (((ids ^ new_id) & (value ^ new_id)) < 0)
+    if spans:
+        if (moves & too_large).any():
+            i = np.flatnonzero(moves & too_large)[0]
+            raise OverflowError(f"id {ids[i]} plus {value[i]} is no 64-bit number")
+        ended = np.minimum(moved, removal[begins])
+        return [pa.array(ids[begins], mask=~known[begins]), pa.array(copies[begins]), pa.array(place[begins]), pa.array(ended, mask=ended == NEVER)]
+    total = np.zeros(len(ids), np.int64)
+    with_id = moved < removal[begins]
+    np.add.at(total, following[with_id], copies[begins[with_id]])
+    clash = merged & known & several & held
+    rows = np.flatnonzero(moves | clash)
+    # A number that is too large may come from a wrong guess.
+    nowhere = clash | too_large | ~events.column("value").is_valid().to_numpy(zero_copy_only=False)
+    return [pa.array(ids[rows]), pa.array(total[rows]), pa.array(place[rows]), pa.array(new_id[rows], mask=nowhere[rows]), pa.array(clash[rows])]
 
 
 def _follow(commands: Commands, refused: frozenset, spans: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -45,79 +101,29 @@ def _follow(commands: Commands, refused: frozenset, spans: bool) -> Callable[[It
     Gives the spans of places for which rows were there (``SPANS``), or else where they moved and which merges matched one row
     with several source rows (``EFFECTS``).
     """
-    names = [part.split() for part in (SPANS if spans else EFFECTS).split(", ")]
-    schema = pa.schema([(name, pa.bool_() if kind == "boolean" else pa.int64()) for name, kind in names])
+    names = [part.split()[0] for part in (SPANS if spans else EFFECTS).split(", ")]
+    places = np.array(sorted(refused), np.int64)
 
-    def divisors(ids: pa.Array) -> list[tuple]:
-        found: list[tuple] = [()] * len(ids)
-        known, numbers = ids.is_valid().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()
-        for m in commands.deletes:
-            for i in np.flatnonzero(known & (numbers % m == 0)).tolist():
-                found[i] += (m,)
-        return found
+    def followed(events: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(_follow_ids(events, commands, places, spans), names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, moduli, seen = None, (), -1
-        held: list[tuple[int, int]] = []  # (first place, copies) of the rows that the current id has now
-        out: list[tuple] = []
-
-        @lru_cache(maxsize=10_000)
-        def removals(moduli: tuple) -> list[int]:
-            return sorted({*commands.overwrites, *(place for m in moduli for place in commands.deletes[m])})
-
-        def end(place: int | None) -> None:
-            if spans:
-                out.extend((current, copies, first, place) for first, copies in held)
-            held.clear()
-
-        def remove(until: float) -> None:
-            ends = removals(moduli)
-            i = bisect_right(ends, seen)
-            if i < len(ends) and ends[i] <= until:
-                end(ends[i])
-
-        def finish() -> None:
-            if held:
-                remove(float("inf"))
-                end(None)
-
-        def written() -> pa.RecordBatch:
-            columns = zip(*out) if out else [()] * len(schema)
-            batch = pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-            out.clear()
-            return batch
-
+        waiting, rows, enough = [], 0, TOGETHER
         for batch in batches:
-            columns = [_values(batch.column(name)) for name in EVENTS]
-            for id_, place, event, copies, value, divided_by in zip(*columns, divisors(batch.column("id"))):
-                if id_ != current:
-                    finish()
-                    current, moduli, seen = id_, divided_by, -1
-                if held:
-                    remove(place)
-                seen = place
-                if event == ARRIVED or id_ is None:
-                    if event == ARRIVED or place not in refused:
-                        held.append((place, copies))
-                elif event == MERGED and held and copies > 1:
-                    if not spans:
-                        out.append((id_, 0, place, None, True))
-                elif event == MERGED and place in refused:
-                    continue
-                elif held:
-                    new_id = value if event == MERGED or value is None else id_ + value
-                    if new_id is not None and not -(2**63) <= new_id < 2**63:
-                        if spans:
-                            raise OverflowError(f"id {id_} plus {value} is no 64-bit number")
-                        new_id = None  # may be a wrong guess
-                    if not spans:
-                        out.append((id_, sum(n for _, n in held), place, new_id, False))
-                    end(place)
-                elif event == MERGED:
-                    held.append((place, copies))
-            yield written()
-        finish()
-        yield written()
+            waiting.append(batch)
+            rows += batch.num_rows
+            if rows < enough:
+                continue
+            # The last id may go on in the next batch.
+            events = pa.concat_batches(waiting)
+            ids = events.column("id")
+            last = int(np.flatnonzero(_starts(pc.fill_null(ids, 0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)))[-1])
+            if last:
+                yield followed(events.slice(0, last))
+            waiting, rows = [events.slice(last)], events.num_rows - last
+            enough = TOGETHER + 2 * rows
+        if rows:
+            yield followed(pa.concat_batches(waiting))
 
     return run
 

@@ -1,10 +1,14 @@
 """Long runs of change commands: every version is readable, but none costs a snapshot or a Spark job of its own."""
 
+import time
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tessera.operators import commands as K
 from tessera.plans import versioned as V
 from tests.test_versioned import ids, model_change_job, table_rows, write_tables
 
@@ -85,3 +89,20 @@ def test_storage_of_versions_that_share_files(spark, done):
     report = {r.version: r for r in V.version_storage_report(spark, str(data), root).collect()}
     assert {v: r.rows for v, r in report.items()} == {v: len(rows) for v, rows in enumerate(versions)}
     assert all(r.bytes > 0 and r.data_files > 0 for r in report.values() if r.rows)
+
+
+def test_many_events_are_followed_together():
+    """A million rows that a merge moves and half of which a delete then removes, also where an id's events lie in two batches."""
+    ids = np.repeat(np.arange(1_000_000), 2)
+    merge = np.arange(len(ids)) % 2 == 1
+    events = pa.record_batch([
+        pa.array(ids), pa.array(np.where(merge, 1, 0)), pa.array(np.where(merge, K.MERGED, K.ARRIVED)), pa.array(np.ones(len(ids), np.int64)),
+        pa.array(ids + 5, mask=~merge)], names=K.EVENTS)
+    batches = [events.slice(start, 9_999) for start in range(0, len(ids), 9_999)]
+    before = time.process_time()
+    effects = pa.Table.from_batches(K._follow(K.Commands({2: [2]}), frozenset(), False)(iter(batches)))
+    kept = pa.Table.from_batches(K._follow(K.Commands({2: [2]}), frozenset({1}), True)(iter(batches)))
+    assert time.process_time() - before < 4
+    assert effects.num_rows == kept.num_rows == 1_000_000
+    assert effects["new_id"].to_numpy().tolist() == list(range(5, 1_000_005))
+    assert kept["ended"].to_pylist() == [2, None] * 500_000
