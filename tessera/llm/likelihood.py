@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ PRIOR, WORD_STEPS = 30.0, 4
 FURTHEST = 20.0
 # Words whose vectors every task holds; rarer ones are looked up by a join.
 HELD_WORDS = 1 << 19
+# Slots through which held words are found; a power of two, and several times their number.
+SLOTS = 1 << 21
 # Places gathered in a task before they are sorted by word, and added up at a time.
 GATHERED, ADDED = 1 << 21, 1 << 18
 END_WORD = 0
@@ -84,10 +87,21 @@ class Held:
     contexts: np.ndarray
     vectors: np.ndarray
 
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """The place of a word by the last bits of its hash. Of words that share a slot, the most frequent has it."""
+        slots = np.full(SLOTS, len(self.words), np.int32)
+        by_count = np.argsort(self.counts[:-1], kind="stable")
+        slots[self.words[by_count] & (SLOTS - 1)] = by_count
+        return slots
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each word."""
-        at = np.searchsorted(self.words, hashes)
-        return np.where(np.append(self.words, 0)[at] == hashes, at, len(self.words))
+        at, words = self.slots[hashes & (SLOTS - 1)].astype(np.int64), np.append(self.words, 0)
+        other = np.flatnonzero((words[at] != hashes) & (at < len(self.words)))
+        found = np.searchsorted(self.words, hashes[other])
+        at[other] = np.where(words[found] == hashes[other], found, len(self.words))
+        return at
 
 
 def _steps(words: Words, values: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,13 +145,16 @@ def _grouped(places: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Ite
     def rows(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         word, other, key = (np.concatenate(c) for c in zip(*parts, strict=True))
         away = other < 0
-        order = np.lexsort((other[~away], word[~away]))
+        order = np.argsort(word[~away])
         here = word[~away][order]
-        starts = np.flatnonzero(np.append(True, here[1:] != here[:-1])) if len(here) else np.zeros(0, np.int64)
+        begins = np.append(True, here[1:] != here[:-1])[:len(here)]
+        starts = np.flatnonzero(begins)
+        # Numbers in order within each word, sorted together with the word's own number.
+        others = (np.sort(np.cumsum(begins) << 16 | other[~away][order]) & 0xFFFF).astype(np.int16)
         offsets = np.concatenate([starts, np.full(1 + int(away.sum()), len(here))]).astype(np.int32)
         keyless = np.arange(len(offsets) - 1) < len(starts)
         return pa.RecordBatch.from_arrays([
-            pa.array(np.append(here[starts], word[away])), pa.ListArray.from_arrays(pa.array(offsets), pa.array(other[~away][order].astype(np.int16))),
+            pa.array(np.append(here[starts], word[away])), pa.ListArray.from_arrays(pa.array(offsets), pa.array(others)),
             pa.array(np.append(np.zeros(len(starts), np.int64), key[away]), mask=keyless)], ["word", "other", "key"])
 
     parts, gathered = [], 0
@@ -232,11 +249,15 @@ def _tell_apart(groups: np.ndarray, share: np.ndarray) -> np.ndarray:
 
 def _fit_words(contexts: np.ndarray, share: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The vector and bias of each word by maximum likelihood, from the contexts that it follows."""
-    table, share = np.column_stack([contexts, np.ones(len(contexts))]), share.astype(np.float32)
+    table, share = np.column_stack([contexts, np.ones(len(contexts)), np.arange(len(contexts))]), share.astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, sums in _sums(batches, table):
-            n, seen = sums[:, -1:].astype(np.float32), sums[:, :-1].astype(np.float32)
+            # Words that occur once, after the same context, have the same vector.
+            times = sums[:, -2]
+            alike = np.where(times == 1, sums[:, -1], len(contexts) + np.arange(len(sums)))
+            _, first, place = np.unique(alike, return_index=True, return_inverse=True)
+            n, seen = sums[first, -2:-1].astype(np.float32), sums[first, :-2].astype(np.float32)
             vectors, odds = np.zeros_like(seen), np.broadcast_to(share, (len(seen), len(share)))
             for _ in range(WORD_STEPS):
                 vectors += (seen - n * (odds @ contexts) / odds.sum(axis=1, keepdims=True) - PRIOR * vectors) / (n + PRIOR)
@@ -244,9 +265,8 @@ def _fit_words(contexts: np.ndarray, share: np.ndarray) -> Callable[[Iterator[pa
                 shrink = FURTHEST / np.maximum(product.max(axis=1, keepdims=True), FURTHEST)
                 vectors, odds = vectors * shrink, np.exp(product * shrink) * share
             bias = -np.log(odds.sum(axis=1))
-            packed = np.column_stack([vectors, bias]).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n[:, 0].astype(np.int64) if len(n) else np.zeros(0, np.int64)),
-                                              pa.array([row.tobytes() for row in packed], pa.binary())], ["word", "n", "vector"])
+            packed = pa.array([row.tobytes() for row in np.column_stack([vectors, bias]).astype(np.float16)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(times.astype(np.int64)), packed.take(pa.array(place))], ["word", "n", "vector"])
     return run
 
 
@@ -263,8 +283,9 @@ def _weigh(contexts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(contexts))
         for batch in batches:
-            vectors = _unpacked(batch.column("vector"))
-            total += (batch.column("n").to_numpy() + 1.0) @ np.exp(vectors[:, :-1] @ contexts.T + vectors[:, -1:])
+            alike = batch.column("vector").dictionary_encode()
+            vectors = _unpacked(alike.dictionary)
+            total += np.bincount(alike.indices.to_numpy(), batch.column("n").to_numpy() + 1.0, len(vectors)) @ np.exp(vectors[:, :-1] @ contexts.T + vectors[:, -1:])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["context", "weight"])
     return run
 
@@ -277,11 +298,11 @@ class Model:
     contexts: np.ndarray
     weights: np.ndarray
 
-    def score(self, context: np.ndarray, outcome: np.ndarray, n: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word after its context."""
+    def score(self, context: np.ndarray, outcome: np.ndarray, n: np.ndarray, vectors: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word after its context. ``at`` is the row of ``vectors`` that is the word's."""
         scores = self.table[context, outcome].astype(float)
         rare = np.flatnonzero(outcome == RARE)
-        context, vectors = context[rare], vectors[rare]
+        context, vectors = context[rare], vectors[at[rare]].astype(np.float32)
         product = np.einsum("ij,ij->i", self.contexts[context], vectors[:, :-1]) + vectors[:, -1]
         scores[rare] += np.log10(n[rare] + 1.0) + product / np.log(10) - self.weights[context]
         return scores
@@ -307,7 +328,7 @@ def _score(held: Held, model: Model, end_count: int) -> Callable[[Iterator[pa.Re
                 outcome = with_end(held.outcomes[at], END)
                 link = away | (context < 0)
                 here, there = np.flatnonzero(~link), np.flatnonzero(link)
-                steps = np.bincount(owner[here], model.score(context[here], outcome[here], held.counts[place[here]], held.vectors[place[here]]),
+                steps = np.bincount(owner[here], model.score(context[here], outcome[here], held.counts[place[here]], held.vectors, place[here]),
                                     words.n_texts).astype(float)
                 # A key that no look-up needs takes the other word's value, so that frequent words do not gather in one task.
                 links = pa.StructArray.from_arrays([
@@ -328,7 +349,7 @@ def _score_links(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             context, outcome, n = (batch.column(c).to_numpy() for c in ("context", "outcome", "n"))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.score(context, outcome, n, _unpacked(batch.column("vector"))))],
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.score(context, outcome, n, _unpacked(batch.column("vector")), np.arange(len(n))))],
                                              ["row", "step"]).append_column("n", pa.array(np.where(batch.column("away").to_numpy(zero_copy_only=False), n, 0)))
     return run
 

@@ -1,5 +1,6 @@
 import collections
 import math
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -113,3 +114,18 @@ def test_words_of_one_rare_context_keep_finite_vectors():
     products = vectors[:, :-1] @ contexts.T + vectors[:, -1:]
     assert fitted["n"].to_pylist() == [50_000, 2]
     assert np.isfinite(np.exp(products)).all() and products[0].argmax() == 7
+
+
+def test_held_words_are_found_faster_than_by_search():
+    rng = np.random.default_rng(4)
+    words = np.unique(rng.integers(-2**63, 2**63 - 1, 400_000))
+    counts = np.append(rng.zipf(1.5, len(words)) % 10**9 + 1, 0)
+    held = likelihood.Held(words, counts, counts, counts, counts)
+    asked = np.append(rng.choice(words, 3_000_000, p=counts[:-1] / counts.sum()), rng.integers(-2**63, 2**63 - 1, 100_000))
+    assert (held.find(words) == np.arange(len(words))).all()
+    begun = time.process_time()
+    searched = np.searchsorted(words, asked)
+    between = time.process_time()
+    found = held.find(asked)
+    assert time.process_time() - between < between - begun
+    assert (found == np.where(np.append(words, 0)[searched] == asked, searched, len(words))).all()
