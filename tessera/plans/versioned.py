@@ -285,7 +285,7 @@ def command_events(table_rows: DataFrame, window: list, sources: DataFrame) -> D
     updates = [(c["match_id"], place, c["addend"]) for place, c in enumerate(window, 1)
                if c["kind"] == "update" and c["match_id"] is not None]
     owners = F.broadcast(spark.createDataFrame(placed, "place long, request_id long, event int"))
-    mine = sources.join(owners.select("request_id").distinct(), "request_id", "left_semi").distinct().join(owners, "request_id")
+    mine = sources.join(owners, "request_id").distinct()
     counted = [
         table_rows.groupBy("id").agg(F.count("*").alias("copies")).select("id", F.lit(0).cast("long").alias("place"), F.lit(K.ARRIVED).alias("event"), "copies", none.alias("value")),
         mine.groupBy("id", "place", "event").agg(F.count("*").alias("copies"), F.first("number").alias("value")),
