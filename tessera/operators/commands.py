@@ -104,8 +104,13 @@ def _follow(commands: Commands, refused: frozenset, spans: bool) -> Callable[[It
     names = [part.split()[0] for part in (SPANS if spans else EFFECTS).split(", ")]
     places = np.array(sorted(refused), np.int64)
 
-    def followed(events: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch(_follow_ids(events, commands, places, spans), names=names)
+    def followed(events: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if not spans:
+            # Rows of an id with a single event neither move nor clash.
+            starts = _starts(pc.fill_null(events.column("id"), 0).to_numpy(), events.column("id").is_valid().to_numpy(zero_copy_only=False))
+            events = events.filter(pa.array(~(starts & np.append(starts[1:], True))))
+        if events.num_rows:
+            yield pa.record_batch(_follow_ids(events, commands, places, spans), names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows, enough = [], 0, TOGETHER
@@ -119,18 +124,22 @@ def _follow(commands: Commands, refused: frozenset, spans: bool) -> Callable[[It
             ids = events.column("id")
             last = int(np.flatnonzero(_starts(pc.fill_null(ids, 0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)))[-1])
             if last:
-                yield followed(events.slice(0, last))
+                yield from followed(events.slice(0, last))
             waiting, rows = [events.slice(last)], events.num_rows - last
             enough = TOGETHER + 2 * rows
         if rows:
-            yield followed(pa.concat_batches(waiting))
+            yield from followed(pa.concat_batches(waiting))
 
     return run
 
 
+def in_order(events: DataFrame) -> DataFrame:
+    """All events of an id together and sorted, as they are followed."""
+    return events.select(*EVENTS).repartition("id").sortWithinPartitions("id", "place", "event")
+
+
 def _followed(events: DataFrame, commands: Commands, refused: set, spans: bool) -> DataFrame:
-    in_order = events.select(*EVENTS).repartition("id").sortWithinPartitions("id", "place", "event")
-    return in_order.mapInArrow(_follow(commands, frozenset(refused), spans), SPANS if spans else EFFECTS)
+    return events.mapInArrow(_follow(commands, frozenset(refused), spans), SPANS if spans else EFFECTS)
 
 
 def _arrivals(effects: DataFrame) -> DataFrame:
@@ -148,16 +157,15 @@ def spans_of_ids(spark: SparkSession, events: DataFrame, commands: Commands, scr
 
     ``events`` has one row per id, place and event: ``ARRIVED`` with the number of rows that the table had (place 0) or an
     overwrite brought, ``UPDATED`` with what is added to the id, and ``MERGED`` with the number of source rows and, for one, its value.
-    It should be stored, as it is read in every round. ``scratch`` is a new folder for what the rounds find.
+    They come as ``in_order`` leaves them and should be kept, as every round reads them. ``scratch`` is a new folder for what the rounds find.
     """
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{scratch}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{scratch}/{name}")
 
     named = events.where("id IS NOT NULL")
-    # A first guess at the refused merges, from the ids that could make them so.
-    repeated = named.where((F.col("event") == MERGED) & (F.col("copies") > 1)).select("id").distinct()
-    refused = _clashes(_followed(named.join(repeated, "id", "left_semi"), commands, set(), False))
+    # A first guess at the refused merges.
+    refused = _clashes(_followed(named, commands, set(), False))
     effects, before = stored(_followed(named, commands, refused, False), "effects-0"), None
     step = 0
     while True:
@@ -173,6 +181,6 @@ def spans_of_ids(spark: SparkSession, events: DataFrame, commands: Commands, scr
         refused = clashes
         if concerned.isEmpty():
             break
-        again = _followed(named.unionByName(arrivals).join(concerned, "id", "left_semi"), commands, refused, False)
+        again = _followed(in_order(named.unionByName(arrivals).join(concerned, "id", "left_semi")), commands, refused, False)
         before, effects = arrivals, stored(effects.join(concerned, "id", "left_anti").unionByName(again), f"effects-{step}")
-    return _followed(events.unionByName(_arrivals(effects)), commands, refused, True), refused
+    return _followed(in_order(events.unionByName(_arrivals(effects))), commands, refused, True), refused

@@ -22,6 +22,7 @@ import uuid
 from datetime import datetime, timezone
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -284,12 +285,14 @@ def command_events(table_rows: DataFrame, window: list, sources: DataFrame) -> D
               for place, c in enumerate(window, 1) if c["kind"] in SOURCE_KINDS]
     updates = [(c["match_id"], place, c["addend"]) for place, c in enumerate(window, 1)
                if c["kind"] == "update" and c["match_id"] is not None]
-    owners = F.broadcast(spark.createDataFrame(placed, "place long, request_id long, event int"))
+    # As Arrow tables, which need no Python worker.
+    table = lambda rows, names: spark.createDataFrame(pa.table([pa.array([row[i] for row in rows], pa.int64()) for i in range(len(names))], names=names))
+    owners = F.broadcast(table(placed, ["place", "request_id", "event"]).withColumn("event", F.col("event").cast("int")))
     mine = sources.join(owners, "request_id").distinct()
     counted = [
         table_rows.groupBy("id").agg(F.count("*").alias("copies")).select("id", F.lit(0).cast("long").alias("place"), F.lit(K.ARRIVED).alias("event"), "copies", none.alias("value")),
         mine.groupBy("id", "place", "event").agg(F.count("*").alias("copies"), F.first("number").alias("value")),
-        spark.createDataFrame(updates, "id long, place long, value long").select("id", "place", F.lit(K.UPDATED).alias("event"), none.alias("copies"), "value"),
+        table(updates, ["id", "place", "value"]).select("id", "place", F.lit(K.UPDATED).alias("event"), none.alias("copies"), "value"),
     ]
     return counted[0].unionByName(counted[1]).unionByName(counted[2])
 
@@ -338,9 +341,12 @@ def apply_commands(table: VersionedTable, state: dict, commands, sources: DataFr
                 removing.overwrites.append(place)
             elif c["kind"] == "delete" and c["modulus"]:
                 removing.deletes.setdefault(c["modulus"], []).append(place)
-        command_events(table.rows_of(state), window, sources).write.parquet(f"{work}/events")
-        spans, refused = K.spans_of_ids(spark, spark.read.parquet(f"{work}/events"), removing, work)
-        state = table.commit_spans(spans, lambda written: window_outcome(window, written, refused, state), state)
+        events = K.in_order(command_events(table.rows_of(state), window, sources)).persist()
+        try:
+            spans, refused = K.spans_of_ids(spark, events, removing, work)
+            state = table.commit_spans(spans, lambda written: window_outcome(window, written, refused, state), state)
+        finally:
+            events.unpersist()
     return state
 
 

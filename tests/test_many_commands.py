@@ -106,3 +106,13 @@ def test_many_events_are_followed_together():
     assert effects.num_rows == kept.num_rows == 1_000_000
     assert effects["new_id"].to_numpy().tolist() == list(range(5, 1_000_005))
     assert kept["ended"].to_pylist() == [2, None] * 500_000
+
+
+def test_kept_events_are_not_shuffled_again(spark):
+    rows = [(1, 0, K.ARRIVED, 1, None), (1, 1, K.MERGED, 1, 5), (2, 1, K.MERGED, 1, 6)]
+    kept = K.in_order(spark.createDataFrame(rows, "id long, place long, event int, copies long, value long")).persist()
+    effects = K._followed(kept, K.Commands(), set(), False)
+    plan = effects._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0]
+    assert [tuple(r) for r in effects.collect()] == [(1, 1, 1, 5, False)]
+    kept.unpersist()
