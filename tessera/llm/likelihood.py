@@ -13,7 +13,7 @@ stay distributed tables, as do the words' vectors.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -87,6 +87,10 @@ class Held:
     contexts: np.ndarray
     vectors: np.ndarray
 
+    def for_tasks(self, vectors: bool = False) -> Held:
+        """What tasks need of this. Every executor keeps a copy on disk, so it has no slots yet and vectors only if they are used."""
+        return replace(self, vectors=self.vectors if vectors else self.vectors[:0])
+
     @cached_property
     def slots(self) -> np.ndarray:
         """The place of a word by the last bits of its hash. Of words that share a slot, the most frequent has it."""
@@ -374,10 +378,10 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     words, n = top["word"].to_numpy(), top["n"].to_numpy()
     outcomes = np.where(np.arange(len(words)) < OUTCOMES - 2, np.arange(len(words)) + 2, RARE)
     order = np.argsort(words)
-    outcomes = np.append(outcomes[order], RARE)
+    outcomes = np.append(outcomes[order], RARE).astype(np.int16)
     held = Held(words[order], np.append(n[order], 0), outcomes, outcomes.copy(), np.zeros((len(words) + 1, DIMENSIONS + 1), np.float16))
 
-    steps = texts.mapInArrow(_count_steps(held), "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toArrow()
+    steps = texts.mapInArrow(_count_steps(held.for_tasks()), "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toArrow()
     step_counts = np.zeros(2 * OUTCOMES * OUTCOMES)
     step_counts[steps["step"].to_numpy()] = steps["n"].to_numpy()
     follows, groups = step_counts.reshape(2, OUTCOMES, OUTCOMES)
@@ -385,7 +389,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
 
     listed = "word long, other array<short>, key long"
     by_word = lambda pairs: pairs.repartition("word").sortWithinPartitions("word")
-    chosen = materialize(by_word(texts.mapInArrow(_list_next(held), listed).select("word", "other")).mapInArrow(
+    chosen = materialize(by_word(texts.mapInArrow(_list_next(held.for_tasks()), listed).select("word", "other")).mapInArrow(
         _choose_contexts(parameters), "key long, context long, n long"), "word-contexts")
     moved = chosen.groupBy("context").agg(F.sum("n").alias("n")).toArrow()
     share = follows[:, RARE] + 1 / OUTCOMES
@@ -398,7 +402,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     context = F.when(F.col("context") >= 0, F.col("context")).otherwise(F.coalesce("chosen", F.lit(RARE))).cast("long")
 
     contexts = _tell_apart(np.hstack([follows, groups]), share)
-    after = materialize(texts.mapInArrow(_list_contexts(held), listed), "contexts")
+    after = materialize(texts.mapInArrow(_list_contexts(held.for_tasks()), listed), "contexts")
     looked_up = after.where("key IS NOT NULL").join(chosen, "key", "left").select("word", F.array(F.coalesce("chosen", F.lit(RARE)).cast("short")).alias("other"))
     vectors = materialize(by_word(after.where("key IS NULL").select("word", "other").union(looked_up)).mapInArrow(
         _fit_words(contexts, share), "word long, n long, vector binary"), "word-vectors")
@@ -411,7 +415,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
 
     kind = docs.schema[id_column].dataType.simpleString()
     scored = materialize(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        _score(held, model, ends), f"id {kind}, row long, n_tokens long, n_known long, logs double, steps double, "
+        _score(held.for_tasks(vectors=True), model, ends), f"id {kind}, row long, n_tokens long, n_known long, logs double, steps double, "
                                    "links array<struct<word: long, key: long, outcome: short, context: short, away: boolean>>"), "scores")
     links = (scored.select("row", F.explode("links").alias("link")).select("row", "link.*").join(chosen, "key", "left").join(vectors, "word", "left")
              .select("row", context.alias("context"), "outcome", "away", F.coalesce("n", F.lit(0)).alias("n"), "vector")

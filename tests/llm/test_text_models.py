@@ -1,5 +1,6 @@
 import collections
 import math
+import pickle
 import time
 
 import numpy as np
@@ -129,3 +130,13 @@ def test_held_words_are_found_faster_than_by_search():
     found = held.find(asked)
     assert time.process_time() - between < between - begun
     assert (found == np.where(np.append(words, 0)[searched] == asked, searched, len(words))).all()
+
+
+def test_tasks_get_only_what_they_need_of_held_words():
+    n = 10_000
+    held = likelihood.Held(np.arange(n), np.ones(n + 1, np.int64), np.zeros(n + 1, np.int16), np.zeros(n + 1, np.int16),
+                           np.ones((n + 1, likelihood.DIMENSIONS + 1), np.float16))
+    assert held.find(np.array([5, n + 5])).tolist() == [5, n]
+    assert len(pickle.dumps(held.for_tasks())) < 25 * n
+    assert len(pickle.dumps(held.for_tasks(vectors=True))) < 100 * n
+    assert held.for_tasks().find(np.array([5, n + 5])).tolist() == [5, n]
