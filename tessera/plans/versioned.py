@@ -451,15 +451,14 @@ def version_row_diff(spark: SparkSession, data_dir: str, a: int = 0, b: int | No
                      root: str | None = None) -> DataFrame:
     """Ids whose row counts differ between versions ``a`` and ``b`` (default: 0 and the latest).
 
-    Both versions are tagged and counted in one aggregation, with NULL ids as one key.
+    Both versions are counted in one aggregation, with NULL ids as one key. Rows that are stored with their number are not
+    written out for it.
     """
     table = finished_table(spark, data_dir, root)
-    left = table.read(a)
-    right = table.read(b)
-    both = left.select("id", F.lit(True).alias("_in_a")).unionByName(right.select("id", F.lit(False).alias("_in_a")))
-    counts = both.groupBy("id").agg(
-        F.count_if(F.col("_in_a")).alias("rows_in_a"), F.count_if(~F.col("_in_a")).alias("rows_in_b")
-    )
+    none = F.lit(0).cast("long")
+    left = table.read_counted(a).select("id", F.col("copies").alias("in_a"), none.alias("in_b"))
+    right = table.read_counted(b).select("id", none.alias("in_a"), F.col("copies").alias("in_b"))
+    counts = left.unionByName(right).groupBy("id").agg(F.sum("in_a").alias("rows_in_a"), F.sum("in_b").alias("rows_in_b"))
     return counts.where(F.col("rows_in_a") != F.col("rows_in_b"))
 
 

@@ -116,3 +116,9 @@ def test_kept_events_are_not_shuffled_again(spark):
     assert "Exchange" not in plan.split("InMemoryTableScan")[0]
     assert [tuple(r) for r in effects.collect()] == [(1, 1, 1, 5, False)]
     kept.unpersist()
+
+
+def test_difference_counts_rows_as_stored(spark, done):
+    data, root, *_ = done
+    plan = V.version_row_diff(spark, str(data), 20, root=root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
