@@ -10,13 +10,15 @@ after the other.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Events of an id, in the order in which they count within one command.
@@ -138,6 +140,11 @@ def in_order(events: DataFrame) -> DataFrame:
     return events.select(*EVENTS).repartition("id").sortWithinPartitions("id", "place", "event")
 
 
+def _merged_at(places: set) -> Column:
+    """Whether an event is of a merge at one of ``places``. As text, since thousands of literals are slow to build one by one."""
+    return F.expr(f"event = {MERGED} AND place IN ({', '.join(map(str, sorted(places)))})") if places else F.lit(False)
+
+
 def _followed(events: DataFrame, commands: Commands, refused: set, spans: bool) -> DataFrame:
     return events.mapInArrow(_follow(commands, frozenset(refused), spans), SPANS if spans else EFFECTS)
 
@@ -148,39 +155,43 @@ def _arrivals(effects: DataFrame) -> DataFrame:
     return moved.select("id", "place", F.lit(ARRIVED).alias("event"), "copies", F.lit(None).cast("long").alias("value"))
 
 
-def _clashes(effects: DataFrame) -> set:
-    return {r.place for r in effects.where("clash").select("place").distinct().collect()}
-
-
 def spans_of_ids(spark: SparkSession, events: DataFrame, commands: Commands, scratch: str) -> tuple[DataFrame, set]:
     """For how long each id had rows (``SPANS``), and the places of merges refused as ambiguous.
 
     ``events`` has one row per id, place and event: ``ARRIVED`` with the number of rows that the table had (place 0) or an
     overwrite brought, ``UPDATED`` with what is added to the id, and ``MERGED`` with the number of source rows and, for one, its value.
-    They come as ``in_order`` leaves them and should be kept, as every round reads them. ``scratch`` is a new folder for what the rounds find.
+    They should be kept, as every round reads them. ``scratch`` is a new folder for what the rounds find.
     """
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{scratch}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{scratch}/{name}")
-
-    named = events.where("id IS NOT NULL")
-    # A first guess at the refused merges.
-    refused = _clashes(_followed(named, commands, set(), False))
-    effects, before = stored(_followed(named, commands, refused, False), "effects-0"), None
+    def stored(rows: DataFrame, name: str, found: Column) -> tuple[DataFrame, Any]:
+        """``rows`` as written to ``scratch``, and what the aggregate ``found`` gave on the way."""
+        seen = Observation(f"{name}-{uuid.uuid4().hex}")
+        rows.observe(seen, found.alias("found")).write.parquet(f"{scratch}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{scratch}/{name}"), seen.get["found"]
+
+    clashing, number = F.collect_set(F.when(F.col("clash"), F.col("place"))), F.count("*")
+    named, several = events.where("id IS NOT NULL"), F.col("copies") > 1
+    # A refused merge changes nothing; only where it has several source rows can it tell whether it is still refused.
+    acting = lambda refused: named.where(~_merged_at(refused) | several)
+    # Only ids that a merge gives several source rows can make it ambiguous. They alone yield a first guess at the refused merges.
+    doubtful, _ = stored(named.where((F.col("event") == MERGED) & several).select("id").distinct(), "doubtful", number)
+    _, clashes = stored(_followed(in_order(named.join(doubtful, "id", "left_semi")), commands, set(), False), "guess", clashing)
+    refused = set(clashes)
+    (effects, clashes), before = stored(_followed(in_order(acting(refused)), commands, refused, False), "effects-0", clashing), None
     step = 0
     while True:
         step += 1
-        clashes, arrivals = _clashes(effects), _arrivals(effects).where("id IS NOT NULL")
+        arrivals, clashes = _arrivals(effects).where("id IS NOT NULL"), set(clashes)
         changes = arrivals.select("id", "place", "copies")
         if before is not None:
             changes = changes.union(before.select("id", "place", -F.col("copies")))
         concerned = changes.groupBy("id", "place").agg(F.sum("copies").alias("n")).where("n != 0").select("id")
         if clashes != refused:
-            concerned = concerned.union(named.where((F.col("event") == MERGED) & F.col("place").isin(*(clashes ^ refused))).select("id"))
-        concerned = stored(concerned.distinct(), f"concerned-{step}")
+            concerned = concerned.union(named.where(_merged_at(clashes ^ refused)).select("id"))
+        concerned, left = stored(concerned.distinct(), f"concerned-{step}", number)
         refused = clashes
-        if concerned.isEmpty():
+        if not left:
             break
-        again = _followed(in_order(named.unionByName(arrivals).join(concerned, "id", "left_semi")), commands, refused, False)
-        before, effects = arrivals, stored(effects.join(concerned, "id", "left_anti").unionByName(again), f"effects-{step}")
-    return _followed(in_order(events.unionByName(_arrivals(effects))), commands, refused, True), refused
+        again = acting(refused).unionByName(arrivals).join(concerned, "id", "left_semi")
+        again = effects.join(concerned, "id", "left_anti").unionByName(_followed(in_order(again), commands, refused, False))
+        before, (effects, clashes) = arrivals, stored(again, f"effects-{step}", clashing)
+    return _followed(in_order(events.where(~_merged_at(refused)).unionByName(_arrivals(effects))), commands, refused, True), refused

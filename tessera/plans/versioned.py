@@ -288,7 +288,8 @@ def command_events(table_rows: DataFrame, window: list, sources: DataFrame) -> D
     # As Arrow tables, which need no Python worker.
     table = lambda rows, names: spark.createDataFrame(pa.table([pa.array([row[i] for row in rows], pa.int64()) for i in range(len(names))], names=names))
     owners = F.broadcast(table(placed, ["place", "request_id", "event"]).withColumn("event", F.col("event").cast("int")))
-    mine = sources.join(owners, "request_id").distinct()
+    # Placed once for both steps: exact repeats go, then rows of an id are counted.
+    mine = sources.join(owners, "request_id").repartition("id", "place").distinct()
     counted = [
         table_rows.groupBy("id").agg(F.count("*").alias("copies")).select("id", F.lit(0).cast("long").alias("place"), F.lit(K.ARRIVED).alias("event"), "copies", none.alias("value")),
         mine.groupBy("id", "place", "event").agg(F.count("*").alias("copies"), F.first("number").alias("value")),
@@ -341,7 +342,7 @@ def apply_commands(table: VersionedTable, state: dict, commands, sources: DataFr
                 removing.overwrites.append(place)
             elif c["kind"] == "delete" and c["modulus"]:
                 removing.deletes.setdefault(c["modulus"], []).append(place)
-        events = K.in_order(command_events(table.rows_of(state), window, sources)).persist()
+        events = command_events(table.rows_of(state), window, sources).persist()
         try:
             spans, refused = K.spans_of_ids(spark, events, removing, work)
             state = table.commit_spans(spans, lambda written: window_outcome(window, written, refused, state), state)

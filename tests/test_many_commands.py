@@ -122,3 +122,15 @@ def test_difference_counts_rows_as_stored(spark, done):
     data, root, *_ = done
     plan = V.version_row_diff(spark, str(data), 20, root=root)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan
+
+
+def test_rows_of_refused_merges_are_not_followed(spark, tmp_path, monkeypatch):
+    """Only ids that can tell whether a merge is refused, and ids that it does change, are worth following."""
+    followed, follow = [], K._followed
+    monkeypatch.setattr(K, "_followed", lambda events, *how: followed.append(events.count()) or follow(events, *how))
+    rows = [(1, 0, K.ARRIVED, 1, None), (1, 1, K.MERGED, 2, 5), (2, 2, K.MERGED, 1, 6)] + [(i, 1, K.MERGED, 1, i) for i in range(10, 1010)]
+    events = spark.createDataFrame(rows, "id long, place long, event int, copies long, value long")
+    spans, refused = K.spans_of_ids(spark, events, K.Commands(), str(tmp_path / "rounds"))
+    assert refused == {1}
+    assert sorted(tuple(r) for r in spans.collect()) == [(1, 1, 0, None), (2, 1, 2, None)]
+    assert max(followed) <= 3
