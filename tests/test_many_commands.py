@@ -10,6 +10,7 @@ import pytest
 
 from tessera.operators import commands as K
 from tessera.plans import versioned as V
+from tessera.sources.versioned import VersionedTable
 from tests.test_versioned import ids, model_change_job, table_rows, write_tables
 
 BASE = [*range(40), None, 7, 7]
@@ -134,3 +135,10 @@ def test_rows_of_refused_merges_are_not_followed(spark, tmp_path, monkeypatch):
     assert refused == {1}
     assert sorted(tuple(r) for r in spans.collect()) == [(1, 1, 0, None), (2, 1, 2, None)]
     assert max(followed) <= 3
+
+
+def test_skips_are_logged_without_a_python_worker(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", None)
+    table, at = VersionedTable(spark, str(tmp_path / "table")), datetime(2026, 1, 2, 3, 4, 5, 678)
+    table.record_skips([(1, "merge", at, "no_change"), (2, None, at.astimezone(timezone.utc), "unknown_kind")])
+    assert sorted(tuple(r) for r in table.skipped().collect()) == [(1, "merge", at, "no_change"), (2, None, at, "unknown_kind")]
